@@ -327,3 +327,27 @@ def stats_by_region(latest: DataFrame, sources: DataFrame) -> DataFrame:
         sources.select(F.col("source").alias("_src"), "region"), MAX_BROADCAST_SOURCES)
     tagged = latest.join(regions, strip_space(F.col("uf")) == F.col("_src"), "left")
     return listing_stats(tagged, ["region"])
+
+
+def price_drop_alerts(snapshots: DataFrame, specs: DataFrame) -> DataFrame:
+    """Per saved search, listings of the newest run cheaper than at their previous run.
+
+    The previous price is the asset's price at its latest earlier run, however
+    long ago. It comes from a partial aggregate over the archive, so only one
+    row per asset crosses the shuffle.
+    """
+    from arremate.operators.snapshots import distinct_rows, newest_run_time
+    newest = newest_run_time(snapshots)
+    latest = distinct_rows(snapshots.where(F.col("observed_at") == newest))
+    before = (snapshots.where(F.col("observed_at") < newest)
+              .groupBy(S.KEY).agg(F.max_by("preco", "observed_at").alias("old_price")))
+    drops = (latest.select(S.KEY, F.col("preco").alias("new_price")).join(before, S.KEY)
+             .where(F.col("old_price").isNotNull() & F.col("new_price").isNotNull()
+                    & (F.col("new_price") < F.col("old_price"))))
+    pairs = match_specs(latest, specs, carry=())
+    out = pairs.join(drops, S.KEY)
+    return out.select(
+        "spec_id", S.KEY, "old_price", "new_price",
+        F.when(F.col("old_price") != 0,
+               F.lit(100.0) * (F.col("old_price") - F.col("new_price")) / F.col("old_price"))
+        .alias("drop_pct"))
