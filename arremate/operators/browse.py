@@ -237,16 +237,20 @@ def _spec_key_rows(prepared: DataFrame) -> DataFrame:
 
 
 def match_specs(latest: DataFrame, specs: DataFrame,
-                carry: Sequence[str] = ("preco", "desconto")) -> DataFrame:
+                carry: Sequence[str] = ("preco", "desconto"),
+                bound_hi: Column | None = None) -> DataFrame:
     """(spec_id, numero_imovel, *carry) for every listing each valid search keeps.
 
     Price bounds come from ``latest`` itself: the upper bound of a search
     without one is the snapshot's highest price, and the price filter is off
-    when that is not positive. A search with an invalid pattern keeps nothing.
+    when that is not positive. ``bound_hi`` may name a per-row column holding
+    that highest price instead (for rows of several runs). A search with an
+    invalid pattern keeps nothing.
     """
-    hi = price_bound_hi(latest)
+    hi = price_bound_hi(latest) if bound_hi is None else bound_hi
+    extra = [] if bound_hi is None else [c for c in latest.columns if c.startswith("_")]
     cols = list(dict.fromkeys([S.KEY, "uf", "cidade", "modalidade", "preco", "desconto",
-                               "bairro", "endereco", *carry]))
+                               "bairro", "endereco", *carry, *extra]))
     listings = _listing_keys(latest.select(*cols))
     keys = bounded_broadcast(_spec_key_rows(prepare_specs(specs)), MAX_BROADCAST_SPEC_KEYS)
     pairs = listings.join(keys, ["k_uf", "k_cidade", "k_mod"])
@@ -258,6 +262,19 @@ def match_specs(latest: DataFrame, specs: DataFrame,
     return pairs.where(keep).select("spec_id", *dict.fromkeys([S.KEY, *carry]))
 
 
+def match_specs_per_run(rows: DataFrame, specs: DataFrame,
+                        carry: Sequence[str] = ("observed_at",)) -> DataFrame:
+    """``match_specs`` over rows of several runs, each run browsed on its own.
+
+    The default price bound of each run comes from that run's rows, through a
+    small per-run table joined back after a size check.
+    """
+    bounds = rows.groupBy("observed_at").agg(
+        F.coalesce(F.greatest(F.max("preco"), F.lit(0.0)), F.lit(0.0)).alias("_run_hi"))
+    tagged = rows.join(bounded_broadcast(bounds, MAX_BROADCAST_SPEC_KEYS), "observed_at")
+    return match_specs(tagged, specs, carry=carry, bound_hi=F.col("_run_hi"))
+
+
 def filter_listings(latest: DataFrame, specs: DataFrame) -> DataFrame:
     """Every (saved search, listing) pair where the listing passes the search."""
     return match_specs(latest, specs, carry=()).select("spec_id", S.KEY)
@@ -351,3 +368,27 @@ def price_drop_alerts(snapshots: DataFrame, specs: DataFrame) -> DataFrame:
         F.when(F.col("old_price") != 0,
                F.lit(100.0) * (F.col("old_price") - F.col("new_price")) / F.col("old_price"))
         .alias("drop_pct"))
+
+
+ALERT_COLUMNS = ("spec_id", S.KEY, "observed_at", "old_price", "new_price")
+
+
+def run_price_alerts(rows: DataFrame, prior_state: DataFrame | None,
+                     specs: DataFrame) -> DataFrame:
+    """Alerts for runs as they are applied to the change log.
+
+    A row appended to the log alerts when its price and the price of the
+    element before it (the asset's last logged state or its previous appended
+    row) are both known and the new one is lower. It is reported for every
+    saved search that keeps the asset in that run, the run's own rows serving
+    as the browsed snapshot.
+    """
+    from arremate.operators.history import changes_in_sequence
+    changes = changes_in_sequence(rows.select(*S.LOG_COLUMNS), prior_state,
+                                  with_previous_price=True)
+    falls = changes.where(F.col("prev_preco").isNotNull() & F.col("preco").isNotNull()
+                          & (F.col("preco") < F.col("prev_preco")))
+    pairs = match_specs_per_run(rows, specs)
+    return pairs.join(falls, [S.KEY, "observed_at"]).select(
+        "spec_id", S.KEY, "observed_at", F.col("prev_preco").alias("old_price"),
+        F.col("preco").alias("new_price"))

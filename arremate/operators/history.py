@@ -78,14 +78,16 @@ def detect_changes(current: DataFrame, log: DataFrame) -> DataFrame:
         F.when(F.col("kind") == "new", F.array().cast("array<string>")).otherwise(diff))
 
 
-def changes_in_sequence(rows: DataFrame, prior_state: DataFrame | None = None) -> DataFrame:
+def changes_in_sequence(rows: DataFrame, prior_state: DataFrame | None = None,
+                        with_previous_price: bool = False) -> DataFrame:
     """Log rows for any number of runs at once.
 
     ``rows`` holds one row per asset and run (log columns). ``prior_state``,
     if given, is each asset's last logged state; it precedes the rows and is
     never returned. A row is returned if it is its asset's first or a tracked
     field differs from the row before. Rows at the same time as the prior state
-    count as already applied.
+    count as already applied. With ``with_previous_price`` the price of the
+    element before each returned row is added as ``prev_preco``.
     """
     seq = rows.select(*S.LOG_COLUMNS, F.lit(False).alias("_prior"))
     if prior_state is not None:
@@ -99,7 +101,8 @@ def changes_in_sequence(rows: DataFrame, prior_state: DataFrame | None = None) -
     for c in S.TRACKED:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"_p.{c}"))
     keep = ~F.col("_prior") & (F.col("_p").isNull() | differs)
-    return seq.where(keep).select(*S.LOG_COLUMNS)
+    extra = [F.col("_p.preco").alias("prev_preco")] if with_previous_price else []
+    return seq.where(keep).select(*S.LOG_COLUMNS, *extra)
 
 
 def compact_history(log: DataFrame) -> DataFrame:

@@ -56,11 +56,12 @@ class EmptyRunError(RuntimeError):
 
 
 def ingest_runs(spark: SparkSession, feed_files: DataFrame, sources: DataFrame,
-                store: ListingStore) -> DataFrame:
+                store: ListingStore, fail_on_empty: bool = True) -> DataFrame:
     """Ingest every run of ``feed_files`` into ``store``; return the snapshot rows.
 
     Runs that yield no row are not published (the report still lists their
-    files); if no run yields a row the job fails.
+    files); if no run yields a row nothing is published and, with
+    ``fail_on_empty``, the job fails.
     """
     staging = store._new_dir("staging")
     parsed = FeedStages(feed_files, sources)
@@ -77,7 +78,9 @@ def ingest_runs(spark: SparkSession, feed_files: DataFrame, sources: DataFrame,
     report.write.parquet(f"{staging}/report")
     I.quarantine(records, keyed).write.parquet(f"{staging}/quarantine")
     if written.isEmpty():
-        raise EmptyRunError("no run yielded a snapshot row; nothing was published")
+        if fail_on_empty:
+            raise EmptyRunError("no run yielded a snapshot row; nothing was published")
+        return written
     store.write_snapshots(written)
     return written
 

@@ -43,6 +43,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("log_path", T.StringType()),
     T.StructField("registry_path", T.StringType()),
     T.StructField("snapshot_path", T.StringType()),
+    T.StructField("outputs", T.MapType(T.StringType(), T.StringType())),
 ])
 
 
@@ -106,14 +107,13 @@ class ListingStore:
         target = self._new_dir("snapshots")
         (keep.withColumn("_date", F.date_format("observed_date", "yyyy-MM-dd"))
          .repartition("_date").write.partitionBy("_date").parquet(target))
-        dates = [r[0] for r in self.spark.read.parquet(target).select("_date").distinct()
-                 .collect()]
-        entries = []
-        for d in sorted(dates):
-            runs = [r[0] for r in self.spark.read.parquet(f"{target}/_date={d}")
-                    .select(run_label(F.col("observed_at"))).distinct().collect()]
-            entries.append({"kind": "snapshot", "observed_date": d, "runs": runs,
-                            "snapshot_path": f"{target}/_date={d}"})
+        per_date = (self.spark.read.parquet(target)
+                    .groupBy(F.col("_date").cast("string").alias("_date"))
+                    .agg(F.array_sort(F.collect_set(run_label(F.col("observed_at")))))
+                    .collect())
+        dates = [r[0] for r in per_date]
+        entries = [{"kind": "snapshot", "observed_date": d, "runs": list(runs),
+                    "snapshot_path": f"{target}/_date={d}"} for d, runs in sorted(per_date)]
         self._commit(entries)
         return sorted(dates)
 
@@ -156,6 +156,13 @@ class ListingStore:
             out = out.unionByName(p)
         return out
 
+    def appended_log(self) -> DataFrame:
+        """Log rows appended through this store (the base log excluded)."""
+        paths = [c.log_path for c in self.commits("runs") if c.log_path]
+        if not paths:
+            return self.spark.createDataFrame([], S.LOG_SCHEMA)
+        return self.spark.read.schema(S.LOG_SCHEMA).parquet(*paths)
+
     def registry(self) -> DataFrame:
         """The newest committed registry version (else the base registry)."""
         versions = [c.registry_path for c in self.commits("runs") if c.registry_path]
@@ -174,7 +181,16 @@ class ListingStore:
                        .distinct().collect()}
         return labels
 
-    def apply_runs(self, rows: DataFrame) -> DataFrame:
+    def outputs(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """Union of a named side output over all committed runs (None if never written)."""
+        paths = [c.outputs[name] for c in self.commits("runs")
+                 if c.outputs and c.outputs.get(name)]
+        if not paths:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
+
+    def apply_runs(self, rows: DataFrame, side_outputs: dict | None = None) -> DataFrame:
         """Apply snapshot runs in time order: append their changes, upsert the registry.
 
         ``rows`` may hold one or many runs. Runs already applied are skipped, so
@@ -183,6 +199,10 @@ class ListingStore:
         to one new folder (none when nothing changed), the registry gets one
         new version, and one commit entry makes both visible. Returns the log
         rows appended by this call, read back from the store.
+
+        ``side_outputs`` maps a name to a function of (pending snapshot rows,
+        prior log state); each result is written and committed with the runs,
+        so a rerun after a stop neither loses nor repeats it.
         """
         offered = sorted(r[0] for r in rows.select(run_label(F.col("observed_at")))
                          .distinct().collect())
@@ -196,15 +216,20 @@ class ListingStore:
             return self.spark.createDataFrame([], S.LOG_SCHEMA)
         batch = rows.where(F.col("observed_at").isin(*[run_time(r) for r in pending]))
         batch = H.distinct_log(batch.select(*S.SNAPSHOT_COLUMNS))
-        changes = H.changes_in_sequence(batch.select(*S.LOG_COLUMNS),
-                                        H.last_known_state(self.log()))
+        state = H.last_known_state(self.log())
+        changes = H.changes_in_sequence(batch.select(*S.LOG_COLUMNS), state)
         log_dir = self._new_dir("log")
         changes.write.parquet(log_dir)
         written = self.spark.read.schema(S.LOG_SCHEMA).parquet(log_dir)
         has_rows = not written.isEmpty()
         registry_dir = self._new_dir("registry")
         H.upsert_many(self.registry(), batch).write.parquet(registry_dir)
+        written_outputs = {}
+        for name, build in (side_outputs or {}).items():
+            out_dir = self._new_dir(name)
+            build(batch, state).write.parquet(out_dir)
+            written_outputs[name] = out_dir
         self._commit([{"kind": "runs", "runs": pending,
                        "log_path": log_dir if has_rows else None,
-                       "registry_path": registry_dir}])
+                       "registry_path": registry_dir, "outputs": written_outputs}])
         return written
