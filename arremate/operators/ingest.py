@@ -83,12 +83,16 @@ def accepted_downloads(feed_files: DataFrame, sources: DataFrame) -> DataFrame:
         "_b.fetched_at", "_b.path", "_b.length")
 
 
-def accepted_content(feed_files: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Accepted downloads with their body, one row per file.
+def accepted_content(feed_files: DataFrame, accepted: DataFrame,
+                     partitions: int | None = None) -> DataFrame:
+    """Accepted downloads with their body, one row per file, spread over the cluster.
 
     Manifest rows stored twice carry the same body; the first stored copy is
-    chosen by file position on the small manifest, so bodies are never
-    shuffled: the chosen (id, position) list is broadcast into the scan.
+    chosen by file position on the small manifest, so deduplication never
+    moves bodies: the chosen (id, position) list is broadcast into the scan.
+    The bodies are then hash-partitioned by id over ``partitions`` tasks
+    (default: the cluster's cores) so that files are parsed in parallel,
+    however they were packed into the input files.
     """
     pos = feed_files.select(
         "fetch_id", F.col("_metadata.file_path").alias("_file"),
@@ -99,7 +103,9 @@ def accepted_content(feed_files: DataFrame, accepted: DataFrame) -> DataFrame:
     bodies = feed_files.select(
         "fetch_id", "content", F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"))
-    return bodies.join(chosen, ["fetch_id", "_file", "_row"]).drop("_file", "_row")
+    picked = bodies.join(chosen, ["fetch_id", "_file", "_row"]).drop("_file", "_row")
+    n = partitions or feed_files.sparkSession.sparkContext.defaultParallelism
+    return picked.repartition(n, "fetch_id")
 
 
 # ------------------------------------------------------- per-file parsing
@@ -161,7 +167,8 @@ def file_bodies(content: DataFrame) -> DataFrame:
         .withColumn("n_fields", F.size("labels"))
     named = F.filter("canonical", lambda c: c.isNotNull())
     df = df.withColumn("dup_names", F.size(F.array_distinct(named)) < F.size(named)) \
-        .withColumn("has_key", F.array_contains("canonical", "numero_imovel")) \
+        .withColumn("has_key", F.coalesce(F.array_contains("canonical", "numero_imovel"),
+                                          F.lit(False))) \
         .withColumn("rejected", F.col("dup_names") | ~F.col("has_key"))
     for name in CANONICAL_NAMES:
         df = df.withColumn(f"pos_{name}", F.array_position("canonical", name).cast("int"))
@@ -179,11 +186,22 @@ def file_bodies(content: DataFrame) -> DataFrame:
 def feed_records(files: DataFrame) -> DataFrame:
     """One row per data record of every accepted file, over-long ones included.
 
-    Keeps the file's columns except the body and the record array; adds
+    Keeps the file's columns except the body, labels and record array; adds
     ``record_no``, ``raw``, ``fields`` (padded with nulls to the header's
     field count) and ``too_many`` (more fields than the header).
+
+    The file's columns are emitted by the generator together with each
+    record, so later filters on them (``rejected``, ``pos_*``) stay above the
+    explode instead of being pushed below it, which would parse every file
+    again for each such filter.
     """
-    out = files.drop("body_text").select("*", F.inline("records")).drop("records")
+    file_cols = [c for c in files.columns
+                 if c not in ("records", "body_text", "labels", "canonical")]
+    per_record = F.transform("records", lambda r: F.struct(
+        *[F.col(c).alias(c) for c in file_cols],
+        r["record_no"].alias("record_no"), r["raw"].alias("raw"),
+        r["fields"].alias("fields")))
+    out = files.select(F.inline(per_record))
     pad = F.greatest(F.col("n_fields") - F.size("fields"), F.lit(0))
     return out.withColumn("too_many", F.size("fields") > F.col("n_fields")) \
         .withColumn("fields", F.concat(
