@@ -392,3 +392,28 @@ def run_price_alerts(rows: DataFrame, prior_state: DataFrame | None,
     return pairs.join(falls, [S.KEY, "observed_at"]).select(
         "spec_id", S.KEY, "observed_at", F.col("prev_preco").alias("old_price"),
         F.col("preco").alias("new_price"))
+
+
+# Display labels of the listing table, in screen order.
+LISTING_LABELS = (
+    ("numero_imovel", "Nº"), ("uf", "UF"), ("cidade", "Cidade"), ("bairro", "Bairro"),
+    ("endereco", "Endereço"), ("preco", "Preço (R$)"), ("valor_avaliacao", "Avaliação (R$)"),
+    ("desconto", "Desconto (%)"), ("modalidade", "Modalidade"), ("link", "Link"),
+)
+
+
+def listing_view(filtered: DataFrame) -> DataFrame:
+    """The listing table: ten columns under display labels, numbers as whole-number text.
+
+    Money reads ``R$ 123457`` and discounts ``38%``, rounded half to even;
+    a missing number stays null.
+    """
+    def whole(c: Column) -> Column:
+        return F.bround(c, 0).cast("decimal(38,0)").cast("string")
+
+    shown = {
+        "preco": F.concat(F.lit("R$ "), whole(F.col("preco"))),
+        "valor_avaliacao": F.concat(F.lit("R$ "), whole(F.col("valor_avaliacao"))),
+        "desconto": F.concat(whole(F.col("desconto")), F.lit("%")),
+    }
+    return filtered.select(*[shown.get(c, F.col(c)).alias(label) for c, label in LISTING_LABELS])

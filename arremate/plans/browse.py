@@ -109,3 +109,8 @@ def export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     view = B.default_listing_view(_latest(spark, data_dir))
     export_csv_folder(view.select(*S.SNAPSHOT_COLUMNS), target, single_file=single_file)
     return read_export(spark, target)
+
+
+def listing_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest listings kept by the default filters, as the listing table shows them."""
+    return B.listing_view(B.default_listing_view(_latest(spark, data_dir)))

@@ -34,7 +34,8 @@ def land_snapshots(spark: SparkSession, snapshots: DataFrame,
                     .distinct().collect())
     for i in range(0, len(labels), runs_per_commit):
         chunk = [run_time(x) for x in labels[i:i + runs_per_commit]]
-        landing.write_snapshots(snapshots.where(F.col("observed_at").isin(*chunk)))
+        landing.write_snapshots(snapshots.where(F.col("observed_at").isin(*chunk)),
+                                every_run=True)
     return landing
 
 

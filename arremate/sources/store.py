@@ -9,7 +9,7 @@ writes new ones. Nothing is ever deleted or overwritten.
 
 Layout below ``root``::
 
-    snapshots/<write id>/_date=YYYY-MM-DD/part-*.parquet  one folder per date
+    snapshots/<write id>/_part=<date or run>/part-*.parquet  one folder per date
     log/<write id>/part-*.parquet                         log rows of applied runs
     registry/<write id>/part-*.parquet                    one full registry version
     _commits/part-*.json                                  commit entries
@@ -94,34 +94,45 @@ class ListingStore:
 
     # ------------------------------------------------------------- snapshots
 
-    def write_snapshots(self, rows: DataFrame) -> list[str]:
+    def write_snapshots(self, rows: DataFrame, every_run: bool = False) -> list[str]:
         """Store runs, one folder per date holding only that date's newest run.
 
-        Returns the dates written. Rows are deduplicated per asset and run.
+        With ``every_run`` each run gets its own folder instead (a landing area
+        for streams, where no run may be dropped). Returns the dates written.
+        Rows are deduplicated per asset and run.
         """
         rows = rows.select(*S.SNAPSHOT_COLUMNS)
-        newest_per_date = rows.groupBy("observed_date").agg(
-            F.max("observed_at").alias("observed_at"))
-        keep = H.distinct_log(rows.join(newest_per_date, ["observed_date", "observed_at"],
-                                        "left_semi"))
+        if every_run:
+            keep = H.distinct_log(rows)
+            part = F.date_format("observed_at", "yyyyMMdd-HHmmss-SSSSSS")
+        else:
+            newest_per_date = rows.groupBy("observed_date").agg(
+                F.max("observed_at").alias("observed_at"))
+            keep = H.distinct_log(rows.join(newest_per_date, ["observed_date", "observed_at"],
+                                            "left_semi"))
+            part = F.date_format("observed_date", "yyyy-MM-dd")
         target = self._new_dir("snapshots")
-        (keep.withColumn("_date", F.date_format("observed_date", "yyyy-MM-dd"))
-         .repartition("_date").write.partitionBy("_date").parquet(target))
-        per_date = (self.spark.read.parquet(target)
-                    .groupBy(F.col("_date").cast("string").alias("_date"))
-                    .agg(F.array_sort(F.collect_set(run_label(F.col("observed_at")))))
+        (keep.withColumn("_part", part).repartition("_part")
+         .write.partitionBy("_part").parquet(target))
+        per_part = (self.spark.read.parquet(target)
+                    .groupBy(F.col("_part").cast("string").alias("_part"))
+                    .agg(F.date_format(F.max("observed_date"), "yyyy-MM-dd").alias("_d"),
+                         F.array_sort(F.collect_set(run_label(F.col("observed_at"))))
+                         .alias("_runs"))
                     .collect())
-        dates = [r[0] for r in per_date]
-        entries = [{"kind": "snapshot", "observed_date": d, "runs": list(runs),
-                    "snapshot_path": f"{target}/_date={d}"} for d, runs in sorted(per_date)]
+        entries = [{"kind": "snapshot", "observed_date": r._d, "runs": list(r._runs),
+                    "snapshot_path": f"{target}/_part={r._part}"}
+                   for r in sorted(per_part, key=lambda r: r._runs[0])]
         self._commit(entries)
-        return sorted(dates)
+        return sorted({e["observed_date"] for e in entries})
 
     def snapshot_paths(self) -> list[str]:
-        newest: dict[str, str] = {}
+        newest: dict[str, tuple] = {}
         for c in self.commits("snapshot"):
-            newest[c.observed_date] = c.snapshot_path
-        return [newest[d] for d in sorted(newest)]
+            key = (max(c.runs), c.seq)
+            if c.observed_date not in newest or key > newest[c.observed_date][0]:
+                newest[c.observed_date] = (key, c.snapshot_path)
+        return [newest[d][1] for d in sorted(newest)]
 
     def snapshots(self) -> DataFrame:
         """All stored snapshots (the newest write of each date)."""

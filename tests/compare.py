@@ -10,9 +10,13 @@ import math
 def _norm(v):
     if v is None or isinstance(v, (bool, str, bytes)):
         return v
-    if isinstance(v, (float, decimal.Decimal, int)):
+    if isinstance(v, int):
+        return v
+    if isinstance(v, (float, decimal.Decimal)):
         f = float(v)
-        return "NaN" if math.isnan(f) else f
+        if math.isnan(f):
+            return "NaN"
+        return int(f) if f.is_integer() and abs(f) < 2 ** 53 else f
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -39,7 +43,8 @@ def duck_rows(con, sql, columns):
 
 
 def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) \
+            and not isinstance(a, bool) and not isinstance(b, bool):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))

@@ -151,10 +151,10 @@ def test_stream_survives_a_restart(spark):
     target = PH.open_store(spark, d, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     checkpoint = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ck"
     half = runs[len(runs) // 2]
-    landing.write_snapshots(snaps.where(F.col("observed_at") <= F.lit(half)))
+    landing.write_snapshots(snaps.where(F.col("observed_at") <= F.lit(half)), every_run=True)
     start_history_stream(spark, landing, target, checkpoint).awaitTermination()
     first = target.appended_log().count()
-    landing.write_snapshots(snaps.where(F.col("observed_at") > F.lit(half)))
+    landing.write_snapshots(snaps.where(F.col("observed_at") > F.lit(half)), every_run=True)
     start_history_stream(spark, landing, target, checkpoint).awaitTermination()
     got, cols = spark_rows(target.appended_log())
     want, _ = spark_rows(PH.replay_rows(spark, d).select(*cols))
