@@ -355,7 +355,8 @@ def price_drop_alerts(snapshots: DataFrame, specs: DataFrame) -> DataFrame:
     """
     from arremate.operators.snapshots import distinct_rows, newest_run_time
     newest = newest_run_time(snapshots)
-    latest = distinct_rows(snapshots.where(F.col("observed_at") == newest))
+    latest = distinct_rows(snapshots.where(F.col("observed_at") == newest), [
+        S.KEY, "uf", "cidade", "modalidade", "preco", "desconto", "bairro", "endereco"])
     before = (snapshots.where(F.col("observed_at") < newest)
               .groupBy(S.KEY).agg(F.max_by("preco", "observed_at").alias("old_price")))
     drops = (latest.select(S.KEY, F.col("preco").alias("new_price")).join(before, S.KEY)

@@ -30,8 +30,8 @@ _PREV = "_prev"
 
 
 def distinct_log(log: DataFrame) -> DataFrame:
-    """Each stored log row once (rows sharing asset and run time are copies)."""
-    return log.dropDuplicates([S.KEY, "observed_at"])
+    """Each stored log row once."""
+    return log.select(*S.LOG_COLUMNS).distinct()
 
 
 def last_known_state(log: DataFrame) -> DataFrame:

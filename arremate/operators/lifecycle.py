@@ -135,7 +135,7 @@ def stage_durations(full_log: DataFrame, run_times: DataFrame) -> DataFrame:
 
 def asset_lifespans(snapshots: DataFrame) -> DataFrame:
     """Per asset: first and last date, runs listed and missed, first and last stage."""
-    rows = distinct_rows(snapshots).select(S.KEY, "observed_at", "observed_date", "modalidade")
+    rows = distinct_rows(snapshots, [S.KEY, "observed_at", "observed_date", "modalidade"])
     idx = bounded_broadcast(run_index(rows), MAX_BROADCAST_RUNS)
     numbered = rows.join(idx, "observed_at")
     per = numbered.groupBy(S.KEY).agg(
@@ -198,7 +198,7 @@ def delisted_assets(snapshots: DataFrame, registry: DataFrame,
 
 def new_listings_per_run(snapshots: DataFrame, log: DataFrame, registry: DataFrame) -> DataFrame:
     """Per run: assets never seen before, assets returning after an absence, assets gone."""
-    rows = distinct_rows(snapshots).select(S.KEY, "observed_at", "observed_date")
+    rows = distinct_rows(snapshots, [S.KEY, "observed_at", "observed_date"])
     idx = bounded_broadcast(run_index(rows), MAX_BROADCAST_RUNS)
     numbered = rows.join(idx, "observed_at")
     known = (log.select(S.KEY).unionByName(registry.select(S.KEY)).distinct()

@@ -34,7 +34,7 @@ def source_grid(run_times: DataFrame, sources: DataFrame) -> DataFrame:
 
 def source_coverage(snapshots: DataFrame, sources: DataFrame) -> DataFrame:
     """Rows per state per run against the run before; ``missing`` when zero."""
-    rows = distinct_rows(snapshots)
+    rows = distinct_rows(snapshots, [S.KEY, "observed_at", "uf"])
     counts = (rows.select("observed_at", strip_space(F.col("uf")).alias("source"))
               .where(F.col("source").isNotNull())
               .groupBy("observed_at", "source").agg(F.count(F.lit(1)).alias("_n")))

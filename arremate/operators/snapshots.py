@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from arremate import schema as S
 
 
-def distinct_rows(snapshots: DataFrame) -> DataFrame:
-    """Each stored row once.
+def distinct_rows(snapshots: DataFrame, columns=None) -> DataFrame:
+    """Each stored row once, over ``columns`` (default: all).
 
-    Rows sharing an asset and a run are copies, so deduplicating on that pair
-    is exact and avoids hashing the long text columns; it plans as a partial
-    (map-side) aggregate followed by one shuffle on the pair.
+    Callers name only the columns they need (always including the asset and
+    the run), so the long text columns are neither read nor hashed when not
+    used. ``distinct`` plans as a hash aggregate with a map-side partial step,
+    then one shuffle.
     """
-    return snapshots.dropDuplicates([S.KEY, "observed_at"])
+    return snapshots.select(*(columns or snapshots.columns)).distinct()
 
 
 def newest_run_time(snapshots: DataFrame):
@@ -43,6 +44,7 @@ def newest_two_runs(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     newest = newest_run_time(snapshots)
     before = snapshots.where(F.col("observed_at") < newest)
     previous = before.select(F.max("observed_at")).scalar()
-    b = distinct_rows(snapshots.where(F.col("observed_at") == newest))
-    a = distinct_rows(snapshots.where(F.col("observed_at") == previous))
+    cols = [S.KEY, "observed_at", *S.TRACKED]
+    b = distinct_rows(snapshots.where(F.col("observed_at") == newest), cols)
+    a = distinct_rows(snapshots.where(F.col("observed_at") == previous), cols)
     return a, b

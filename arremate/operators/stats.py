@@ -1,26 +1,99 @@
-"""Listing statistics: counts, means and exact medians per group."""
+"""Listing statistics: counts, means and exact medians per group.
+
+The exact median never gathers a group in one task, so a group holding a
+third of all rows (one state, one saved search without filters) costs no more
+per task than a small one:
+
+1. count each distinct (group, value) pair, with a map-side partial
+   aggregate (a hot group spreads over many tasks because its values differ);
+2. range-partition those pairs by (group, value), so each task holds one
+   contiguous slice of a group's sorted values;
+3. total each slice, and turn the small table of slice totals into the rank
+   at which every slice starts;
+4. inside each slice, a running sum gives every value its rank interval; the
+   values covering ranks ``(n + 1) // 2`` and ``n // 2 + 1`` are the middle
+   ones, and their mean is the median.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+STAT_COLUMNS = ("listings", "mean_price", "median_price", "mean_discount")
+
 
-def listing_stats(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+def _group_key(group_cols: Sequence[str]) -> Column:
+    """One text key per group; null members stay distinct from any value."""
+    if not group_cols:
+        return F.lit("{}")
+    return F.to_json(F.struct(*[F.col(c) for c in group_cols]))
+
+
+def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
+                 partitions: int | None = None) -> DataFrame:
+    """(``_gk``, median) per group with at least one non-null value.
+
+    ``_gk`` is the group key of ``_group_key``; the median of an even count
+    is the mean of the two middle values.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    value = F.col(value_col).cast("double")
+    counted = (df.where(value.isNotNull())
+               .select(_group_key(group_cols).alias("_gk"), value.alias("_v"))
+               .groupBy("_gk", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    ranged = counted.repartitionByRange(n_parts, "_gk", "_v") \
+        .withColumn("_slice", F.spark_partition_id())
+    slices = ranged.groupBy("_gk", "_slice").agg(F.sum("_c").alias("_slice_n"))
+    by_group = Window.partitionBy("_gk")
+    slices = slices.select(
+        "_gk", "_slice",
+        (F.sum("_slice_n").over(by_group.orderBy("_slice")) - F.col("_slice_n"))
+        .alias("_start"),
+        F.sum("_slice_n").over(by_group).alias("_n"))
+    in_slice = Window.partitionBy("_gk", "_slice").orderBy("_v") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranged.join(slices, ["_gk", "_slice"]).withColumn(
+        "_upto", F.col("_start") + F.sum("_c").over(in_slice))
+    lo_rank = F.floor((F.col("_n") + 1) / 2)
+    hi_rank = F.floor(F.col("_n") / 2) + 1
+
+    def covers(rank: Column) -> Column:
+        return (F.col("_upto") - F.col("_c") < rank) & (rank <= F.col("_upto"))
+
+    middle = ranked.where(covers(lo_rank) | covers(hi_rank)).select(
+        "_gk",
+        F.when(covers(lo_rank), F.col("_v")).alias("_lo"),
+        F.when(covers(hi_rank), F.col("_v")).alias("_hi"))
+    return middle.groupBy("_gk").agg(
+        ((F.max("_lo") + F.max("_hi")) / 2).alias("median"))
+
+
+def listing_stats(df: DataFrame, group_cols: Sequence[str],
+                  exact_median_method: str = "distributed") -> DataFrame:
     """Per group: rows, mean and exact median price, mean discount.
 
     Nulls are skipped by the means and the median; a statistic with no values
-    is null. The median of an even number of prices is the mean of the two
-    middle ones.
+    is null. ``exact_median_method="buffer"`` uses Spark's ``median``
+    aggregate instead, which is faster on small data but holds each group's
+    distinct prices in one task.
     """
-    return df.groupBy(*group_cols).agg(
+    group_cols = list(group_cols)
+    if exact_median_method == "buffer":
+        return df.groupBy(*group_cols).agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.avg("preco").alias("mean_price"),
+            F.median("preco").cast("double").alias("median_price"),
+            F.avg("desconto").alias("mean_discount"))
+    keyed = df.withColumn("_gk", _group_key(group_cols))
+    base = keyed.groupBy("_gk", *group_cols).agg(
         F.count(F.lit(1)).alias("listings"),
         F.avg("preco").alias("mean_price"),
-        F.median("preco").cast("double").alias("median_price"),
-        F.avg("desconto").alias("mean_discount"),
-    )
-
-
-STAT_COLUMNS = ("listings", "mean_price", "median_price", "mean_discount")
+        F.avg("desconto").alias("mean_discount"))
+    medians = exact_median(df, group_cols, "preco")
+    out = base.join(medians, "_gk", "left")
+    return out.select(*group_cols, "listings", "mean_price",
+                      F.col("median").alias("median_price"), "mean_discount")

@@ -94,7 +94,8 @@ def asset_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_market_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archived run and state: listings, mean and median price, mean discount."""
-    rows = snap.distinct_rows(tables.snapshots(spark, data_dir))
+    rows = snap.distinct_rows(tables.snapshots(spark, data_dir), [
+        S.KEY, "observed_at", "observed_date", "uf", "preco", "desconto"])
     stats = B.stats_by(rows, ["observed_at", "observed_date", "uf"])
     return stats.select(
         "observed_at", "observed_date", "uf",

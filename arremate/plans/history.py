@@ -94,15 +94,15 @@ def upsert_assets(spark: SparkSession, data_dir: str, store_root: str | None = N
 
 def rebuild_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of the archived period from the snapshots alone."""
-    rows = snap.distinct_rows(tables.snapshots(spark, data_dir))
-    return H.changes_in_sequence(rows.select(*S.LOG_COLUMNS))
+    rows = snap.distinct_rows(tables.snapshots(spark, data_dir), S.LOG_COLUMNS)
+    return H.changes_in_sequence(rows)
 
 
 def replay_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows that applying every archived run to the stored log appends (pure)."""
-    rows = snap.distinct_rows(tables.snapshots(spark, data_dir))
+    rows = snap.distinct_rows(tables.snapshots(spark, data_dir), S.LOG_COLUMNS)
     state = H.last_known_state(tables.price_history(spark, data_dir))
-    return H.changes_in_sequence(rows.select(*S.LOG_COLUMNS), state)
+    return H.changes_in_sequence(rows, state)
 
 
 def replay_history_daily(spark: SparkSession, data_dir: str, store_root: str | None = None,
@@ -114,7 +114,8 @@ def replay_history_daily(spark: SparkSession, data_dir: str, store_root: str | N
 
 def replay_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after every archived run is applied to the stored one."""
-    rows = snap.distinct_rows(tables.snapshots(spark, data_dir))
+    rows = snap.distinct_rows(tables.snapshots(spark, data_dir), [
+        S.KEY, "observed_at", "observed_date", *S.REGISTRY_ATTRS])
     return H.upsert_many(tables.asset_meta(spark, data_dir), rows)
 
 

@@ -91,8 +91,8 @@ def price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_median_price_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.approx_median_price_by_state(
-        snap.distinct_rows(tables.snapshots(spark, data_dir)))
+    return A.approx_median_price_by_state(snap.distinct_rows(
+        tables.snapshots(spark, data_dir), [S.KEY, "observed_at", "uf", "preco"]))
 
 
 def approx_distinct_assets_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,13 +103,13 @@ class ListingStore:
         """
         rows = rows.select(*S.SNAPSHOT_COLUMNS)
         if every_run:
-            keep = H.distinct_log(rows)
+            keep = rows.distinct()
             part = F.date_format("observed_at", "yyyyMMdd-HHmmss-SSSSSS")
         else:
             newest_per_date = rows.groupBy("observed_date").agg(
                 F.max("observed_at").alias("observed_at"))
-            keep = H.distinct_log(rows.join(newest_per_date, ["observed_date", "observed_at"],
-                                            "left_semi"))
+            keep = rows.join(newest_per_date, ["observed_date", "observed_at"],
+                             "left_semi").distinct()
             part = F.date_format("observed_date", "yyyy-MM-dd")
         target = self._new_dir("snapshots")
         (keep.withColumn("_part", part).repartition("_part")
@@ -148,7 +148,7 @@ class ListingStore:
             raise FileNotFoundError(f"no snapshot committed under {self.root}")
         last = self.spark.read.schema(S.SNAPSHOT_SCHEMA).parquet(paths[-1])
         newest = last.select(F.max("observed_at")).scalar()
-        return H.distinct_log(last.where(F.col("observed_at") == newest))
+        return last.where(F.col("observed_at") == newest).distinct()
 
     # ------------------------------------------------------- log and registry
 
@@ -226,7 +226,7 @@ class ListingStore:
         if not pending:
             return self.spark.createDataFrame([], S.LOG_SCHEMA)
         batch = rows.where(F.col("observed_at").isin(*[run_time(r) for r in pending]))
-        batch = H.distinct_log(batch.select(*S.SNAPSHOT_COLUMNS))
+        batch = batch.select(*S.SNAPSHOT_COLUMNS).distinct()
         state = H.last_known_state(self.log())
         changes = H.changes_in_sequence(batch.select(*S.LOG_COLUMNS), state)
         log_dir = self._new_dir("log")
