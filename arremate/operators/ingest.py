@@ -284,11 +284,16 @@ def quarantine(records: DataFrame, union: DataFrame) -> DataFrame:
               .when(F.col("too_many"), F.lit("too_many_fields"))
               .when(key.isNull(), F.lit("no_key")))
     early = records.withColumn("reason", reason)
-    w = Window.partitionBy(S.KEY, "observed_at").orderBy("source_ord", "chunk", "record_no")
-    ranked = union.select("fetch_id", "record_no",
-                          F.row_number().over(w).alias("_rank"))
-    dups = ranked.where(F.col("_rank") > 1).select("fetch_id", "record_no",
-                                                   F.lit("duplicate").alias("_dup"))
+    # Winners come from a partial aggregate; joining them back (adaptive
+    # execution splits a hot asset's partition) never ranks all copies of one
+    # asset inside a single task.
+    winners = union.groupBy(S.KEY, "observed_at").agg(
+        F.min(F.struct("source_ord", "chunk", "record_no", "fetch_id")).alias("_w"))
+    dups = (union.select(S.KEY, "observed_at", "fetch_id", "record_no")
+            .join(winners, [S.KEY, "observed_at"])
+            .where((F.col("fetch_id") != F.col("_w.fetch_id"))
+                   | (F.col("record_no") != F.col("_w.record_no")))
+            .select("fetch_id", "record_no", F.lit("duplicate").alias("_dup")))
     joined = early.join(dups, ["fetch_id", "record_no"], "left")
     out = joined.withColumn("reason", F.coalesce("reason", "_dup")).where(
         F.col("reason").isNotNull())

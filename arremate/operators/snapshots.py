@@ -19,17 +19,31 @@ def distinct_rows(snapshots: DataFrame, columns=None) -> DataFrame:
     return snapshots.select(*(columns or snapshots.columns)).distinct()
 
 
-def newest_run_time(snapshots: DataFrame):
-    """Scalar subquery: the greatest ``observed_at`` (evaluated lazily)."""
-    return snapshots.select(F.max("observed_at")).scalar()
+_RUN_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def latest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Rows of the newest run, each once.
+def newest_runs(snapshots: DataFrame, n: int = 1) -> list:
+    """The ``n`` newest run times, newest first, as ``TIMESTAMP_NTZ`` literals.
 
-    The run filter is a scalar subquery, so only the ``observed_at`` column is
-    read to find the run and the filter runs before the deduplicating shuffle.
+    One small job reads only the ``observed_at`` column and returns at most
+    ``n`` values. Filtering with the returned literals lets Parquet skip row
+    groups (and a date-partitioned store skip folders) of older runs, which a
+    subquery filter would not.
     """
+    top = (snapshots.select("observed_at").distinct()
+           .orderBy(F.col("observed_at").desc()).limit(n)
+           .select(F.date_format("observed_at", _RUN_FORMAT)).collect())
+    return [F.lit(r[0]).cast("timestamp_ntz") for r in top]
+
+
+def newest_run_time(snapshots: DataFrame):
+    """The newest run time as a literal (a never-matching null when there is none)."""
+    runs_ = newest_runs(snapshots, 1)
+    return runs_[0] if runs_ else F.lit(None).cast("timestamp_ntz")
+
+
+def latest_snapshot(snapshots: DataFrame) -> DataFrame:
+    """Rows of the newest run, each once; no rows when there is no run."""
     newest = snapshots.where(F.col("observed_at") == newest_run_time(snapshots))
     return distinct_rows(newest)
 
@@ -41,9 +55,8 @@ def runs(snapshots: DataFrame) -> DataFrame:
 
 def newest_two_runs(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(previous run rows, newest run rows), each deduplicated."""
-    newest = newest_run_time(snapshots)
-    before = snapshots.where(F.col("observed_at") < newest)
-    previous = before.select(F.max("observed_at")).scalar()
+    top = newest_runs(snapshots, 2) + [F.lit(None).cast("timestamp_ntz")] * 2
+    newest, previous = top[0], top[1]
     cols = [S.KEY, "observed_at", *S.TRACKED]
     b = distinct_rows(snapshots.where(F.col("observed_at") == newest), cols)
     a = distinct_rows(snapshots.where(F.col("observed_at") == previous), cols)

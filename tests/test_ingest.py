@@ -197,6 +197,8 @@ def test_backfill_and_first_source_wins(spark):
     assert rows["4"].uf == "ES " and rows["5"].uf is None
     dup = st.first.where("numero_imovel = '1'").first()
     assert dup.copies == 2
+    reasons = {(r.fetch_id, r.record_no): r.reason for r in st.quarantine().collect()}
+    assert reasons == {(1, 1): "duplicate", (1, 3): "too_many_fields"}
     cross = I.cross_source_duplicates(st.keyed).first()
     assert (cross.sources, cross.winner_source, cross.discount_spread) == (["AP", "AM"], "AP", 40.0)
 
