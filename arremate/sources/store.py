@@ -12,6 +12,7 @@ Layout below ``root``::
     snapshots/<write id>/_part=<date or run>/part-*.parquet  one folder per date
     log/<write id>/part-*.parquet                         log rows of applied runs
     registry/<write id>/part-*.parquet                    one full registry version
+    state/<write id>/part-*.parquet                       last logged values per asset
     _commits/part-*.json                                  commit entries
 
 The store may start from an existing change log and registry (``base_log``,
@@ -44,8 +45,11 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("registry_path", T.StringType()),
     T.StructField("snapshot_path", T.StringType()),
     T.StructField("outputs", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("state_path", T.StringType()),
 ])
 
+STATE_SCHEMA = T.StructType([f for f in S.LOG_SCHEMA.fields if f.name != "observed_date"])
+
 
 class StaleRunError(ValueError):
     """A run older than one already applied was offered to the store."""
@@ -183,6 +187,18 @@ class ListingStore:
             return self.spark.read.parquet(self.base_registry).select(*S.REGISTRY_COLUMNS)
         return self.spark.createDataFrame([], S.REGISTRY_SCHEMA)
 
+    def last_state(self) -> DataFrame:
+        """Each asset's last logged values.
+
+        Every commit stores this small table (one row per asset) beside the
+        registry, so a daily run reads it instead of scanning the whole log;
+        before the first commit it is derived from the base log.
+        """
+        states = [c.state_path for c in self.commits("runs") if c.state_path]
+        if states:
+            return self.spark.read.schema(STATE_SCHEMA).parquet(states[-1])
+        return H.last_known_state(self.log())
+
     def applied_runs(self) -> set[str]:
         """Labels of runs present in the log or committed to the store."""
         labels = {r for c in self.commits("runs") for r in (c.runs or [])}
@@ -227,7 +243,7 @@ class ListingStore:
             return self.spark.createDataFrame([], S.LOG_SCHEMA)
         batch = rows.where(F.col("observed_at").isin(*[run_time(r) for r in pending]))
         batch = batch.select(*S.SNAPSHOT_COLUMNS).distinct()
-        state = H.last_known_state(self.log())
+        state = self.last_state()
         changes = H.changes_in_sequence(batch.select(*S.LOG_COLUMNS), state)
         log_dir = self._new_dir("log")
         changes.write.parquet(log_dir)
@@ -235,6 +251,9 @@ class ListingStore:
         has_rows = not written.isEmpty()
         registry_dir = self._new_dir("registry")
         H.upsert_many(self.registry(), batch).write.parquet(registry_dir)
+        state_dir = self._new_dir("state")
+        H.last_known_state(state.unionByName(written.drop("observed_date"))) \
+            .write.parquet(state_dir)
         written_outputs = {}
         for name, build in (side_outputs or {}).items():
             out_dir = self._new_dir(name)
@@ -242,5 +261,6 @@ class ListingStore:
             written_outputs[name] = out_dir
         self._commit([{"kind": "runs", "runs": pending,
                        "log_path": log_dir if has_rows else None,
-                       "registry_path": registry_dir, "outputs": written_outputs}])
+                       "registry_path": registry_dir, "state_path": state_dir,
+                       "outputs": written_outputs}])
         return written

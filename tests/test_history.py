@@ -172,3 +172,22 @@ def test_stream_alerts_match_batch_alerts(spark):
     got, cols = spark_rows(streams.stream_price_drop_alerts(spark, d))
     want, _ = spark_rows(batch.select(*cols))
     assert_same_rows(got, want)
+
+
+def test_daily_run_equals_one_pass_and_reruns_append_nothing(spark):
+    from arremate.operators.snapshots import distinct_rows
+    from arremate.plans import ingest as PI
+    d = sf_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    appended = PI.daily_run(spark, d, store_root=root)
+    landed = PI.stages(spark, d).snapshot_rows()
+    archived = distinct_rows(tables.snapshots(spark, d), S.LOG_COLUMNS)
+    rows = archived.unionByName(landed.select(*S.LOG_COLUMNS))
+    state = H.last_known_state(tables.price_history(spark, d))
+    landed_runs = landed.select("observed_at").distinct()
+    want_df = H.changes_in_sequence(rows, state).join(landed_runs, "observed_at", "left_semi")
+    got, cols = spark_rows(appended)
+    want, _ = spark_rows(want_df.select(*cols))
+    assert len(got) > 0
+    assert_same_rows(got, want)
+    assert PI.daily_run(spark, d, store_root=root).count() == 0
