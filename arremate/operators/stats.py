@@ -32,21 +32,12 @@ def _group_key(group_cols: Sequence[str]) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in group_cols]))
 
 
-def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                 partitions: int | None = None) -> DataFrame:
-    """(``_gk``, median) per group with at least one non-null value.
-
-    ``_gk`` is the group key of ``_group_key``; the median of an even count
-    is the mean of the two middle values.
-    """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    value = F.col(value_col).cast("double")
-    counted = (df.where(value.isNotNull())
-               .select(_group_key(group_cols).alias("_gk"), value.alias("_v"))
-               .groupBy("_gk", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    ranged = counted.repartitionByRange(n_parts, "_gk", "_v") \
+def _median_from_counts(counted: DataFrame, partitions: int) -> DataFrame:
+    """(``_gk``, median) from distinct (``_gk``, ``_v``, ``_c``) value counts."""
+    ranged = counted.repartitionByRange(partitions, "_gk", "_v") \
         .withColumn("_slice", F.spark_partition_id())
+    # ``ranged`` feeds two branches; adaptive execution reuses its one range
+    # exchange for both, so slice numbers agree between them.
     slices = ranged.groupBy("_gk", "_slice").agg(F.sum("_c").alias("_slice_n"))
     by_group = Window.partitionBy("_gk")
     slices = slices.select(
@@ -72,14 +63,33 @@ def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
         ((F.max("_lo") + F.max("_hi")) / 2).alias("median"))
 
 
+def _partitions(df: DataFrame, partitions: int | None) -> int:
+    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
+                 partitions: int | None = None) -> DataFrame:
+    """(``_gk``, median) per group with at least one non-null value.
+
+    ``_gk`` is the group key of ``_group_key``; the median of an even count
+    is the mean of the two middle values.
+    """
+    value = F.col(value_col).cast("double")
+    counted = (df.where(value.isNotNull())
+               .select(_group_key(group_cols).alias("_gk"), value.alias("_v"))
+               .groupBy("_gk", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    return _median_from_counts(counted, _partitions(df, partitions))
+
+
 def listing_stats(df: DataFrame, group_cols: Sequence[str],
                   exact_median_method: str = "distributed") -> DataFrame:
     """Per group: rows, mean and exact median price, mean discount.
 
     Nulls are skipped by the means and the median; a statistic with no values
-    is null. ``exact_median_method="buffer"`` uses Spark's ``median``
-    aggregate instead, which is faster on small data but holds each group's
-    distinct prices in one task.
+    is null. Everything is derived from one table of (group, price) counts,
+    so the input is read once. ``exact_median_method="buffer"`` uses Spark's
+    ``median`` aggregate instead, which is faster on small data but holds each
+    group's distinct prices in one task.
     """
     group_cols = list(group_cols)
     if exact_median_method == "buffer":
@@ -88,12 +98,20 @@ def listing_stats(df: DataFrame, group_cols: Sequence[str],
             F.avg("preco").alias("mean_price"),
             F.median("preco").cast("double").alias("median_price"),
             F.avg("desconto").alias("mean_discount"))
-    keyed = df.withColumn("_gk", _group_key(group_cols))
-    base = keyed.groupBy("_gk", *group_cols).agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.avg("preco").alias("mean_price"),
-        F.avg("desconto").alias("mean_discount"))
-    medians = exact_median(df, group_cols, "preco")
+    counted = (df.select(_group_key(group_cols).alias("_gk"), *group_cols,
+                         F.col("preco").cast("double").alias("_v"), "desconto")
+               .groupBy("_gk", *group_cols, "_v").agg(
+                   F.count(F.lit(1)).alias("_c"),
+                   F.count("desconto").alias("_dc"),
+                   F.sum("desconto").alias("_ds")))
+    priced = F.col("_v").isNotNull()
+    base = counted.groupBy("_gk", *group_cols).agg(
+        F.sum("_c").alias("listings"),
+        F.try_divide(F.sum(F.when(priced, F.col("_v") * F.col("_c"))),
+                     F.sum(F.when(priced, F.col("_c")))).alias("mean_price"),
+        F.try_divide(F.sum("_ds"), F.sum("_dc")).alias("mean_discount"))
+    medians = _median_from_counts(counted.where(priced).select("_gk", "_v", "_c"),
+                                  _partitions(df, None))
     out = base.join(medians, "_gk", "left")
-    return out.select(*group_cols, "listings", "mean_price",
+    return out.select(*group_cols, F.col("listings").cast("bigint"), "mean_price",
                       F.col("median").alias("median_price"), "mean_discount")
