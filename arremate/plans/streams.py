@@ -23,7 +23,9 @@ from arremate.streaming.feeds import start_feed_stream
 from arremate.streaming.history import start_history_stream
 
 # Runs landed per commit when replaying an archive through a stream.
-RUNS_PER_LANDING = 8
+RUNS_PER_LANDING = 16
+# Landed fetch days handed to one micro-batch when replaying feed files.
+FEED_DAYS_PER_BATCH = 2
 
 
 def land_snapshots(spark: SparkSession, snapshots: DataFrame,
@@ -87,6 +89,6 @@ def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, landing, feed_files.schema, tables.feed_sources(spark, data_dir), store,
         fresh_dir(spark, "checkpoint"),
         ingest=lambda ff, src, st: ingest_runs(spark, ff, src, st, fail_on_empty=False),
-        max_files_per_trigger=1)
+        max_files_per_trigger=FEED_DAYS_PER_BATCH)
     query.awaitTermination()
     return store.snapshots().select(*S.SNAPSHOT_COLUMNS)

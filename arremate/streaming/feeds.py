@@ -1,10 +1,10 @@
 """Structured Streaming: ingest downloaded feed files as they land.
 
 The source is a landing folder of manifest rows with bodies (the columns of
-``feed_files``), read in arrival order. Each micro-batch is first archived
-in the store (so nothing is lost if the job stops), then every run the batch
-touches is ingested again from all archived files of that run and its
-snapshot is rewritten. A file that lands days late therefore still changes
+``feed_files``), read in arrival order. Each micro-batch is first appended to
+an archive in the store, partitioned by run (so nothing is lost if the job
+stops), then every run the batch touches is ingested again from all archived
+files of that run and its snapshot is rewritten. A file that lands days late therefore still changes
 its own run, and deduplication keeps choosing by source order, chunk and
 record number, never by arrival. A replayed batch archives copies of the
 same manifest rows, which the ingest counts once, so the result is the same.
@@ -27,18 +27,21 @@ def archive_and_ingest(store: ListingStore, sources: DataFrame,
                        ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function: archive the batch, re-ingest the runs it touches."""
 
+    archive = f"{store.root}/feeds"
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        folder = store._new_dir("feeds")
-        batch.write.parquet(folder)
-        store._commit([{"kind": "feeds", "outputs": {"feeds": folder}}])
-        archived = store.spark.read.parquet(
-            *[c.outputs["feeds"] for c in store.commits("feeds")])
-        # The runs a batch touches are few (one per run time); their exact
-        # instants select the archived files of those runs.
-        touched = [r[0] for r in store.spark.read.parquet(folder)
-                   .select(F.unix_micros("run_at")).distinct().collect()]
-        if touched:
-            ingest(archived.where(F.unix_micros("run_at").isin(*touched)), sources, store)
+        # One archive partitioned by run (epoch microseconds, independent of
+        # the session time zone): appending a batch adds files to its runs'
+        # folders, and re-reading a run prunes every other folder. A batch
+        # replayed after a stop only appends copies, which ingest counts once.
+        touched = [r[0] for r in batch.select(F.unix_micros("run_at")).distinct().collect()]
+        if not touched:
+            return
+        (batch.withColumn("_run_us", F.unix_micros("run_at"))
+         .write.mode("append").partitionBy("_run_us").parquet(archive))
+        runs = (store.spark.read.parquet(archive)
+                .where(F.col("_run_us").isin(*touched)).drop("_run_us"))
+        ingest(runs, sources, store)
 
     return process
 

@@ -106,14 +106,14 @@ def test_invalid_patterns_are_flagged_not_raised(spark):
     assert positives <= n
 
 
-def test_kpis_of_fixture_prices(spark):
+def test_kpis_of_worked_example(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, None), (4.0, 1.0), (10.0, None), (None, 3.0)],
                                "preco double, desconto double")
     r = listing_stats(df.withColumn("g", F.lit(1)), ["g"]).first()
     assert (r.listings, r.mean_price, r.median_price, r.mean_discount) == (5, 4.25, 3.0, 3.0)
 
 
-def test_price_and_discount_filter_fixtures(spark):
+def test_price_and_discount_filter_examples(spark):
     df = spark.createDataFrame([("a", 9.0, -1.0), ("b", 10.0, None), ("c", 20.0, 5.0),
                                 ("d", None, 0.0)], "numero_imovel string, preco double, desconto double")
     kept = {r.numero_imovel for r in B.filter_price_range(df, 10, 20).collect()}
@@ -122,7 +122,7 @@ def test_price_and_discount_filter_fixtures(spark):
     assert {r.numero_imovel for r in B.filter_min_discount(df, 5).collect()} == {"c"}
 
 
-def test_search_address_fixtures(spark):
+def test_search_address_examples(spark):
     df = spark.createDataFrame([("1", "Centro", "Rua A"), ("2", "São", "x")],
                                "numero_imovel string, bairro string, endereco string")
     assert [r.numero_imovel for r in B.search_address(df, "centro rua").collect()] == ["1"]

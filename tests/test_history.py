@@ -36,7 +36,7 @@ def snapshot_rows(spark, cells):
     return spark.createDataFrame(rows, S.SNAPSHOT_SCHEMA)
 
 
-# The history cases of the fixtures: cells are prices, None = listed without
+# Worked history cases: cells are prices, None = listed without
 # price, absent = not listed.
 CASES = [
     ("steady", 1, 100.0, {}), ("steady", 2, 100.0, {}), ("steady", 3, 100.0, {}),
