@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +70,8 @@ class ListingStore:
     root: str
     base_log: str | None = None
     base_registry: str | None = None
+    _commit_cache: list | None = field(default=None, init=False, repr=False)
+    _base_runs: set | None = field(default=None, init=False, repr=False)
 
     # ------------------------------------------------------------ commit log
 
@@ -77,14 +79,18 @@ class ListingStore:
         return f"{self.root}/_commits"
 
     def commits(self, kind: str | None = None) -> list:
-        """Committed entries in commit order (a small control table)."""
-        try:
-            df = self.spark.read.schema(COMMIT_SCHEMA).json(self._commit_dir())
-        except AnalysisException:
-            return []
-        if kind is not None:
-            df = df.where(F.col("kind") == kind)
-        return sorted(df.collect(), key=lambda r: r.seq)
+        """Committed entries in commit order (a small control table).
+
+        Read once per store object and refreshed by its own commits; a single
+        writer is assumed.
+        """
+        if self._commit_cache is None:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._commit_dir()).collect()
+            except AnalysisException:
+                rows = []
+            self._commit_cache = sorted(rows, key=lambda r: r.seq)
+        return [c for c in self._commit_cache if kind is None or c.kind == kind]
 
     def _commit(self, entries: list[dict]) -> None:
         seq0 = time.time_ns()
@@ -92,6 +98,7 @@ class ListingStore:
         full = [{f.name: r.get(f.name) for f in COMMIT_SCHEMA.fields} for r in rows]
         (self.spark.createDataFrame(full, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").json(self._commit_dir()))
+        self._commit_cache = None
 
     def _new_dir(self, kind: str) -> str:
         return f"{self.root}/{kind}/{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:12]}"
@@ -203,9 +210,11 @@ class ListingStore:
         """Labels of runs present in the log or committed to the store."""
         labels = {r for c in self.commits("runs") for r in (c.runs or [])}
         if self.base_log:
-            base = self.spark.read.parquet(self.base_log)
-            labels |= {r[0] for r in base.select(run_label(F.col("observed_at")))
-                       .distinct().collect()}
+            if self._base_runs is None:
+                base = self.spark.read.parquet(self.base_log)
+                self._base_runs = {r[0] for r in base.select(run_label(F.col("observed_at")))
+                                   .distinct().collect()}
+            labels |= self._base_runs
         return labels
 
     def outputs(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
