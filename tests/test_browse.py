@@ -14,6 +14,7 @@ from arremate.operators import browse as B
 from arremate.operators.snapshots import latest_snapshot
 from arremate.operators.stats import listing_stats
 from arremate.plans import browse as PB
+from arremate.plans import lifecycle
 from arremate.sources import tables
 
 from conftest import sf_dir
@@ -143,3 +144,37 @@ def test_export_round_trip(spark):
     with open(parts[0], "rb") as fh:
         head = "\ufeffnumero_imovel;".encode("utf-8")
         assert fh.read(len(head)) == head
+
+
+def test_price_drop_alerts_match_brute_force(spark):
+    d = sf_dir("sf0.01")
+    snaps = tables.snapshots(spark, d)
+    latest = latest_snapshot(snaps)
+    newest = latest.first().observed_at
+    previous = {}
+    for r in snaps.where(F.col("observed_at") < F.lit(newest)).select(
+            S.KEY, "observed_at", "preco").collect():
+        if r.numero_imovel not in previous or r.observed_at > previous[r.numero_imovel][0]:
+            previous[r.numero_imovel] = (r.observed_at, r.preco)
+    kept = brute_force(latest.collect(), tables.search_specs(spark, d).collect())
+    want = set()
+    for spec_id, rows in kept.items():
+        for r in rows or []:
+            old = previous.get(r.numero_imovel, (None, None))[1]
+            if old is not None and r.preco is not None and r.preco < old:
+                want.add((spec_id, r.numero_imovel, old, r.preco))
+    got = {(r.spec_id, r.numero_imovel, r.old_price, r.new_price)
+           for r in lifecycle.price_drop_alerts(spark, d).collect()}
+    assert got == want and len(want) > 0
+
+
+def test_listing_view_labels_and_text(spark):
+    df = spark.createDataFrame(
+        [("1", "SP", "c", "b", "e", 1234.5, 2000.0, 38.5, "m", "l"),
+         ("2", "SP", "c", "b", "e", None, 2000.4, None, "m", "l")],
+        "numero_imovel string, uf string, cidade string, bairro string, endereco string, "
+        "preco double, valor_avaliacao double, desconto double, modalidade string, link string")
+    rows = B.listing_view(df).collect()
+    assert list(rows[0].asDict()) == [label for _, label in B.LISTING_LABELS]
+    assert (rows[0]["Preço (R$)"], rows[0]["Desconto (%)"]) == ("R$ 1234", "38%")
+    assert (rows[1]["Preço (R$)"], rows[1]["Avaliação (R$)"]) == (None, "R$ 2000")

@@ -280,3 +280,12 @@ def test_round_trip_of_a_real_snapshot(spark):
             else:
                 assert g[c] == want, (c, r, g)
     assert store.snapshots().count() == len(rows)
+
+
+def test_streamed_feeds_equal_batch_ingest(spark):
+    from arremate.plans import ingest as PI
+    from arremate.plans import streams
+    d = sf_dir("sf0.001")
+    got = sorted(streams.stream_ingest_feeds(spark, d).collect(), key=repr)
+    want = sorted(PI.stages(spark, d).snapshot_rows().collect(), key=repr)
+    assert len(got) > 0 and got == want
