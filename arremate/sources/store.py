@@ -123,7 +123,11 @@ class ListingStore:
                              "left_semi").distinct()
             part = F.date_format("observed_date", "yyyy-MM-dd")
         target = self._new_dir("snapshots")
-        (keep.withColumn("_part", part).repartition("_part")
+        # Range partitioning by (date, asset) spreads one run over many tasks
+        # (a plain repartition by date would write a whole run from one task)
+        # and leaves each file sorted by asset, so lookups skip row groups.
+        (keep.withColumn("_part", part).repartitionByRange("_part", S.KEY)
+         .sortWithinPartitions("_part", S.KEY)
          .write.partitionBy("_part").parquet(target))
         per_part = (self.spark.read.parquet(target)
                     .groupBy(F.col("_part").cast("string").alias("_part"))
