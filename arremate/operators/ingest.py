@@ -47,6 +47,10 @@ RECORD_PATTERN = f"{_FIELD}(?:;{_FIELD})*+"
 # One field followed by its separator (a ';' is appended to each record).
 FIELD_PATTERN = f"({_FIELD});"
 _CLOSED_QUOTE = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
+# A blank line: only white space, or one quoted field holding only white space.
+_BLANK_LINE = r'(?:[^\S\r\n]*+|"[^"\S]*+"[^\S\r\n]*+)(?:\r\n|\n|\r)'
+# The header record: the first record after any blank lines.
+HEADER_PATTERN = f"^(?:{_BLANK_LINE})*+({RECORD_PATTERN})"
 # Split after each line ending (CRLF, LF or CR), keeping the endings.
 _LINE_ENDS = r"(?<=\n)|(?<=\r)(?!\n)"
 
@@ -160,9 +164,13 @@ def file_bodies(content: DataFrame) -> DataFrame:
     parsed = F.filter(
         F.transform(recs, lambda r: F.struct(r.alias("raw"), split_fields(r).alias("fields"))),
         lambda p: ~_is_blank(p["fields"]))
-    df = df.withColumn("_parsed", parsed).drop("_pieces", "_hit")
-    labels = F.coalesce(F.get(F.col("_parsed"), 0)["fields"], F.array().cast("array<string>"))
-    df = df.withColumn("labels", labels) \
+    df = df.withColumn("_parsed", parsed).withColumn(
+        "_header", F.regexp_extract(rest, HEADER_PATTERN, 1)).drop("_pieces", "_hit")
+    # Labels come from the header record alone, so file-level columns do not
+    # depend on splitting every record of the file.
+    labels = F.when(F.col("_header") != "", split_fields(F.col("_header"))) \
+        .otherwise(F.array().cast("array<string>"))
+    df = df.withColumn("labels", labels).drop("_header") \
         .withColumn("canonical", F.transform("labels", canonical_name)) \
         .withColumn("n_fields", F.size("labels"))
     named = F.filter("canonical", lambda c: c.isNotNull())
