@@ -178,3 +178,16 @@ def test_listing_view_labels_and_text(spark):
     assert list(rows[0].asDict()) == [label for _, label in B.LISTING_LABELS]
     assert (rows[0]["Preço (R$)"], rows[0]["Desconto (%)"]) == ("R$ 1234", "38%")
     assert (rows[1]["Preço (R$)"], rows[1]["Avaliação (R$)"]) == (None, "R$ 2000")
+
+
+def test_filter_spec_equals_saved_search(spark):
+    latest = latest_snapshot(tables.snapshots(spark, sf_dir("sf0.01")))
+    spec = B.FilterSpec(ufs=("SP", "MG"), modalidades=("Venda Direta Online",),
+                        price_range=(50000.0, 250000.0), min_discount=30, search="rua")
+    one = {r.numero_imovel for r in B.filter_listings_by(latest, spec).collect()}
+    saved = spark.createDataFrame(
+        [(1, ["SP", "MG"], [], ["Venda Direta Online"], 50000.0, 250000.0, 30, "rua")],
+        "spec_id bigint, ufs array<string>, cidades array<string>, modalidades array<string>, "
+        "preco_min double, preco_max double, desconto_min int, busca string")
+    many = {r.numero_imovel for r in B.filter_listings(latest, saved).collect()}
+    assert one == many and len(one) > 0

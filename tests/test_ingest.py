@@ -4,7 +4,6 @@ All feed files here are made up for the tests.
 """
 
 import datetime as dt
-import os
 import random
 import tempfile
 
