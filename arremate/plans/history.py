@@ -53,16 +53,19 @@ def catch_up(store: ListingStore, snapshots: DataFrame, runs_per_batch: int | No
 # ------------------------------------------------------------------ queries
 
 def last_known_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest logged values of every asset in the change log."""
     return H.last_known_state(tables.price_history(spark, data_dir))
 
 
 def attach_previous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset of the newest run with its last logged values and a ``seen`` marker."""
     latest = snap.latest_snapshot(tables.snapshots(spark, data_dir))
     state = H.last_known_state(tables.price_history(spark, data_dir))
     return H.attach_previous(latest.select(S.KEY, *S.TRACKED), state)
 
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets of the newest run that are new to the log or changed, with the changed fields."""
     latest = snap.latest_snapshot(tables.snapshots(spark, data_dir))
     changes = H.detect_changes(latest, tables.price_history(spark, data_dir))
     return changes.select(S.KEY, "observed_at", "kind", "changed_fields")
@@ -120,10 +123,12 @@ def replay_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log without copies and without rows repeating the previous values."""
     return H.compact_history(tables.price_history(spark, data_dir))
 
 
 def state_as_of(spark: SparkSession, data_dir: str, day: str = "2025-09-30") -> DataFrame:
+    """Each asset's logged values as they stood on ``day``."""
     return H.state_as_of(tables.price_history(spark, data_dir), day)
 
 

@@ -48,6 +48,7 @@ class FeedStages:
 
 
 def stages(spark: SparkSession, data_dir: str) -> FeedStages:
+    """The lazy ingest stages over the feed tables of ``data_dir``."""
     return FeedStages(tables.feed_files(spark, data_dir), tables.feed_sources(spark, data_dir))
 
 
@@ -88,23 +89,28 @@ def ingest_runs(spark: SparkSession, feed_files: DataFrame, sources: DataFrame,
 # ------------------------------------------------------------------ queries
 
 def scan_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, source and chunk: the accepted download."""
     return stages(spark, data_dir).accepted
 
 
 def decode_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted body decoded to text (Windows-1252, or Latin-1 throughout)."""
     return stages(spark, data_dir).files.select("fetch_id", "body_text")
 
 
 def locate_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header line of each accepted file among its first 15 lines."""
     return stages(spark, data_dir).files.select("fetch_id", "header_line", "found")
 
 
 def parse_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data records of each accepted file as text fields, padded to the header."""
     return stages(spark, data_dir).records.where(~F.col("too_many")) \
         .select("fetch_id", F.col("record_no").cast("int"), "fields")
 
 
 def canonicalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each header label with its canonical column and the file's rejection flag."""
     files = stages(spark, data_dir).files
     return files.select("fetch_id", "rejected", F.posexplode(
         F.arrays_zip("labels", "canonical")).alias("_i", "_z")).select(
@@ -114,11 +120,13 @@ def canonicalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def require_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records with a usable, trimmed asset number."""
     return stages(spark, data_dir).keyed.select(
         "fetch_id", F.col("record_no").cast("int"), S.KEY)
 
 
 def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price and appraisal text of keyed records parsed into numbers."""
     keyed = stages(spark, data_dir).keyed
     parts = [
         keyed.where(F.col(f"pos_{c}") > 0).select(
@@ -131,6 +139,7 @@ def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discount text of keyed records parsed into percentage points."""
     keyed = stages(spark, data_dir).keyed
     return keyed.where(F.col("pos_desconto") > 0).select(
         "fetch_id", F.col("record_no").cast("int"),
@@ -138,50 +147,60 @@ def normalize_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of each keyed record, filled from the source when a file lacks it."""
     return stages(spark, data_dir).keyed.select(
         "fetch_id", F.col("record_no").cast("int"), "uf")
 
 
 def trim_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six descriptive text fields of keyed records, trimmed."""
     return stages(spark, data_dir).keyed.select(
         "fetch_id", F.col("record_no").cast("int"), "cidade", "bairro", "endereco",
         "modalidade", "link", "descricao")
 
 
 def stamp_observation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation time and date of each run in Brasilia wall-clock time."""
     return I.stamp_runs(tables.feed_files(spark, data_dir))
 
 
 def project_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed records shaped into the 13 snapshot columns."""
     return I.project_snapshot(stages(spark, data_dir).keyed) \
         .withColumn("record_no", F.col("record_no").cast("int"))
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All keyed records of all runs with the order that decides duplicates."""
     return I.union_feeds(stages(spark, data_dir).keyed) \
         .withColumn("record_no", F.col("record_no").cast("int"))
 
 
 def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record kept per asset and run, and how many copies there were."""
     return stages(spark, data_dir).first.select(
         S.KEY, "observed_at", "fetch_id", F.col("record_no").cast("int"),
         F.col("copies").cast("bigint"))
 
 
 def cross_source_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets listed more than once in a run, with sources and winner."""
     return I.cross_source_duplicates(stages(spark, data_dir).keyed)
 
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data records that give no snapshot row, with the reason."""
     return stages(spark, data_dir).quarantine() \
         .withColumn("record_no", F.col("record_no").cast("int"))
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, source and chunk: failed, rejected, or how many keyed rows."""
     return stages(spark, data_dir).report()
 
 
 def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files whose header labels differ from the same source's previous file."""
     return I.header_drift(stages(spark, data_dir).files)
 
 

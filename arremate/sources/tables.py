@@ -23,14 +23,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _missing_numbers_as_null(df: DataFrame, columns) -> DataFrame:
+    """A floating NaN in money or discount means "missing": make it null.
+
+    Null-safe equality treats NaN and null as different values, so change
+    detection would otherwise log a change between two missing prices.
+    """
+    return df.select(*[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c)
+                       if c in S.DOUBLE_COLUMNS else F.col(c) for c in columns])
+
+
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived snapshots: one row per asset per run (copies possible)."""
-    return read_table(spark, data_dir, "snapshots").select(*S.SNAPSHOT_COLUMNS)
+    return _missing_numbers_as_null(read_table(spark, data_dir, "snapshots"),
+                                    S.SNAPSHOT_COLUMNS)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored change log, as delivered (copies possible)."""
-    return read_table(spark, data_dir, "price_history").select(*S.LOG_COLUMNS)
+    return _missing_numbers_as_null(read_table(spark, data_dir, "price_history"),
+                                    S.LOG_COLUMNS)
 
 
 def asset_meta(spark: SparkSession, data_dir: str) -> DataFrame:
