@@ -21,6 +21,7 @@ money, percent, state, text, run clock) -> ``first_per_asset`` (dedup).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,20 +99,31 @@ def accepted_content(feed_files: DataFrame, accepted: DataFrame,
     (default: the cluster's cores) so that files are parsed in parallel,
     however they were packed into the input files.
     """
-    pos = feed_files.select(
-        "fetch_id", F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"))
+    position = _row_position(feed_files)
+    pos = feed_files.select("fetch_id", *position)
     first = pos.groupBy("fetch_id").agg(F.min(F.struct("_file", "_row")).alias("_p")) \
         .select("fetch_id", "_p._file", "_p._row")
     chosen = bounded_broadcast(first.join(accepted, "fetch_id"), MAX_BROADCAST_FILES)
-    bodies = feed_files.select(
-        "fetch_id", "content", F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"))
+    bodies = feed_files.select("fetch_id", "content", *position)
     picked = bodies.join(chosen, ["fetch_id", "_file", "_row"]).drop("_file", "_row")
     n = partitions or feed_files.sparkSession.sparkContext.defaultParallelism
     return picked.repartition(n, "fetch_id")
 
 
+def _row_position(feed_files: DataFrame) -> list[Column]:
+    """(file, row) of each manifest row in its input files.
+
+    Parquet scans expose a row index; sources with one row per file (such as
+    ``binaryFile``) do not need one.
+    """
+    try:
+        feed_files.select(F.col("_metadata.row_index"))
+        row = F.col("_metadata.row_index")
+    except AnalysisException:
+        row = F.lit(0).cast("long")
+    return [F.col("_metadata.file_path").alias("_file"), row.alias("_row")]
+
+
 # ------------------------------------------------------- per-file parsing
 
 def unquote(field: Column) -> Column:

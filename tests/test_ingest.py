@@ -288,3 +288,25 @@ def test_streamed_feeds_equal_batch_ingest(spark):
     got = sorted(streams.stream_ingest_feeds(spark, d).collect(), key=repr)
     want = sorted(PI.stages(spark, d).snapshot_rows().collect(), key=repr)
     assert len(got) > 0 and got == want
+
+
+def test_folder_of_downloaded_files_ingests_like_the_manifest(spark):
+    from arremate.sources.feeds import read_feed_folder
+    rng = random.Random(11)
+    snap = latest_snapshot(tables.snapshots(spark, sf_dir("sf0.001")))
+    rows = [r.asDict() for r in snap.where(F.col("uf").isin("SP", "RJ")).collect()]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    bodies = {}
+    for src in ("SP", "RJ"):
+        bodies[src] = render([r for r in rows if r["uf"] == src], src, rng)
+        with open(f"{folder}/Lista_imoveis_{src}.csv", "wb") as fh:
+            fh.write(bodies[src])
+    with open(f"{folder}/notes.csv", "wb") as fh:
+        fh.write(b"not a state list")
+    from_folder = read_feed_folder(spark, folder, RUN)
+    assert sorted(r.source for r in from_folder.select("source").collect()) == ["RJ", "SP"]
+    manifest_rows = feed_frame(spark, [{"fetch_id": i + 1, "source": s, "content": bodies[s]}
+                                       for i, s in enumerate(("SP", "RJ"))])
+    got = sorted(FeedStages(from_folder, sources(spark)).snapshot_rows().collect(), key=repr)
+    want = sorted(FeedStages(manifest_rows, sources(spark)).snapshot_rows().collect(), key=repr)
+    assert len(got) == len(rows) and got == want
