@@ -25,7 +25,7 @@ from arremate.streaming.history import start_history_stream
 # Runs landed per commit when replaying an archive through a stream.
 RUNS_PER_LANDING = 16
 # Landed fetch days handed to one micro-batch when replaying feed files.
-FEED_DAYS_PER_BATCH = 2
+FEED_DAYS_PER_BATCH = 3
 
 
 def land_snapshots(spark: SparkSession, snapshots: DataFrame,
