@@ -417,3 +417,35 @@ def listing_view(filtered: DataFrame) -> DataFrame:
         "desconto": F.concat(whole(F.col("desconto")), F.lit("%")),
     }
     return filtered.select(*[shown.get(c, F.col(c)).alias(label) for c, label in LISTING_LABELS])
+
+
+# ------------------------------------------------------------ one asset
+
+def asset_record(latest: DataFrame, asset_id: str) -> DataFrame:
+    """The current record of one asset (the filter reaches the scan)."""
+    return latest.where(F.col(S.KEY) == F.lit(asset_id))
+
+
+def asset_log(log: DataFrame, asset_id: str) -> DataFrame:
+    """One asset's logged rows, each once, in time order, numbered from 1."""
+    rows = log.where(F.col(S.KEY) == F.lit(asset_id)).select(*S.LOG_COLUMNS).distinct()
+    w = Window.partitionBy(S.KEY).orderBy("observed_at")
+    return rows.withColumn("seq", F.row_number().over(w).cast("int")).orderBy("seq")
+
+
+def kpi_text(kpis: DataFrame) -> DataFrame:
+    """Display text of listing statistics: ``1,234`` listings, ``R$ 123,457``, ``38%``.
+
+    Numbers are rounded half to even; a statistic without values stays null.
+    """
+    def whole(c: str) -> Column:
+        return F.format_number(F.bround(F.col(c), 0), 0)
+
+    extra = [c for c in kpis.columns if c not in ("listings", "mean_price", "median_price",
+                                                  "mean_discount")]
+    return kpis.select(
+        *extra,
+        F.format_number(F.col("listings"), 0).alias("listings_text"),
+        F.concat(F.lit("R$ "), whole("mean_price")).alias("mean_price_text"),
+        F.concat(F.lit("R$ "), whole("median_price")).alias("median_price_text"),
+        F.concat(whole("mean_discount"), F.lit("%")).alias("mean_discount_text"))

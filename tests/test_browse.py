@@ -191,3 +191,25 @@ def test_filter_spec_equals_saved_search(spark):
         "preco_min double, preco_max double, desconto_min int, busca string")
     many = {r.numero_imovel for r in B.filter_listings(latest, saved).collect()}
     assert one == many and len(one) > 0
+
+
+def test_single_asset_lookups(spark):
+    d = sf_dir("sf0.01")
+    latest = latest_snapshot(tables.snapshots(spark, d))
+    some = latest.first().numero_imovel
+    assert [r.numero_imovel for r in B.asset_record(latest, some).collect()] == [some]
+    log = tables.price_history(spark, d)
+    asset = log.first().numero_imovel
+    rows = B.asset_log(log, asset).collect()
+    assert [r.seq for r in rows] == list(range(1, len(rows) + 1))
+    assert [r.observed_at for r in rows] == sorted(r.observed_at for r in rows)
+
+
+def test_kpi_text_rounds_half_to_even(spark):
+    df = spark.createDataFrame([(1, 1234, 2.5, 123456.5, 38.5), (2, 0, None, None, None)],
+                               "spec_id int, listings bigint, mean_price double, "
+                               "median_price double, mean_discount double")
+    rows = {r.spec_id: r for r in B.kpi_text(df).collect()}
+    assert (rows[1].listings_text, rows[1].mean_price_text, rows[1].median_price_text,
+            rows[1].mean_discount_text) == ("1,234", "R$ 2", "R$ 123,456", "38%")
+    assert rows[2].mean_price_text is None and rows[2].listings_text == "0"
