@@ -310,3 +310,36 @@ def test_folder_of_downloaded_files_ingests_like_the_manifest(spark):
     got = sorted(FeedStages(from_folder, sources(spark)).snapshot_rows().collect(), key=repr)
     want = sorted(FeedStages(manifest_rows, sources(spark)).snapshot_rows().collect(), key=repr)
     assert len(got) == len(rows) and got == want
+
+
+def test_feed_stream_resumes_after_a_stop(spark):
+    from arremate.plans import ingest as PI
+    from arremate.streaming.feeds import start_feed_stream
+    d = sf_dir("sf0.001")
+    feed = tables.feed_files(spark, d)
+    days = sorted(r[0] for r in feed.select(F.to_date("fetched_at").cast("string"))
+                  .distinct().collect())
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landing"
+    store = ListingStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    checkpoint = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ck"
+
+    def ingest(ff, src, st):
+        return ingest_runs(spark, ff, src, st, fail_on_empty=False)
+
+    def land(selected):
+        for day in selected:
+            (feed.where(F.to_date("fetched_at") == F.lit(day).cast("date")).coalesce(1)
+             .write.mode("append").parquet(landing))
+
+    def run_stream():
+        start_feed_stream(spark, landing, feed.schema, sources(spark), store, checkpoint,
+                          ingest=ingest, max_files_per_trigger=3).awaitTermination()
+
+    half = len(days) // 2
+    land(days[:half])
+    run_stream()
+    land(days[half:])
+    run_stream()
+    got = sorted(store.snapshots().collect(), key=repr)
+    want = sorted(PI.stages(spark, d).snapshot_rows().collect(), key=repr)
+    assert len(days) > 1 and got == want
