@@ -54,10 +54,13 @@ QUERIES = {
     "clean_archived_text": lifecycle.clean_archived_text,
     "new_listings_per_run": lifecycle.new_listings_per_run,
     "write_snapshot": ingest.write_snapshot,
+    "scan_feeds": ingest.scan_feeds,
+    "stamp_observation": ingest.stamp_observation,
     "export_csv": browse.export_csv,
 }
 
-TABLES = ("snapshots", "price_history", "asset_meta", "feed_sources", "search_specs")
+TABLES = ("snapshots", "price_history", "asset_meta", "feed_sources", "search_specs",
+          "feed_files")
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -68,6 +71,7 @@ def scale(request):
 @pytest.fixture(scope="module")
 def duck(scale):
     con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{sf_dir(scale)}/{t}.parquet'")
     return con
