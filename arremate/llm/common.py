@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,3 +79,51 @@ def components(edges: DataFrame) -> DataFrame:
         now = stage(hang(hang(now, True), False), "components")
     roots = now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return now.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
+
+
+def each_group(names: list[str], function: Callable[[pd.DataFrame], pd.DataFrame | None]):
+    """For ``mapInPandas`` over sorted partitions: apply ``function`` to each group of two rows or more.
+
+    Groups are runs of rows with equal values in ``names``. At most one group
+    is carried from batch to batch, and groups of one row cost nothing.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []  # the batches of the group that is still open
+        for rows in batches:
+            if not len(rows):
+                continue
+            keys = rows[names]
+            if held and not (keys.iloc[0].to_numpy() == held[-1][names].iloc[-1].to_numpy()).all():
+                last, held = pd.concat(held, ignore_index=True), []
+                if len(last) > 1 and (found := function(last)) is not None:
+                    yield found
+            changed = np.zeros(len(rows) - 1, bool)
+            for name in names:
+                column = keys[name].to_numpy()
+                changed |= column[1:] != column[:-1]
+            cuts = np.r_[0, np.flatnonzero(changed) + 1, len(rows)]
+            if len(cuts) > 2 and held:
+                held.append(rows.iloc[:cuts[1]])
+                found = function(pd.concat(held, ignore_index=True))
+                held, cuts = [], cuts[1:]
+                if found is not None:
+                    yield found
+            done = np.flatnonzero(np.diff(cuts[:-1]) > 1)
+            parts = [f for k in done if (f := function(rows.iloc[cuts[k]:cuts[k + 1]])) is not None]
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+            held.append(rows.iloc[cuts[-2]:])
+        if sum(map(len, held)) > 1 and (found := function(pd.concat(held, ignore_index=True))) is not None:
+            yield found
+
+    return run
+
+
+def spread(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Smallest id that each row of a symmetric link matrix reaches."""
+    root, none = ids, np.iinfo(np.int64).max
+    while True:
+        lower = np.minimum(root, np.where(linked, root[None, :], none).min(1))
+        if (lower == root).all():
+            return root
+        root = lower

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from arremate.llm.common import components, stage, table, usable_vector
+from arremate.llm.common import components, each_group, spread, stage, table, usable_vector
 
 COSINE = 0.93
 TABLES, PROJECTIONS, WIDTH = 16, 8, 2.0
@@ -72,27 +72,9 @@ def _links(cosine: float):
         if not some.any():
             return None
         linked, ids = linked[np.ix_(some, some)], group["rep"].to_numpy()[some]
-        root = ids
-        while True:
-            lower = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(1))
-            if (lower == root).all():
-                break
-            root = lower
-        return pd.DataFrame({"rep": ids, "links": linked @ group["copies"].to_numpy()[some], "root": root})
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for rows in batches:
-            rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
-            changed = (rows[names].to_numpy()[1:] != rows[names].to_numpy()[:-1]).any(1)
-            cuts = np.r_[0, np.flatnonzero(changed) + 1, len(rows)]
-            found = [within(rows.iloc[a:b]) for a, b in zip(cuts[:-2], cuts[1:-1], strict=True) if b - a > 1]
-            held = rows.iloc[cuts[-2]:]
-            yield from (f for f in found if f is not None)
-        if held is not None and len(held) > 1 and (found := within(held)) is not None:
-            yield found
-
-    return run
+        return pd.DataFrame({"rep": ids, "links": linked @ group["copies"].to_numpy()[some], "root": spread(linked, ids)})
+
+    return each_group(names, within)
 
 
 def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
