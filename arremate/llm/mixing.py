@@ -105,8 +105,9 @@ def selection(measured: DataFrame, weights: Sequence[float] = (3, 1, 2), budget:
             .where("start < rest and start + words >= rest")
             .select(F.col("of").alias("met_of"), F.col("_key").alias("cut"),
                     ((F.col("rest") - F.col("start")) / F.col("words")).alias("share")))
-    return (targets.join(last, F.col("of").eqNullSafe(F.col("met_of")), "left")
-            .select(F.col("of").alias("source"), "source_size", "target", "epochs", "cut", "share"))
+    # Written out, its size is known when the documents are joined, and a small table spares them a shuffle.
+    return stage(targets.join(last, F.col("of").eqNullSafe(F.col("met_of")), "left")
+                 .select(F.col("of").alias("source"), "source_size", "target", "epochs", "cut", "share"), "mixing")
 
 
 def _with_selection(measured: DataFrame, chosen: DataFrame) -> DataFrame:
