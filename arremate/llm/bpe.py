@@ -28,11 +28,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arremate.llm.common import table
+from arremate.llm.common import by_size, table
 
 VOCABULARY = "word_bpe_49k.json"
 NONE = np.iinfo(np.int64).max
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 #: ``str.split`` also splits at these control characters, which are not white space to the tokenizer.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -84,7 +84,7 @@ class WordBpe:
             if w:
                 by_width[1 << max(0, len(w) - 1).bit_length()].append(i)
         for width, members in by_width.items():
-            rows_at_once = max(1, (1 << 21) // width)
+            rows_at_once = max(1, (1 << 19) // width)
             for start in range(0, len(members), rows_at_once):
                 group = members[start:start + rows_at_once]
                 for i, tokens in zip(group, self._merge_rows([words[i] for i in group], width), strict=True):
@@ -162,30 +162,30 @@ class WordBpe:
     def _chunks(self, text: str) -> list[str]:
         return CHUNK.findall(text) if any(c in text for c in SEPARATORS) else text.split()
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each whole text as little-endian unsigned 32-bit integers; none for null or empty."""
+        for some in by_size(texts):
+            yield from self._encode(some)
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         # Special tokens are cut out first, so no chunk of ordinary text equals one.
         self.known.update({name: i.to_bytes(4, "little") for name, i in self.special.items()})
         split: list[list[str]] = []
-        new: set[str] = set()
         for text in texts:
-            text = text or ""
             if self.specials and self.specials.search(text):
                 parts = self.specials.split(text)  # every second part is a special token
-                chunks = [c for k, p in enumerate(parts) for c in ([p] if k % 2 else self._chunks(p))]
+                split.append([c for k, p in enumerate(parts) for c in ([p] if k % 2 else self._chunks(p))])
             else:
-                chunks = self._chunks(text)
-            new.update(chunks)
-            split.append(chunks)
-        self._learn(new.difference(self.known))
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
+                split.append(self._chunks(text))
+        self._learn(set().union(*split).difference(self.known))
+        return (b"".join(map(self.known.__getitem__, chunks)) for chunks in split)
 
-    def decode(self, ids: Iterable[bytes]) -> list[str]:
+    def decode(self, ids: Iterable[bytes]) -> Iterator[str]:
         """Token names joined by spaces, as the vocabulary names no decoder."""
         name = self.names.__getitem__
-        return [" ".join(map(name, np.frombuffer(b, "<u4").tolist())) for b in ids]
+        return (" ".join(map(name, np.frombuffer(b, "<u4").tolist())) for b in ids)
 
 
 @lru_cache(maxsize=2)
@@ -204,7 +204,7 @@ def encoded(text: str, vocabulary: Broadcast) -> Column:
     """Token ids of a text column as binary, 4 bytes each, little-endian. Null and empty texts have none."""
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(_coder(vocabulary.value).encode(texts), dtype=object)
+            yield pd.Series(list(_coder(vocabulary.value).encode(texts)), dtype=object)
 
     return F.pandas_udf(ids, "binary")(text)
 
@@ -213,7 +213,7 @@ def decoded(ids: str, vocabulary: Broadcast) -> Column:
     """Text of a column that :func:`encoded` made; null ids give an empty text."""
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for rows in batches:
-            yield pd.Series(_coder(vocabulary.value).decode(b or b"" for b in rows), dtype=object)
+            yield pd.Series(list(_coder(vocabulary.value).decode(b or b"" for b in rows)), dtype=object)
 
     return F.pandas_udf(texts, "string")(ids)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,6 +35,19 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def by_size(texts: Iterable[str | None], characters: int = 3_000_000) -> Iterator[list[str]]:
+    """Texts in lists of about so many characters, to bound what is split into words at once; null is empty."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text or "")
+        size += len(held[-1])
+        if size >= characters:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def usable_vector(column: str):
     """Whether an array column is a non-zero vector of finite numbers only."""
     c = F.col(column)

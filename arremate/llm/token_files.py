@@ -17,7 +17,7 @@ import json
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from arremate.llm.common import stage, table
+from arremate.llm.common import by_size, stage, table
 from arremate.session import fresh_dir
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -38,7 +38,7 @@ LOW = np.uint64(1 << 31)
 WORD_BITS = np.uint64(32)
 LANES = 1024
 BLOCK_TOKENS = 1 << 18
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Where the tokenizer's own word pattern can always be cut: a word with one space before it, or white space.
@@ -73,17 +73,15 @@ class ChunkTokenizer:
     def _whole(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each whole text as packed integers of ``kind``."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        split = [None if t and any(s in t for s in self.special) else CHUNK.findall(t or "") for t in texts]
-        new: set[str] = set()
-        for chunks in split:
-            new.update(chunks or ())
-        self._learn(list(new.difference(self.known)))
-        return [self._whole(t) if chunks is None else b"".join(map(self.known.__getitem__, chunks))
-                for t, chunks in zip(texts, split, strict=True)]
+        for some in by_size(texts):
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            split = [None if any(s in t for s in self.special) else CHUNK.findall(t) for t in some]
+            self._learn(list(set().union(*filter(None, split)).difference(self.known)))
+            for text, chunks in zip(some, split, strict=True):
+                yield self._whole(text) if chunks is None else b"".join(map(self.known.__getitem__, chunks))
 
 
 @lru_cache(maxsize=2)
@@ -167,7 +165,7 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: str, end: int | None
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor(level=1).compress
         for rows in batches:
-            ids = _tokenizer(sent.value).encode(rows["text"].tolist())
+            ids = _tokenizer(sent.value).encode(rows["text"])
             yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "ids": [pack(i + closing) for i in ids]})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -37,7 +37,7 @@ SWAP = {term: kind[(i + 1) % len(kind)] for kind in IDENTITY_TERMS for i, term i
 LETTERS = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)
 #: At most so many labelled rows of each label are used for training.
-TRAINING_ROWS = 6000
+TRAINING_ROWS = 4000
 MAX_FEATURES = 4000
 FAIRNESS = 5.0
 TOXIC_FROM = 0.3
@@ -61,7 +61,7 @@ def _described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         bags = [words_of(t) for t in rows["text"]]
         swapped = [_hashed({SWAP.get(w, w) for w in b}) if not SWAP.keys().isdisjoint(b) else b"" for b in bags]
-        yield pd.DataFrame({"toxic": rows["toxic"], "own": [_hashed(b) for b in bags], "other": swapped})
+        yield pd.DataFrame({"doc_id": rows["doc_id"], "toxic": rows["toxic"], "own": [_hashed(b) for b in bags], "other": swapped})
 
 
 @dataclass
@@ -99,10 +99,12 @@ def fit(toxic: np.ndarray, own: list[bytes], other: list[bytes], class_weight: t
     if n == 0 or toxic.all() or not toxic.any():  # nothing to tell apart
         return ToxicityModel({}, 4.0 if n and toxic.all() else -4.0)
     bags = [np.frombuffer(b, np.uint32) for b in own]
-    ids, at = np.unique(np.concatenate([*bags, np.empty(0, np.uint32)]), return_inverse=True)
-    row = np.repeat(np.arange(n), [len(b) for b in bags])
-    pos = np.bincount(at[toxic[row]], minlength=len(ids)).astype(float)
-    neg = np.bincount(at[~toxic[row]], minlength=len(ids)).astype(float)
+    met = [np.unique(np.concatenate([bags[i] for i in np.flatnonzero(toxic == label)]), return_counts=True)
+           for label in (True, False)]
+    ids = np.union1d(met[0][0], met[1][0])
+    pos, neg = np.zeros(len(ids)), np.zeros(len(ids))
+    for held, (some, count) in zip((pos, neg), met, strict=True):
+        held[np.searchsorted(ids, some)] = count
     # How many standard errors the log odds of a feature lie from nothing.
     odds = np.log((pos + .5) / (toxic.sum() - pos + .5)) - np.log((neg + .5) / (n - toxic.sum() - neg + .5))
     sure = np.abs(odds) / np.sqrt(1 / (pos + .5) + 1 / (neg + .5))
@@ -147,9 +149,10 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     counts = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, rows / max(rows, counts.get(1, 0))).otherwise(rows / max(rows, counts.get(0, 0)))
     drawn = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
-    sample = (docs.select("doc_id", "text").where("text is not null").join(drawn, "doc_id")
-              .select("text", "toxic").mapInPandas(_described, "toxic int, own binary, other binary")
-              .orderBy("toxic", "own").toPandas())
+    # The draw is bounded by ``rows``, so it is sent to the texts.
+    sample = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
+              .mapInPandas(_described, "doc_id long, toxic int, own binary, other binary").toPandas()
+              .sort_values(["doc_id", "toxic"], ignore_index=True))
     toxic = sample["toxic"].to_numpy() == 1
     weight = tuple(counts.get(k, 0) / max(1, int((toxic == bool(k)).sum())) for k in (0, 1))
     return fit(toxic, [bytes(b) for b in sample["own"]], [bytes(b) for b in sample["other"]], weight)
