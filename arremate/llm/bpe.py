@@ -22,21 +22,18 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from arremate.llm.common import by_size, table
+from arremate.llm.common import PLAIN_WORD, SPACE, by_size, table
 
 VOCABULARY = "word_bpe_49k.json"
 NONE = np.iinfo(np.int64).max
 REMEMBERED = 600_000
-#: ``str.split`` also splits at these control characters, which are not white space to the tokenizer.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
-SPACE = "\t-\r \x85\xa0  -     　"
-CHUNK = re.compile(f"[^{SPACE}]+")
+CHUNK = re.compile(f"{PLAIN_WORD}|[^{SPACE}]+")
 
 
 def byte_symbols() -> list[str]:
@@ -76,9 +73,9 @@ class WordBpe:
         k = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         return np.where((left >= 0) & (right >= 0) & (self.pairs[k] == key), (self.ranks[k] << 32) | at, NONE)
 
-    def merge(self, words: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each word."""
-        out: list[np.ndarray] = [np.empty(0, np.int64)] * len(words)
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each word, 4 bytes each."""
+        out = [b""] * len(words)
         by_width: dict[int, list[int]] = defaultdict(list)
         for i, w in enumerate(words):
             if w:
@@ -91,7 +88,7 @@ class WordBpe:
                     out[i] = tokens
         return out
 
-    def _merge_rows(self, words: list[bytes], width: int) -> list[np.ndarray]:
+    def _merge_rows(self, words: list[bytes], width: int) -> list[bytes]:
         n = len(words)
         size = np.fromiter(map(len, words), np.int64, n)
         column = np.arange(width)
@@ -139,28 +136,29 @@ class WordBpe:
                 r, a, p = rows[led], at[led], leader[led]
                 repair(r, p - 1, self._rank(token[r, p], token[r, a], p - 1))
         kept = token[:, 1:-1]
-        lengths = (kept >= 0).sum(1)
-        return np.split(kept[kept >= 0], np.cumsum(lengths)[:-1])
+        ends = (4 * np.cumsum((kept >= 0).sum(1))).tolist()
+        ids = kept[kept >= 0].astype("<u4").tobytes()
+        return [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
     def _learn(self, chunks: set[str]) -> None:
         """Remember the tokens of chunks of text without white space."""
         pieces, owner = [], []
         for chunk in chunks:
-            text = unicodedata.normalize("NFC", chunk)
-            # Lower-case character by character: a final sigma is no exception here.
-            text = text.lower() if "Σ" not in text else "".join(map(str.lower, text))
-            found = self.pieces.findall(text)
+            found = self.pieces.findall(chunk)
             pieces += found
             owner.append((chunk, len(found)))
-        place = {p: i for i, p in enumerate(dict.fromkeys(pieces))}
-        tokens = [t.astype("<u4").tobytes() for t in self.merge([p.encode("utf-8", "replace") for p in place])]
+        distinct = dict.fromkeys(pieces)
+        tokens = dict(zip(distinct, self.merge([p.encode("utf-8", "replace") for p in distinct]), strict=True))
         at = 0
         for chunk, n in owner:
-            self.known[chunk] = b"".join(tokens[place[p]] for p in pieces[at:at + n])
+            self.known[chunk] = tokens[pieces[at]] if n == 1 else b"".join([tokens[p] for p in pieces[at:at + n]])
             at += n
 
-    def _chunks(self, text: str) -> list[str]:
-        return CHUNK.findall(text) if any(c in text for c in SEPARATORS) else text.split()
+    @staticmethod
+    def _chunks(text: str) -> list[str]:
+        text = unicodedata.normalize("NFC", text)
+        # Lower-case character by character: a final sigma is no exception here.
+        return CHUNK.findall(text.lower() if "Σ" not in text else "".join(map(str.lower, text)))
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each whole text as little-endian unsigned 32-bit integers; none for null or empty."""
@@ -200,38 +198,34 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
-def encoded(text: str, vocabulary: Broadcast) -> Column:
-    """Token ids of a text column as binary, 4 bytes each, little-endian. Null and empty texts have none."""
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(list(_coder(vocabulary.value).encode(texts)), dtype=object)
+def with_tokens(docs: DataFrame, path: str | None = None, decoded: bool = False) -> DataFrame:
+    """``docs`` with ``token_ids`` and ``n_tokens`` of every whole ``text``.
 
-    return F.pandas_udf(ids, "binary")(text)
-
-
-def decoded(ids: str, vocabulary: Broadcast) -> Column:
-    """Text of a column that :func:`encoded` made; null ids give an empty text."""
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for rows in batches:
-            yield pd.Series(list(_coder(vocabulary.value).decode(b or b"" for b in rows)), dtype=object)
-
-    return F.pandas_udf(texts, "string")(ids)
-
-
-def with_tokens(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """``docs`` with ``token_ids`` (binary) and ``n_tokens`` of every whole ``text``.
-
-    All rows and columns are kept; columns of these two names are replaced.
+    ``token_ids`` is binary, 4 bytes an id, little-endian; null and empty texts
+    have none. With ``decoded``, a column of that name holds the text decoded
+    from them. All rows and columns are kept; columns of these names are replaced.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(read_vocabulary(path))  # a file of fixed size
-    return (docs.withColumn("token_ids", encoded("text", sent))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(path))  # a file of fixed size
+    docs = docs.drop("token_ids", "n_tokens", *["decoded"] * decoded)
+    added = [StructField("token_ids", BinaryType()), *[StructField("decoded", StringType())] * decoded]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(vocabulary.value)
+        for batch in batches:
+            start = 0
+            for texts in by_size(batch.column("text").to_pylist()):  # small batches out, as ids take more room than text
+                ids = list(coder.encode(texts))
+                new = [pa.array(ids, pa.binary()), *[pa.array(coder.decode(ids), pa.string())] * decoded]
+                part = batch.slice(start, len(texts))
+                start += len(texts)
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *(f.name for f in added)])
+
+    return (docs.mapInArrow(run, StructType([*docs.schema, *added]))
             .withColumn("n_tokens", (F.length("token_ids") / 4).cast("long")))
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded text."""
-    vocabulary = spark.sparkContext.broadcast(read_vocabulary())
-    return (with_tokens(table(spark, folder, "documents").select("doc_id", "text"))
-            .withColumn("decoded", decoded("token_ids", vocabulary))
+    return (with_tokens(table(spark, folder, "documents").select("doc_id", "text"), decoded=True)
             .select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                     F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")))

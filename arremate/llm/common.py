@@ -14,6 +14,12 @@ from arremate.session import fresh_dir
 #: White space that separates words: space and the ASCII controls 9 to 13.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: White space as the tokenizers see it, which leaves out the ASCII separators 28 to 31.
+SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+#: A run of Latin letters that white space, common punctuation or the end of the text follows. Word patterns
+#: of byte-pair tokenizers always end a piece there, so such runs can be encoded by themselves.
+PLAIN_WORD = f"[A-Za-z\\u00c0-\\u00d6\\u00d8-\\u00f6\\u00f8-\\u024f]+(?=[{SPACE}.,;:!?|%*#$&()\"]|\\Z)"
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = UPPER.lower()
 #: For ``str.translate``: lower-cases A-Z and nothing else.

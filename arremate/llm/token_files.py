@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from arremate.llm.common import by_size, stage, table
+from arremate.llm.common import PLAIN_WORD, SPACE, by_size, stage, table
 from arremate.session import fresh_dir
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -40,9 +40,8 @@ LANES = 1024
 BLOCK_TOKENS = 1 << 18
 REMEMBERED = 600_000
 
-SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Where the tokenizer's own word pattern can always be cut: a word with one space before it, or white space.
-CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: Where the tokenizer's own word pattern can always be cut: words with one space before them, and white space.
+CHUNK = re.compile(f" ?{PLAIN_WORD}| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
 class ChunkTokenizer:
