@@ -20,10 +20,10 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 #: of byte-pair tokenizers always end a piece there, so such runs can be encoded by themselves.
 PLAIN_WORD = f"[A-Za-z\\u00c0-\\u00d6\\u00d8-\\u00f6\\u00f8-\\u024f]+(?=[{SPACE}.,;:!?|%*#$&()\"]|\\Z)"
 
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-LOWER = UPPER.lower()
-#: For ``str.translate``: lower-cases A-Z and nothing else.
-ASCII_LOWER = str.maketrans(UPPER, LOWER)
+
+def ascii_lower(text: str) -> str:
+    """Lower-case A-Z and nothing else."""
+    return text.lower() if text.isascii() else text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

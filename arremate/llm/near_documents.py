@@ -2,10 +2,11 @@
 
 Jaccard distance is a metric, but whole texts that share nothing all lie at
 distance 1 from one another, so pivots can only part texts that are already
-close. The join therefore narrows down in two steps, both exact:
+close. The join therefore narrows down in two steps that lose no link (for very
+large sets: none but one in 10**8, see :func:`size_class`):
 
-1. Each shingle set is cut by hashing into more slices than two linked sets can
-   differ in, so linked sets agree on a slice entirely. The contents of a slice
+1. Each shingle set is cut by hashing into so many slices that linked sets
+   agree on a slice entirely. The contents of a slice
    are the pivots of that part of the space and the texts that hold just these
    contents its region. Sets whose size lies near the border of a size class
    are replicated into the class below.
@@ -31,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arremate.llm.common import ASCII_LOWER, WORD, components, each_group, spread, stage, table
+from arremate.llm.common import WORD, ascii_lower, components, each_group, spread, stage, table
 
 WORDS = re.compile(WORD)
 REMEMBERED = 2_000_000
@@ -53,8 +54,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def shingles(text: str | None, n: int) -> np.ndarray:
     """Sorted distinct hashes of a text's runs of ``n`` words; of all its words if it has fewer."""
-    text = text or ""
-    words = WORDS.findall(text.lower() if text.isascii() else text.translate(ASCII_LOWER))
+    words = WORDS.findall(ascii_lower(text or ""))
     if not words:
         return np.empty(0, np.uint64)
     if len(_seen) > REMEMBERED:
@@ -217,7 +217,8 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                                 "shingles": [shingles(t, n).tobytes() for t in rows["text"]]})
 
     cell = ["component", "row", "col"]
-    sets = (texts.join(groups, F.col("doc_id") == F.col("id")).select("doc_id", "text", "component")
+    # Both sides grow with the corpus, so this is a shuffled join at any size.
+    sets = (texts.join(groups.hint("merge"), F.col("doc_id") == F.col("id")).select("doc_id", "text", "component")
             .mapInPandas(with_shingles, "rep long, component long, shingles binary")
             .join(blocks, "component")
             .withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arremate.llm.common import ASCII_LOWER, WORD, stage, table
+from arremate.llm.common import WORD, ascii_lower, stage, table
 
 DEPTH = 4  # at most 7, as a sequence with its byte must fit in 64 bits
 MAX_GRAMS = 400_000
@@ -43,19 +43,18 @@ FREQUENT = (
 KINDS = len(FREQUENT) + 1
 _times = Counter(w for words in FREQUENT for w in words.split())
 KIND_OF = {w: k for k, words in enumerate(FREQUENT) for w in words.split() if _times[w] == 1}
+FREQUENT_ONCE = frozenset(KIND_OF)
 TEXT_END = chr(END)  # stands for the end of a text among the words, none of which holds it
 COUNTS = [f"n{k}" for k in range(KINDS)]
 
 
 def words_of(text: str | None) -> list[str]:
-    text = text or ""
-    return WORDS.findall(text.lower() if text.isascii() else text.translate(ASCII_LOWER))
+    return WORDS.findall(ascii_lower(text or ""))
 
 
 def kind_of(words: list[str]) -> int:
-    """The language whose frequent words a text uses most, or the last kind if it uses none."""
-    found = Counter(map(KIND_OF.get, words))
-    del found[None]
+    """The language of which a text uses most frequent words, or the last kind if it uses none."""
+    found = Counter(KIND_OF[w] for w in FREQUENT_ONCE.intersection(words))
     return min(found, key=lambda k: (-found[k], k)) if found else KINDS - 1
 
 
@@ -169,7 +168,7 @@ def _dictionaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for a in range(0, len(words), 100_000):
             some = words[a:a + 100_000]
             yield pd.DataFrame({"split": held, "word": some} | {
-                name: [counts[w] for w in some] for name, counts in zip(COUNTS, trained, strict=True)})
+                name: [counts.get(w, 0) for w in some] for name, counts in zip(COUNTS, trained, strict=True)})
 
     for rows in batches:
         for split, part in rows.groupby("split", sort=False):
