@@ -73,7 +73,7 @@ class ToxicityModel:
 
     def scores(self, texts) -> np.ndarray:
         known, hits = self.weights, self.__dict__.setdefault("_hits", {})
-        if len(hits) > 2_000_000:
+        if len(hits) > 400_000:
             hits.clear()
         out = np.empty(len(texts))
         for i, text in enumerate(texts):
