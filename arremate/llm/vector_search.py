@@ -114,14 +114,14 @@ def build_graph(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _search(k: int):
     def run(key: tuple, index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        out = pd.DataFrame({"query_id": [], "ids": [], "score": []})
+        out = pd.DataFrame({"query_id": pd.Series(dtype="int64"), "ids": pd.Series(dtype=object), "score": pd.Series(dtype=float)})
         if not len(index) or not len(queries):
             return out
         exact = unit_rows(np.stack(index["embedding"].to_numpy()))
         unit = exact.astype(np.float32)
         graph = np.vstack([np.stack(index["edges"].to_numpy()), np.full((1, DEGREE), -1)])
         starts = np.flatnonzero(index["start"].to_numpy())
-        ids, parts = index["ids"].to_numpy(), [out]
+        ids, parts = index["ids"].to_numpy(), []
         asked = unit_rows(np.stack(queries["embedding"].to_numpy()))
         for a in range(0, len(asked), AT_ONCE):
             found = beam_search(asked[a:a + AT_ONCE].astype(np.float32), unit, graph, starts)[0][:, :k + 8]
@@ -131,7 +131,7 @@ def _search(k: int):
             found, score = (np.take_along_axis(x, best, 1).ravel() for x in (found, score))
             real = found >= 0
             parts.append(pd.DataFrame({"query_id": q[real], "ids": ids[found[real]], "score": score[real]}))
-        return pd.concat(parts[1:], ignore_index=True)
+        return pd.concat(parts, ignore_index=True)
 
     return run
 
