@@ -22,12 +22,7 @@ from pyspark.sql import functions as F
 from arremate import schema as S
 from arremate.functions.text import strip_space
 from arremate.operators.stats import listing_stats
-from arremate.session import bounded_broadcast
 
-# Upper bound on expanded search keys that may be broadcast to every task.
-MAX_BROADCAST_SPEC_KEYS = 1_000_000
-# Upper bound on feed sources (states) that may be broadcast.
-MAX_BROADCAST_SOURCES = 10_000
 
 _WILDCARD = "*"
 _MEMBER = "="
@@ -198,7 +193,7 @@ def _spec_keys(values: Column) -> Column:
     members = F.transform(F.filter(F.coalesce(values, F.array().cast("array<string>")),
                                    lambda v: v.isNotNull()),
                           lambda v: F.concat(F.lit(_MEMBER), v))
-    return F.when(F.size(F.coalesce(values, F.array())) > 0, members) \
+    return F.when(F.size(F.coalesce(values, F.array())) > 0, F.array_distinct(members)) \
         .otherwise(F.array(F.lit(_WILDCARD)))
 
 
@@ -251,7 +246,7 @@ def match_specs(latest: DataFrame, specs: DataFrame,
     cols = list(dict.fromkeys([S.KEY, "uf", "cidade", "modalidade", "preco", "desconto",
                                "bairro", "endereco", *carry, *extra]))
     listings = _listing_keys(latest.select(*cols))
-    keys = bounded_broadcast(_spec_key_rows(prepare_specs(specs)), MAX_BROADCAST_SPEC_KEYS)
+    keys = _spec_key_rows(prepare_specs(specs))
     pairs = listings.join(keys, ["k_uf", "k_cidade", "k_mod"])
     upper = F.coalesce(F.col("preco_max"), hi)
     keep = (price_in_range(F.col("preco"), F.col("preco_min"), upper, hi > 0)
@@ -270,7 +265,7 @@ def match_specs_per_run(rows: DataFrame, specs: DataFrame,
     """
     bounds = rows.groupBy("observed_at").agg(
         F.coalesce(F.greatest(F.max("preco"), F.lit(0.0)), F.lit(0.0)).alias("_run_hi"))
-    tagged = rows.join(bounded_broadcast(bounds, MAX_BROADCAST_SPEC_KEYS), "observed_at")
+    tagged = rows.join(bounds, "observed_at")
     return match_specs(tagged, specs, carry=carry, bound_hi=F.col("_run_hi"))
 
 
@@ -302,7 +297,7 @@ def dependent_facet(latest: DataFrame, specs: DataFrame) -> DataFrame:
     keyed = pairs.select("cidade", F.explode(F.array(
         F.concat(F.lit(_MEMBER), F.col("uf")), F.lit(_WILDCARD))).alias("k_uf"))
     spec_keys = specs.select("spec_id", F.explode(_spec_keys(F.col("ufs"))).alias("k_uf"))
-    spec_keys = bounded_broadcast(spec_keys, MAX_BROADCAST_SPEC_KEYS)
+    spec_keys = spec_keys
     cities = keyed.join(spec_keys, "k_uf").select("spec_id", "cidade").distinct()
     w = Window.partitionBy("spec_id").orderBy("cidade")
     return cities.withColumn("position", F.row_number().over(w).cast("int"))
@@ -339,8 +334,7 @@ def stats_by(latest: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 def stats_by_region(latest: DataFrame, sources: DataFrame) -> DataFrame:
     """Listing statistics per region of the state each listing names."""
-    regions = bounded_broadcast(
-        sources.select(F.col("source").alias("_src"), "region"), MAX_BROADCAST_SOURCES)
+    regions = sources.select(F.col("source").alias("_src"), "region")
     tagged = latest.join(regions, strip_space(F.col("uf")) == F.col("_src"), "left")
     return listing_stats(tagged, ["region"])
 

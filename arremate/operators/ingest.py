@@ -32,13 +32,10 @@ from arremate.functions.headers import (
     CANONICAL_NAMES, HEADER_SEARCH_LINES, canonical_name, is_header_line)
 from arremate.functions.money import parse_money, parse_percent
 from arremate.functions.text import missing_to_null, strip_or_null, strip_space
-from arremate.session import bounded_broadcast
 
 # A download is accepted when it succeeded and is longer than this many bytes.
 MIN_ACCEPTED_LENGTH = 200
 
-# Upper bound on manifest rows per side that may be broadcast (one per file).
-MAX_BROADCAST_FILES = 5_000_000
 
 _QUOTED = r'"(?:[^"]++|"")*+(?:"|\z)[^;\r\n]*+'
 _PLAIN = r'[^;\r\n]*+'
@@ -82,7 +79,7 @@ def accepted_downloads(feed_files: DataFrame, sources: DataFrame) -> DataFrame:
         (F.col("http_status") == 200) & (F.col("length") > MIN_ACCEPTED_LENGTH))
     best = ok.groupBy("run_at", "source", "chunk").agg(
         F.min(F.struct("attempt", "fetched_at", "fetch_id", "path", "length")).alias("_b"))
-    src = bounded_broadcast(sources.select("source", "source_ord"), MAX_BROADCAST_FILES)
+    src = sources.select("source", "source_ord")
     return best.join(src, "source").select(
         "run_at", "source", "source_ord", "chunk", "_b.fetch_id", "_b.attempt",
         "_b.fetched_at", "_b.path", "_b.length")
@@ -103,7 +100,7 @@ def accepted_content(feed_files: DataFrame, accepted: DataFrame,
     pos = feed_files.select("fetch_id", *position)
     first = pos.groupBy("fetch_id").agg(F.min(F.struct("_file", "_row")).alias("_p")) \
         .select("fetch_id", "_p._file", "_p._row")
-    chosen = bounded_broadcast(first.join(accepted, "fetch_id"), MAX_BROADCAST_FILES)
+    chosen = first.join(accepted, "fetch_id")
     bodies = feed_files.select("fetch_id", "content", *position)
     picked = bodies.join(chosen, ["fetch_id", "_file", "_row"]).drop("_file", "_row")
     n = partitions or feed_files.sparkSession.sparkContext.defaultParallelism
@@ -133,7 +130,7 @@ def unquote(field: Column) -> Column:
     is_closed = field.rlike(_CLOSED_QUOTE)
     return F.when(~field.startswith('"'), field) \
         .when(is_closed, F.concat(F.replace(closed, F.lit('""'), F.lit('"')), tail)) \
-        .otherwise(F.replace(F.substring(field, 2, 1 << 30), F.lit('""'), F.lit('"')))
+        .otherwise(F.replace(F.substring(field, F.lit(2), F.length(field)), F.lit('""'), F.lit('"')))
 
 
 def split_fields(record: Column) -> Column:
@@ -170,7 +167,7 @@ def file_bodies(content: DataFrame) -> DataFrame:
         (F.col("_hit") > 0).alias("found"))
     skipped = F.aggregate(F.slice(F.col("_pieces"), 1, F.col("header_line")), F.lit(0),
                           lambda acc, p: acc + F.length(p))
-    rest = F.substring(F.col("body_text"), skipped + 1, 1 << 30)
+    rest = F.substring(F.col("body_text"), skipped + 1, F.length("body_text"))
     recs = F.filter(F.regexp_extract_all(rest, F.lit(RECORD_PATTERN), F.lit(0)),
                     lambda r: r != "")
     parsed = F.filter(
@@ -192,7 +189,7 @@ def file_bodies(content: DataFrame) -> DataFrame:
         .withColumn("rejected", F.col("dup_names") | ~F.col("has_key"))
     for name in CANONICAL_NAMES:
         df = df.withColumn(f"pos_{name}", F.array_position("canonical", name).cast("int"))
-    data = F.slice(F.col("_parsed"), 2, 1 << 30)
+    data = F.slice(F.col("_parsed"), 2, F.size("_parsed"))
     numbered = F.transform(data, lambda p, i: F.struct(
         (i + 1).alias("record_no"), p["raw"].alias("raw"),
         F.transform(p["fields"], missing_to_null).alias("fields")))

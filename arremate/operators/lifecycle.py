@@ -14,10 +14,7 @@ from pyspark.sql import functions as F
 from arremate import schema as S
 from arremate.operators.history import changed_fields
 from arremate.operators.snapshots import distinct_rows, newest_run_time
-from arremate.session import bounded_broadcast
 
-# Upper bound on runs (one per weekday) kept in a broadcast run index.
-MAX_BROADCAST_RUNS = 1_000_000
 
 # Stage test of a direct sale.
 DIRECT_SALE_TEXT = "venda direta"
@@ -124,7 +121,7 @@ def stage_durations(full_log: DataFrame, run_times: DataFrame) -> DataFrame:
     stints = starts.select(S.KEY, F.col("observed_at").alias("started_at"),
                            F.col("modalidade").alias("stage"),
                            F.lead("observed_at").over(ws).alias("ended_at"))
-    idx = bounded_broadcast(run_index(run_times), MAX_BROADCAST_RUNS)
+    idx = run_index(run_times)
     s_idx = idx.select(F.col("observed_at").alias("started_at"), F.col("run_no").alias("_s"))
     e_idx = idx.select(F.col("observed_at").alias("ended_at"), F.col("run_no").alias("_e"))
     out = stints.join(s_idx, "started_at", "left").join(e_idx, "ended_at", "left")
@@ -136,7 +133,7 @@ def stage_durations(full_log: DataFrame, run_times: DataFrame) -> DataFrame:
 def asset_lifespans(snapshots: DataFrame) -> DataFrame:
     """Per asset: first and last date, runs listed and missed, first and last stage."""
     rows = distinct_rows(snapshots, [S.KEY, "observed_at", "observed_date", "modalidade"])
-    idx = bounded_broadcast(run_index(rows), MAX_BROADCAST_RUNS)
+    idx = run_index(rows)
     numbered = rows.join(idx, "observed_at")
     per = numbered.groupBy(S.KEY).agg(
         F.min("observed_date").alias("first_date"),
@@ -199,7 +196,7 @@ def delisted_assets(snapshots: DataFrame, registry: DataFrame,
 def new_listings_per_run(snapshots: DataFrame, log: DataFrame, registry: DataFrame) -> DataFrame:
     """Per run: assets never seen before, assets returning after an absence, assets gone."""
     rows = distinct_rows(snapshots, [S.KEY, "observed_at", "observed_date"])
-    idx = bounded_broadcast(run_index(rows), MAX_BROADCAST_RUNS)
+    idx = run_index(rows)
     numbered = rows.join(idx, "observed_at")
     known = (log.select(S.KEY).unionByName(registry.select(S.KEY)).distinct()
              .withColumn("_known", F.lit(True)))

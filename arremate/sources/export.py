@@ -34,10 +34,22 @@ _CSV_OPTIONS = {
 
 
 def plain_decimal(c: Column) -> Column:
-    """A double as plain decimal text without exponent; exact on read-back."""
-    text = c.cast("string").try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    return F.when(c.isNotNull(), trimmed)
+    """A double as plain decimal text without exponent; exact on read-back.
+
+    The point of the shortest text that reads back as the same number is moved
+    by its exponent, so no size or number of decimals is out of reach.
+    """
+    text = c.cast("string")
+    shape = r"^(-?)(\d+)\.(\d+)(?:E(-?\d+))?$"
+    sign, whole, part, power = (F.regexp_extract(text, shape, i) for i in (1, 2, 3, 4))
+    moved = F.coalesce(power.try_cast("int"), F.lit(0))
+    digits = F.concat(F.repeat(F.lit("0"), F.greatest(-moved, F.lit(0))), whole, part,
+                      F.repeat(F.lit("0"), F.greatest(moved - F.length(part), F.lit(0))))
+    point = F.length(whole) + F.greatest(moved, F.lit(0))
+    plain = F.concat(sign, F.substring(digits, F.lit(1), point), F.lit("."),
+                     F.substring(digits, point + 1, F.length(digits)))
+    trimmed = F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    return F.when(F.rlike(text, F.lit(shape)), trimmed)
 
 
 def export_csv_folder(df: DataFrame, path: str, single_file: bool = False) -> None:

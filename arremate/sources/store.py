@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arremate.sources.tables import missing_numbers_as_null
 from arremate import schema as S
 from arremate.operators import history as H
 
@@ -171,7 +172,7 @@ class ListingStore:
         """The change log: the base log plus every committed batch of runs."""
         parts = []
         if self.base_log:
-            parts.append(self.spark.read.parquet(self.base_log).select(*S.LOG_COLUMNS))
+            parts.append(missing_numbers_as_null(self.spark.read.parquet(self.base_log), S.LOG_COLUMNS))
         paths = [c.log_path for c in self.commits("runs") if c.log_path]
         if paths:
             parts.append(self.spark.read.schema(S.LOG_SCHEMA).parquet(*paths))

@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _missing_numbers_as_null(df: DataFrame, columns) -> DataFrame:
+def missing_numbers_as_null(df: DataFrame, columns) -> DataFrame:
     """A floating NaN in money or discount means "missing": make it null.
 
     Null-safe equality treats NaN and null as different values, so change
@@ -35,13 +35,13 @@ def _missing_numbers_as_null(df: DataFrame, columns) -> DataFrame:
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived snapshots: one row per asset per run (copies possible)."""
-    return _missing_numbers_as_null(read_table(spark, data_dir, "snapshots"),
+    return missing_numbers_as_null(read_table(spark, data_dir, "snapshots"),
                                     S.SNAPSHOT_COLUMNS)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored change log, as delivered (copies possible)."""
-    return _missing_numbers_as_null(read_table(spark, data_dir, "price_history"),
+    return missing_numbers_as_null(read_table(spark, data_dir, "price_history"),
                                     S.LOG_COLUMNS)
 
 

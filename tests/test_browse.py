@@ -16,6 +16,7 @@ from arremate.operators.stats import listing_stats
 from arremate.plans import browse as PB
 from arremate.plans import lifecycle
 from arremate.sources import tables
+from arremate.sources.export import plain_decimal
 
 from conftest import sf_dir
 
@@ -213,3 +214,19 @@ def test_kpi_text_rounds_half_to_even(spark):
     assert (rows[1].listings_text, rows[1].mean_price_text, rows[1].median_price_text,
             rows[1].mean_discount_text) == ("1,234", "R$ 2", "R$ 123,456", "38%")
     assert rows[2].mean_price_text is None and rows[2].listings_text == "0"
+
+
+def test_repeated_choices_keep_one_row_per_listing(spark):
+    latest = PB.latest_snapshot(spark, sf_dir())
+    columns = ("spec_id long, ufs array<string>, cidades array<string>, modalidades array<string>, "
+               "preco_min double, preco_max double, desconto_min int, busca string")
+    specs = spark.createDataFrame([(1, ["SP", "SP"], [], [], 0.0, None, 0, None), (2, ["SP"], [], [], 0.0, None, 0, None)], columns)
+    rows = B.match_specs(latest, specs).groupBy("spec_id").count().collect()
+    assert len({r["count"] for r in rows}) == 1 and len(rows) == 2
+
+
+def test_exported_numbers_are_plain_and_exact(spark):
+    values = [1e21, 1e-7, -2.5, 0.1, 0.0, 15000000.0, 1.7976931348623157e308, 5e-324]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", plain_decimal(F.col("x")).alias("t")).collect()
+    assert all(float(r.t) == r.x and "E" not in r.t for r in rows)
+    assert rows[0].t == "1" + "0" * 21
