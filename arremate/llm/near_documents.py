@@ -123,6 +123,7 @@ def _describe(n: int, percent: int):
                 "one": [int(mixed(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
                 "two": [int(mixed(s + np.uint64(3)).sum(dtype=np.uint64).view(np.int64)) for s in sets],
                 "slices": [slice_digests(s, percent).view(np.int64) for s in sets]})
+        _seen.clear()  # an idle worker keeps nothing
 
     return run
 
@@ -215,6 +216,7 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         for rows in batches:
             yield pd.DataFrame({"rep": rows["doc_id"], "component": rows["component"],
                                 "shingles": [shingles(t, n).tobytes() for t in rows["text"]]})
+        _seen.clear()
 
     cell = ["component", "row", "col"]
     # Both sides grow with the corpus, so this is a shuffled join at any size.

@@ -71,6 +71,9 @@ class ToxicityModel:
     weights: dict[int, float]
     bias: float
 
+    def forget(self) -> None:
+        self.__dict__.pop("_hits", None)
+
     def scores(self, texts) -> np.ndarray:
         known, hits = self.weights, self.__dict__.setdefault("_hits", {})
         if len(hits) > 400_000:
@@ -168,6 +171,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def judged(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series(sent.value.scores(batch))
+        sent.value.forget()  # an idle worker keeps nothing
 
     return docs.withColumn("toxicity", F.pandas_udf(judged, "double")("text"))
 
