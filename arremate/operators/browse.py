@@ -256,17 +256,10 @@ def match_specs(latest: DataFrame, specs: DataFrame,
     return pairs.where(keep).select("spec_id", *dict.fromkeys([S.KEY, *carry]))
 
 
-def match_specs_per_run(rows: DataFrame, specs: DataFrame,
-                        carry: Sequence[str] = ("observed_at",)) -> DataFrame:
-    """``match_specs`` over rows of several runs, each run browsed on its own.
-
-    The default price bound of each run comes from that run's rows, through a
-    small per-run table joined back after a size check.
-    """
-    bounds = rows.groupBy("observed_at").agg(
+def run_price_bounds(rows: DataFrame) -> DataFrame:
+    """(observed_at, _run_hi): the highest price of each run if above zero, else zero."""
+    return rows.groupBy("observed_at").agg(
         F.coalesce(F.greatest(F.max("preco"), F.lit(0.0)), F.lit(0.0)).alias("_run_hi"))
-    tagged = rows.join(bounds, "observed_at")
-    return match_specs(tagged, specs, carry=carry, bound_hi=F.col("_run_hi"))
 
 
 def filter_listings(latest: DataFrame, specs: DataFrame) -> DataFrame:
@@ -355,8 +348,9 @@ def price_drop_alerts(snapshots: DataFrame, specs: DataFrame) -> DataFrame:
     drops = (latest.select(S.KEY, F.col("preco").alias("new_price")).join(before, S.KEY)
              .where(F.col("old_price").isNotNull() & F.col("new_price").isNotNull()
                     & (F.col("new_price") < F.col("old_price"))))
-    pairs = match_specs(latest, specs, carry=())
-    out = pairs.join(drops, S.KEY)
+    # Only cheaper listings meet the searches; the default price bound is still the whole run's.
+    out = match_specs(latest.join(drops, S.KEY), specs, carry=("old_price", "new_price"),
+                      bound_hi=price_bound_hi(latest))
     return out.select(
         "spec_id", S.KEY, "old_price", "new_price",
         F.when(F.col("old_price") != 0,
@@ -382,8 +376,10 @@ def run_price_alerts(rows: DataFrame, prior_state: DataFrame | None,
                                   with_previous_price=True)
     falls = changes.where(F.col("prev_preco").isNotNull() & F.col("preco").isNotNull()
                           & (F.col("preco") < F.col("prev_preco")))
-    pairs = match_specs_per_run(rows, specs)
-    return pairs.join(falls, [S.KEY, "observed_at"]).select(
+    fallen = rows.join(falls.select(S.KEY, "observed_at", "prev_preco"), [S.KEY, "observed_at"])
+    pairs = match_specs(fallen.join(run_price_bounds(rows), "observed_at"), specs,
+                        carry=("observed_at", "prev_preco", "preco"), bound_hi=F.col("_run_hi"))
+    return pairs.select(
         "spec_id", S.KEY, "observed_at", F.col("prev_preco").alias("old_price"),
         F.col("preco").alias("new_price"))
 
@@ -430,10 +426,12 @@ def asset_log(log: DataFrame, asset_id: str) -> DataFrame:
 def kpi_text(kpis: DataFrame) -> DataFrame:
     """Display text of listing statistics: ``1,234`` listings, ``R$ 123,457``, ``38%``.
 
-    Numbers are rounded half to even; a statistic without values stays null.
+    Numbers are rounded half to even, and a negative one that rounds to 0 keeps
+    its sign. Only money and counts have thousands separators. A statistic
+    without values stays null.
     """
     def whole(c: str) -> Column:
-        return F.format_number(F.bround(F.col(c), 0), 0)
+        return F.format_number(F.col(c), 0)
 
     extra = [c for c in kpis.columns if c not in ("listings", "mean_price", "median_price",
                                                   "mean_discount")]
@@ -442,4 +440,4 @@ def kpi_text(kpis: DataFrame) -> DataFrame:
         F.format_number(F.col("listings"), 0).alias("listings_text"),
         F.concat(F.lit("R$ "), whole("mean_price")).alias("mean_price_text"),
         F.concat(F.lit("R$ "), whole("median_price")).alias("median_price_text"),
-        F.concat(whole("mean_discount"), F.lit("%")).alias("mean_discount_text"))
+        F.concat(F.replace(whole("mean_discount"), F.lit(","), F.lit("")), F.lit("%")).alias("mean_discount_text"))

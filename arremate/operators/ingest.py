@@ -33,6 +33,8 @@ from arremate.functions.headers import (
 from arremate.functions.money import parse_money, parse_percent
 from arremate.functions.text import missing_to_null, strip_or_null, strip_space
 
+# Bytes of file bodies that one task parses.
+TASK_BYTES = 64 << 20
 # A download is accepted when it succeeded and is longer than this many bytes.
 MIN_ACCEPTED_LENGTH = 200
 
@@ -42,8 +44,8 @@ _PLAIN = r'[^;\r\n]*+'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
 # One record: fields separated by ';', line breaks only inside quotes.
 RECORD_PATTERN = f"{_FIELD}(?:;{_FIELD})*+"
-# One field followed by its separator (a ';' is appended to each record).
-FIELD_PATTERN = f"({_FIELD});"
+# One field behind its separator (a ';' is put before each record). An unclosed quote runs to the end.
+FIELD_PATTERN = f";({_FIELD})"
 _CLOSED_QUOTE = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 # A blank line: only white space, or one quoted field holding only white space.
 _BLANK_LINE = r'(?:[^\S\r\n]*+|"[^"\S]*+"[^\S\r\n]*+)(?:\r\n|\n|\r)'
@@ -93,7 +95,7 @@ def accepted_content(feed_files: DataFrame, accepted: DataFrame,
     chosen by file position on the small manifest, so deduplication never
     moves bodies: the chosen (id, position) list is broadcast into the scan.
     The bodies are then hash-partitioned by id over ``partitions`` tasks
-    (default: the cluster's cores) so that files are parsed in parallel,
+    (default: see :func:`parse_tasks`) so that files are parsed in parallel,
     however they were packed into the input files.
     """
     position = _row_position(feed_files)
@@ -103,8 +105,13 @@ def accepted_content(feed_files: DataFrame, accepted: DataFrame,
     chosen = first.join(accepted, "fetch_id")
     bodies = feed_files.select("fetch_id", "content", *position)
     picked = bodies.join(chosen, ["fetch_id", "_file", "_row"]).drop("_file", "_row")
-    n = partitions or feed_files.sparkSession.sparkContext.defaultParallelism
-    return picked.repartition(n, "fetch_id")
+    return picked.repartition(partitions or parse_tasks(accepted), "fetch_id")
+
+
+def parse_tasks(accepted: DataFrame, task_bytes: int = TASK_BYTES) -> int:
+    """Tasks to parse the accepted files in: one per ``task_bytes``, but no core left idle."""
+    total = accepted.agg(F.sum("length")).first()[0] or 0
+    return max(accepted.sparkSession.sparkContext.defaultParallelism, -(-total // task_bytes))
 
 
 def _row_position(feed_files: DataFrame) -> list[Column]:
@@ -135,7 +142,7 @@ def unquote(field: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The unquoted fields of one record."""
-    raw = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(FIELD_PATTERN), F.lit(1))
+    raw = F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(FIELD_PATTERN), F.lit(1))
     return F.transform(raw, unquote)
 
 

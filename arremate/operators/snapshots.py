@@ -42,10 +42,15 @@ def newest_run_time(snapshots: DataFrame):
     return runs_[0] if runs_ else F.lit(None).cast("timestamp_ntz")
 
 
-def latest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Rows of the newest run, each once; no rows when there is no run."""
+def latest_snapshot(snapshots: DataFrame, columns=None) -> DataFrame:
+    """Rows of the newest run, each once; no rows when there is no run.
+
+    ``columns`` names what is needed besides the asset and the run (default:
+    every column), so that other columns are not even read.
+    """
     newest = snapshots.where(F.col("observed_at") == newest_run_time(snapshots))
-    return distinct_rows(newest)
+    return distinct_rows(newest, columns if columns is None else
+                         list(dict.fromkeys([S.KEY, "observed_at", *columns])))
 
 
 def runs(snapshots: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ per task than a small one:
 
 1. count each distinct (group, value) pair, with a map-side partial
    aggregate (a hot group spreads over many tasks because its values differ);
-2. range-partition those pairs by (group, value), so each task holds one
-   contiguous slice of a group's sorted values;
-3. total each slice, and turn the small table of slice totals into the rank
-   at which every slice starts;
-4. inside each slice, a running sum gives every value its rank interval; the
-   values covering ranks ``(n + 1) // 2`` and ``n // 2 + 1`` are the middle
-   ones, and their mean is the median.
+2. cut each group into slices of values within a thousandth of one another,
+   and total each slice, which tells the ranks that it holds;
+3. sort only the one or two slices that hold the middle ranks
+   ``(n + 1) // 2`` and ``n // 2 + 1``; the mean of the values there is the
+   median.
+
+A slice follows from the value alone, so a stage that runs twice agrees with itself.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Slices of values per factor e: values in one slice lie within 0.1 % of one another.
+SLICES_PER_E = 1000
 STAT_COLUMNS = ("listings", "mean_price", "median_price", "mean_discount")
 
 
@@ -32,53 +34,43 @@ def _group_key(group_cols: Sequence[str]) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in group_cols]))
 
 
-def _median_from_counts(counted: DataFrame, partitions: int) -> DataFrame:
+def _median_from_counts(counted: DataFrame) -> DataFrame:
     """(``_gk``, median) from distinct (``_gk``, ``_v``, ``_c``) value counts."""
-    ranged = counted.repartitionByRange(partitions, "_gk", "_v") \
-        .withColumn("_slice", F.spark_partition_id())
-    # ``ranged`` feeds two branches; adaptive execution reuses its one range
-    # exchange for both, so slice numbers agree between them.
-    slices = ranged.groupBy("_gk", "_slice").agg(F.sum("_c").alias("_slice_n"))
+    value = F.col("_v")
+    counted = counted.withColumn("_slice", F.floor(F.signum(value) * F.log1p(F.abs(value)) * SLICES_PER_E))
     by_group = Window.partitionBy("_gk")
-    slices = slices.select(
-        "_gk", "_slice",
-        (F.sum("_slice_n").over(by_group.orderBy("_slice")) - F.col("_slice_n"))
-        .alias("_start"),
+    slices = counted.groupBy("_gk", "_slice").agg(F.sum("_c").alias("_slice_n")).select(
+        "_gk", "_slice", "_slice_n",
+        (F.sum("_slice_n").over(by_group.orderBy("_slice")) - F.col("_slice_n")).alias("_start"),
         F.sum("_slice_n").over(by_group).alias("_n"))
+    lo_rank = F.floor((F.col("_n") + 1) / 2)
+    hi_rank = F.floor(F.col("_n") / 2) + 1
+    holding = slices.where((F.col("_start") < hi_rank) & (F.col("_start") + F.col("_slice_n") >= lo_rank))
     in_slice = Window.partitionBy("_gk", "_slice").orderBy("_v") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = ranged.join(slices, ["_gk", "_slice"]).withColumn(
+    ranked = counted.join(holding, ["_gk", "_slice"]).withColumn(
         "_upto", F.col("_start") + F.sum("_c").over(in_slice))
-    lo_rank = F.floor((F.col("_n") + 1) / 2)
-    hi_rank = F.floor(F.col("_n") / 2) + 1
-
-    def covers(rank: Column) -> Column:
-        return (F.col("_upto") - F.col("_c") < rank) & (rank <= F.col("_upto"))
-
-    middle = ranked.where(covers(lo_rank) | covers(hi_rank)).select(
-        "_gk",
-        F.when(covers(lo_rank), F.col("_v")).alias("_lo"),
-        F.when(covers(hi_rank), F.col("_v")).alias("_hi"))
-    return middle.groupBy("_gk").agg(
-        ((F.max("_lo") + F.max("_hi")) / 2).alias("median"))
 
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_upto") - F.col("_c") < rank) & (rank <= F.col("_upto")), value))
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranked.groupBy("_gk").agg(((at(lo_rank) + at(hi_rank)) / 2).alias("median"))
 
 
-def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                 partitions: int | None = None) -> DataFrame:
-    """(``_gk``, median) per group with at least one non-null value.
+def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Per group: its columns, ``rows``, ``values`` and the exact ``median``.
 
-    ``_gk`` is the group key of ``_group_key``; the median of an even count
-    is the mean of the two middle values.
+    ``values`` counts those neither null nor NaN. The median of an even number
+    is the mean of the two middle values, that of none is null.
     """
-    value = F.col(value_col).cast("double")
-    counted = (df.where(value.isNotNull())
-               .select(_group_key(group_cols).alias("_gk"), value.alias("_v"))
-               .groupBy("_gk", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    return _median_from_counts(counted, _partitions(df, partitions))
+    value = F.nanvl(F.col(value_col).cast("double"), F.lit(None).cast("double"))
+    counted = (df.select(_group_key(group_cols).alias("_gk"), *group_cols, value.alias("_v"))
+               .groupBy("_gk", *group_cols, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    known = F.col("_v").isNotNull()
+    groups = counted.groupBy("_gk", *group_cols).agg(
+        F.sum("_c").alias("rows"), F.sum(F.when(known, F.col("_c")).otherwise(0)).alias("values"))
+    medians = _median_from_counts(counted.where(known).select("_gk", "_v", "_c"))
+    return groups.join(medians, "_gk", "left").select(*group_cols, "rows", "values", "median")
 
 
 def listing_stats(df: DataFrame, group_cols: Sequence[str],
@@ -110,8 +102,7 @@ def listing_stats(df: DataFrame, group_cols: Sequence[str],
         F.try_divide(F.sum(F.when(priced, F.col("_v") * F.col("_c"))),
                      F.sum(F.when(priced, F.col("_c")))).alias("mean_price"),
         F.try_divide(F.sum("_ds"), F.sum("_dc")).alias("mean_discount"))
-    medians = _median_from_counts(counted.where(priced).select("_gk", "_v", "_c"),
-                                  _partitions(df, None))
+    medians = _median_from_counts(counted.where(priced).select("_gk", "_v", "_c"))
     out = base.join(medians, "_gk", "left")
     return out.select(*group_cols, F.col("listings").cast("bigint"), "mean_price",
                       F.col("median").alias("median_price"), "mean_discount")

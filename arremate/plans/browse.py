@@ -18,8 +18,12 @@ from arremate.sources import tables
 from arremate.sources.export import export_csv_folder, read_export
 
 
-def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snap.latest_snapshot(tables.snapshots(spark, data_dir))
+# What saved searches look at.
+SEARCHED = ("uf", "cidade", "modalidade", "preco", "desconto", "bairro", "endereco")
+
+
+def _latest(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return snap.latest_snapshot(tables.snapshots(spark, data_dir), columns)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,76 +33,81 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the latest snapshot was taken, how many assets it lists, in how many states."""
-    return B.snapshot_summary(_latest(spark, data_dir))
+    return B.snapshot_summary(_latest(spark, data_dir, ["uf"]))
 
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filter choices for state and sale stage: distinct values, in code point order."""
-    return B.facet_values(_latest(spark, data_dir))
+    return B.facet_values(_latest(spark, data_dir, ["uf", "modalidade"]))
 
 
 def dependent_facet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved search, the city choices within its selected states."""
-    return B.dependent_facet(_latest(spark, data_dir), tables.search_specs(spark, data_dir))
+    return B.dependent_facet(_latest(spark, data_dir, ["uf", "cidade"]), tables.search_specs(spark, data_dir))
 
 
 def price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default price range (0 to the highest price) and whether the filter is on."""
-    return B.price_bounds(_latest(spark, data_dir))
+    return B.price_bounds(_latest(spark, data_dir, ["preco"]))
 
 
 def filter_in(spark: SparkSession, data_dir: str,
               ufs: Sequence[str] = ("SP", "MG"), cidades: Sequence[str] = (),
               modalidades: Sequence[str] = ("2º Leilão", "Venda Direta Online")) -> DataFrame:
     """Listings in the chosen states, cities and stages (empty list = any)."""
-    return B.filter_in(_latest(spark, data_dir), ufs, cidades, modalidades) \
+    return B.filter_in(_latest(spark, data_dir, ["uf", "cidade", "modalidade"]), ufs, cidades, modalidades) \
         .select(S.KEY, "uf", "modalidade")
 
 
 def filter_price_range(spark: SparkSession, data_dir: str,
                        lo: float = 100000.0, hi: float = 300000.0) -> DataFrame:
     """Listings priced within [lo, hi], keeping those without a price."""
-    return B.filter_price_range(_latest(spark, data_dir), lo, hi).select(S.KEY, "preco")
+    return B.filter_price_range(_latest(spark, data_dir, ["preco"]), lo, hi).select(S.KEY, "preco")
 
 
 def filter_min_discount(spark: SparkSession, data_dir: str, minimum: float = 40) -> DataFrame:
     """Listings whose discount reaches ``minimum`` (missing counts as 0)."""
-    return B.filter_min_discount(_latest(spark, data_dir), minimum).select(S.KEY, "desconto")
+    return B.filter_min_discount(_latest(spark, data_dir, ["desconto"]), minimum).select(S.KEY, "desconto")
 
 
 def search_address(spark: SparkSession, data_dir: str, search: str = " Jardim ") -> DataFrame:
     """Listings whose neighbourhood and address match the lower-cased search pattern."""
-    return B.search_address(_latest(spark, data_dir), search).select(S.KEY)
+    return B.search_address(_latest(spark, data_dir, ["bairro", "endereco"]), search).select(S.KEY)
 
 
 def filter_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (saved search, listing) pair where the listing passes all active filters."""
-    return B.filter_listings(_latest(spark, data_dir), tables.search_specs(spark, data_dir))
+    return B.filter_listings(_latest(spark, data_dir, SEARCHED), tables.search_specs(spark, data_dir))
 
 
 def listing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved search: validity, kept listings, mean and exact median price, mean discount."""
-    return B.listing_kpis(_latest(spark, data_dir), tables.search_specs(spark, data_dir))
+    return B.listing_kpis(_latest(spark, data_dir, SEARCHED), tables.search_specs(spark, data_dir))
+
+
+def kpi_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics of every saved search as the screen shows them."""
+    return B.kpi_text(listing_kpis(spark, data_dir).drop("valid"))
 
 
 def kpis_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing statistics of the latest snapshot per state as stored."""
-    return B.stats_by(_latest(spark, data_dir), ["uf"])
+    return B.stats_by(_latest(spark, data_dir, ["uf", "preco", "desconto"]), ["uf"])
 
 
 def kpis_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing statistics of the latest snapshot per sale stage."""
-    return B.stats_by(_latest(spark, data_dir), ["modalidade"])
+    return B.stats_by(_latest(spark, data_dir, ["modalidade", "preco", "desconto"]), ["modalidade"])
 
 
 def kpis_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing statistics of the latest snapshot per region of the country."""
-    return B.stats_by_region(_latest(spark, data_dir), tables.feed_sources(spark, data_dir))
+    return B.stats_by_region(_latest(spark, data_dir, ["uf", "preco", "desconto"]), tables.feed_sources(spark, data_dir))
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five cities with most listings in each state."""
-    return B.top_cities(_latest(spark, data_dir)).select("uf", "cidade", "listings", "position")
+    return B.top_cities(_latest(spark, data_dir, ["uf", "cidade"])).select("uf", "cidade", "listings", "position")
 
 
 def asset_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,4 +137,4 @@ def export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 def listing_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest listings kept by the default filters, as the listing table shows them."""
-    return B.listing_view(B.default_listing_view(_latest(spark, data_dir)))
+    return B.listing_view(B.default_listing_view(_latest(spark, data_dir, [c for c, _ in B.LISTING_LABELS])))

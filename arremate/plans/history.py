@@ -59,14 +59,14 @@ def last_known_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset of the newest run with its last logged values and a ``seen`` marker."""
-    latest = snap.latest_snapshot(tables.snapshots(spark, data_dir))
+    latest = snap.latest_snapshot(tables.snapshots(spark, data_dir), S.TRACKED)
     state = H.last_known_state(tables.price_history(spark, data_dir))
     return H.attach_previous(latest.select(S.KEY, *S.TRACKED), state)
 
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets of the newest run that are new to the log or changed, with the changed fields."""
-    latest = snap.latest_snapshot(tables.snapshots(spark, data_dir))
+    latest = snap.latest_snapshot(tables.snapshots(spark, data_dir), S.LOG_COLUMNS)
     changes = H.detect_changes(latest, tables.price_history(spark, data_dir))
     return changes.select(S.KEY, "observed_at", "kind", "changed_fields")
 

@@ -57,9 +57,12 @@ class EmptyRunError(RuntimeError):
 
 
 def ingest_runs(spark: SparkSession, feed_files: DataFrame, sources: DataFrame,
-                store: ListingStore, fail_on_empty: bool = True) -> DataFrame:
+                store: ListingStore, fail_on_empty: bool = True,
+                every_run: bool = False) -> DataFrame:
     """Ingest every run of ``feed_files`` into ``store``; return the snapshot rows.
 
+    The store keeps the newest run of each date, or all with ``every_run``.
+
     Runs that yield no row are not published (the report still lists their
     files); if no run yields a row nothing is published and, with
     ``fail_on_empty``, the job fails.
@@ -82,7 +85,7 @@ def ingest_runs(spark: SparkSession, feed_files: DataFrame, sources: DataFrame,
         if fail_on_empty:
             raise EmptyRunError("no run yielded a snapshot row; nothing was published")
         return written
-    store.write_snapshots(written)
+    store.write_snapshots(written, every_run=every_run)
     return written
 
 

@@ -118,14 +118,15 @@ def approx_distinct_assets_by_state(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_discount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate discount deciles per sale stage in the latest snapshot."""
-    return A.approx_discount_deciles(snap.latest_snapshot(tables.snapshots(spark, data_dir)))
+    return A.approx_discount_deciles(
+        snap.latest_snapshot(tables.snapshots(spark, data_dir), ["modalidade", "desconto"]))
 
 
 def _listed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import Window
     from pyspark.sql import functions as F
     from arremate.operators.history import distinct_log
-    latest = snap.latest_snapshot(tables.snapshots(spark, data_dir)).select(S.KEY)
+    latest = snap.latest_snapshot(tables.snapshots(spark, data_dir), []).select(S.KEY)
     log = distinct_log(tables.price_history(spark, data_dir)).join(latest, S.KEY, "left_semi")
     w = Window.partitionBy(S.KEY).orderBy("observed_at")
     return log.select(S.KEY, F.row_number().over(w).cast("int").alias("seq"), "observed_at",

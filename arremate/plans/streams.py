@@ -75,8 +75,7 @@ def land_feed_files(spark: SparkSession, feed_files: DataFrame) -> str:
     day = F.to_date("fetched_at")
     days = sorted(r[0] for r in feed_files.select(day.cast("string")).distinct().collect())
     for d in days:
-        (feed_files.where(day == F.lit(d).cast("date")).coalesce(1)
-         .write.mode("append").parquet(landing))
+        feed_files.where(day == F.lit(d).cast("date")).write.mode("append").parquet(landing)
     return landing
 
 
@@ -88,7 +87,8 @@ def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_feed_stream(
         spark, landing, feed_files.schema, tables.feed_sources(spark, data_dir), store,
         fresh_dir(spark, "checkpoint"),
-        ingest=lambda ff, src, st: ingest_runs(spark, ff, src, st, fail_on_empty=False),
+        ingest=lambda ff, src, st: ingest_runs(
+            spark, ff, src, st, fail_on_empty=False, every_run=True),
         max_files_per_trigger=FEED_DAYS_PER_BATCH)
     query.awaitTermination()
-    return store.snapshots().select(*S.SNAPSHOT_COLUMNS)
+    return store.snapshots(every_run=True).select(*S.SNAPSHOT_COLUMNS)

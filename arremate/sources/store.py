@@ -142,17 +142,18 @@ class ListingStore:
         self._commit(entries)
         return sorted({e["observed_date"] for e in entries})
 
-    def snapshot_paths(self) -> list[str]:
+    def snapshot_paths(self, every_run: bool = False) -> list[str]:
+        """Folders of the newest run of each date, or of every run, as last written."""
         newest: dict[str, tuple] = {}
         for c in self.commits("snapshot"):
-            key = (max(c.runs), c.seq)
-            if c.observed_date not in newest or key > newest[c.observed_date][0]:
-                newest[c.observed_date] = (key, c.snapshot_path)
+            key, of = (max(c.runs), c.seq), max(c.runs) if every_run else c.observed_date
+            if of not in newest or key > newest[of][0]:
+                newest[of] = (key, c.snapshot_path)
         return [newest[d][1] for d in sorted(newest)]
 
-    def snapshots(self) -> DataFrame:
-        """All stored snapshots (the newest write of each date)."""
-        paths = self.snapshot_paths()
+    def snapshots(self, every_run: bool = False) -> DataFrame:
+        """The stored snapshots: the newest run of each date, or every run that was stored."""
+        paths = self.snapshot_paths(every_run)
         if not paths:
             return self.spark.createDataFrame([], S.SNAPSHOT_SCHEMA)
         return self.spark.read.schema(S.SNAPSHOT_SCHEMA).parquet(*paths)
@@ -231,12 +232,18 @@ class ListingStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*paths)
 
-    def apply_runs(self, rows: DataFrame, side_outputs: dict | None = None) -> DataFrame:
+    def rejected_runs(self) -> list[str]:
+        """Labels of runs that came too late to be applied and were set aside."""
+        return sorted({r for c in self.commits("rejected") for r in c.runs})
+
+    def apply_runs(self, rows: DataFrame, side_outputs: dict | None = None,
+                   set_stale_aside: bool = False) -> DataFrame:
         """Apply snapshot runs in time order: append their changes, upsert the registry.
 
         ``rows`` may hold one or many runs. Runs already applied are skipped, so
         a rerun changes nothing; a run older than the newest applied one is
-        rejected. All pending runs are compared in one pass, their log rows go
+        rejected: with ``set_stale_aside`` it is recorded (``rejected_runs``) and the
+        others are applied, else nothing is and the call fails. All pending runs are compared in one pass, their log rows go
         to one new folder (none when nothing changed), the registry gets one
         new version, and one commit entry makes both visible. Returns the log
         rows appended by this call, read back from the store.
@@ -251,7 +258,11 @@ class ListingStore:
         newest = max(applied) if applied else None
         pending = [r for r in offered if r not in applied]
         stale = [r for r in pending if newest is not None and r < newest]
-        if stale:
+        if stale and set_stale_aside:
+            if new := sorted(set(stale) - set(self.rejected_runs())):
+                self._commit([{"kind": "rejected", "runs": new}])
+            pending = [r for r in pending if r not in stale]
+        elif stale:
             raise StaleRunError(f"runs older than the newest applied run {newest}: {stale}")
         if not pending:
             return self.spark.createDataFrame([], S.LOG_SCHEMA)

@@ -4,8 +4,8 @@ The stream reads the store's commit log, a folder of small JSON entries, as a
 file source. An entry names one finished, dated snapshot folder, so every
 micro-batch hands over whole runs and never part of one. ``foreachBatch``
 reads the named folders and applies their runs with ``ListingStore.apply_runs``:
-in time order, skipping runs already applied and rejecting runs older than
-one applied. Progress lives in the stream checkpoint and the store's own
+in time order, skipping runs already applied. A run older than one applied is
+recorded as rejected, and the stream goes on. Progress lives in the stream checkpoint and the store's own
 commit log; a batch replayed after a stop therefore changes nothing, and a
 stop between the two leaves the next batch to finish the work.
 
@@ -45,7 +45,7 @@ def apply_committed_snapshots(target: ListingStore,
             return
         rows = target.spark.read.schema(S.SNAPSHOT_SCHEMA).parquet(
             *[e.snapshot_path for e in entries])
-        target.apply_runs(rows, side_outputs=side_outputs)
+        target.apply_runs(rows, side_outputs=side_outputs, set_stale_aside=True)
 
     return process
 

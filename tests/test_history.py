@@ -191,3 +191,23 @@ def test_daily_run_equals_one_pass_and_reruns_append_nothing(spark):
     assert len(got) > 0
     assert_same_rows(got, want)
     assert PI.daily_run(spark, d, store_root=root).count() == 0
+
+
+def test_stream_sets_late_runs_aside_and_goes_on(spark):
+    landing, target = fresh_store(spark), fresh_store(spark)
+    for d in (3, 2, 4, 5):
+        landing.write_snapshots(snapshot_rows(spark, [("a", d, 100.0 + d, {})]), every_run=True)
+    checkpoint = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ck"
+    start_history_stream(spark, landing, target, checkpoint, max_files_per_trigger=1).awaitTermination()
+    assert logged_days(target.log()) == {"a": [3, 4, 5]}
+    assert [r[:10] for r in target.rejected_runs()] == ["2024-01-02"]
+
+
+def test_runs_of_one_date_are_all_kept_when_asked_for(spark):
+    store, rows = fresh_store(spark), snapshot_rows(spark, [("a", 1, 1.0, {}), ("b", 1, 2.0, {})])
+    later = rows.where("numero_imovel = 'a'").withColumn("observed_at", F.lit(dt.datetime(2024, 1, 1, 18, 0, 0)).cast("timestamp_ntz"))
+    store.write_snapshots(rows.unionByName(later), every_run=True)
+    store.write_snapshots(later.withColumn("preco", F.lit(5.0)), every_run=True)
+    assert store.snapshots().count() == 1
+    assert sorted((r.numero_imovel, r.preco) for r in store.snapshots(every_run=True).collect()) == [
+        ("a", 1.0), ("a", 5.0), ("b", 2.0)]

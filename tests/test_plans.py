@@ -81,3 +81,26 @@ def test_projection_is_pruned_at_the_scan(spark):
     text = plan_text(lifecycle.stage_transitions(spark, sf_dir("sf0.01")))
     scans = [line for line in text.splitlines() if line.startswith("ReadSchema:")]
     assert scans and all("descricao" not in line for line in scans)
+
+
+def test_long_texts_are_not_read_unless_needed(spark):
+    d = sf_dir("sf0.001")
+    for query in (browse.snapshot_summary, browse.filter_in, browse.filter_price_range, browse.filter_min_discount,
+                  browse.search_address, browse.filter_listings, browse.listing_kpis, browse.listing_view,
+                  browse.kpis_by_state, browse.kpis_by_stage, browse.kpis_by_region, browse.top_cities,
+                  lifecycle.asset_history, lifecycle.price_series, history.attach_previous, history.detect_changes,
+                  lifecycle.approx_discount_quantiles):
+        assert "descricao" not in plan_text(query(spark, d)), query.__name__
+
+
+def test_parsing_tasks_grow_with_the_files(spark):
+    files = spark.createDataFrame([(10 << 30,), (54 << 30,)], "length long")
+    assert I.parse_tasks(files) == 1024
+    assert I.parse_tasks(files.limit(0)) == spark.sparkContext.defaultParallelism
+
+
+def test_an_unclosed_quote_runs_to_the_end(spark):
+    # Made-up records.
+    rows = spark.createDataFrame([(1, '1;"Casa; 2 qtos'), (2, ';a;"b;""c""";'), (3, "")], "n int, r string")
+    got = [r[0] for r in rows.orderBy("n").select(I.split_fields(F.col("r"))).collect()]
+    assert got == [["1", "Casa; 2 qtos"], ["", "a", 'b;"c"', ""], [""]]
