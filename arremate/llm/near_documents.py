@@ -8,8 +8,11 @@ large sets: none but one in 10**8, see :func:`size_class`):
 1. Each shingle set is cut by hashing into so many slices that linked sets
    agree on a slice entirely. The contents of a slice
    are the pivots of that part of the space and the texts that hold just these
-   contents its region. Sets whose size lies near the border of a size class
-   are replicated into the class below.
+   contents its region. Linked sets agree on more slices than one, so each text
+   leaves the regions that most texts share, such as those of a passage that
+   many texts quote, and linked texts still meet in the rarest one they have in
+   common. Sets whose size lies near the border of a size class are replicated
+   into the class below.
 2. Within the groups that regions connect, pivots are chosen among the texts:
    every text belongs to its nearest pivot, and by the triangle inequality it
    is replicated to each pivot that is at most twice the threshold further.
@@ -36,9 +39,9 @@ from arremate.llm.common import WORD, ascii_lower, components, each_group, sprea
 
 WORDS = re.compile(WORD)
 REMEMBERED = 600_000
-BAND = 1.5  # largest by smallest size of a size class
+BAND = 1.3  # largest by smallest size of a size class
 HEAVY = 3  # shingles from which a slice tells texts apart that merely share a passage
-SURE = 20
+SURE, LEFT = 32, 5
 BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 1_500_000
 PIVOTS, SMALL = 8, 128
 
@@ -71,15 +74,15 @@ def shingles(text: str | None, n: int) -> np.ndarray:
 
 @lru_cache(maxsize=4096)
 def size_class(first: int, percent: int) -> tuple[int, int, int, int]:
-    """(last size, slices, lightest slice used, spare slices) of the class that begins at ``first``.
+    """(last size, slices, lightest slice used, slices that may be left) of the class that begins at ``first``.
 
     Two linked sets differ in at most (100 - percent) / percent of the smaller
-    one's size, and each differing shingle spoils one slice at most. With one
-    slice more than that, some slice is equal for certain; as many are spared as
-    may be empty. Large sets need fewer: differing shingles often fall into the
-    same slice. Their number of slices is the smallest that leaves ``SURE`` equal
-    slices of ``HEAVY`` shingles and more to be expected at the threshold, so the
-    chance that none is left is below one in 10**8.
+    one's size, and each differing shingle spoils one slice at most. All slices
+    beyond that number are equal, and all but one of these may be left. Large sets
+    need fewer slices: differing shingles often fall into the same one. Their number
+    is the smallest that leaves ``SURE`` equal slices of ``HEAVY`` shingles and more
+    to be expected at the threshold, so the chance that no more than ``LEFT`` are
+    equal is below one in 10**8.
     """
     last = int(first * BAND)
     differ = last * (100 - percent) // percent
@@ -91,16 +94,16 @@ def size_class(first: int, percent: int) -> tuple[int, int, int, int]:
 
     for slices in range(max(1, differ // 3), differ + 1):
         if min(equal_heavy(slices, first), equal_heavy(slices, last)) >= SURE:
-            return last, slices, HEAVY, slices
-    spare = differ // 5 + 2 if differ else 0
-    return last, differ + 1 + spare, 1, spare
+            return last, slices, HEAVY, LEFT
+    left = differ // 2 + 2 if differ else 0
+    return last, differ + 1 + left, 1, left
 
 
-def slice_digests(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """What the set holds in each slice, as one number per slice that linked sets may agree on."""
+def slice_digests(hashes: np.ndarray, percent: int) -> list[np.ndarray]:
+    """For each size class of the set: how many slices may be left, then what each slice holds, as one number."""
     out, first = [], 1
     while first <= len(hashes):
-        last, slices, lightest, spare = size_class(first, percent)
+        last, slices, lightest, left = size_class(first, percent)
         if len(hashes) * percent <= 100 * last:  # else too large to be linked with a set of this class
             at = (mixed(hashes + np.uint64(1)) % np.uint64(slices)).astype(np.int64)
             count = np.bincount(at, minlength=slices)
@@ -108,10 +111,13 @@ def slice_digests(hashes: np.ndarray, percent: int) -> np.ndarray:
             np.add.at(total, at, mixed(hashes + np.uint64(2)))
             digest = mixed(total + mixed(np.arange(slices, dtype=np.uint64) + np.uint64(first << 32)))
             light = count < lightest
-            # With more empty slices than were spared, the equal ones may all be empty.
-            out.append(digest[~light] if light.sum() <= spare else digest)
+            if lightest == 1:  # empty slices may be among the equal ones
+                left -= int(light.sum())
+            if left >= 0:
+                digest = digest[~light]
+            out.append(np.r_[np.uint64(max(left, 0)), digest].view(np.int64))
         first = last + 1
-    return np.concatenate(out) if out else np.empty(0, np.uint64)
+    return out
 
 
 def _describe(n: int, percent: int):
@@ -122,7 +128,7 @@ def _describe(n: int, percent: int):
                 "doc_id": rows["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
                 "one": [int(mixed(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
                 "two": [int(mixed(s + np.uint64(3)).sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                "slices": [slice_digests(s, percent).view(np.int64) for s in sets]})
+                "slices": [slice_digests(s, percent) for s in sets]})
         _seen.clear()  # an idle worker keeps nothing
 
     return run
@@ -201,10 +207,15 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     described = stage(texts.mapInPandas(
-        _describe(n, percent), "doc_id long, n_shingles long, one long, two long, slices array<long>"), "near-documents")
+        _describe(n, percent), "doc_id long, n_shingles long, one long, two long, slices array<array<long>>"), "near-documents")
     usable = described.where("n_shingles > 0 and doc_id is not null")
-    regions = (usable.groupBy("one", "two").agg(F.min("doc_id").alias("rep"), F.any_value("slices").alias("slices"))
-               .select("rep", F.explode("slices").alias("slice"))
+    held = (usable.groupBy("one", "two").agg(F.min("doc_id").alias("rep"), F.any_value("slices").alias("slices"))
+            .select("rep", F.posexplode("slices").alias("class", "slices"))
+            .select("rep", "class", F.col("slices")[0].cast("int").alias("left"),
+                    F.explode(F.slice("slices", 2, F.size("slices"))).alias("slice"))
+            .withColumn("texts", F.count(F.lit(1)).over(Window.partitionBy("slice"))).where("texts > 1"))
+    most_shared = Window.partitionBy("rep", "class").orderBy(F.desc("texts"), "slice")
+    regions = (held.withColumn("place", F.row_number().over(most_shared)).where("place > left")
                .withColumn("low", F.min("rep").over(Window.partitionBy("slice"))))
     groups = stage(components(regions.where("rep <> low").select(F.col("rep").alias("a"), F.col("low").alias("b"))),
                    "near-documents")
