@@ -36,3 +36,11 @@ def decode_cp1252(content: Column) -> Column:
     latin1 = F.decode(content, "ISO-8859-1")
     return F.when(latin1.rlike(_UNDEFINED_CLASS), latin1).otherwise(
         F.translate(latin1, _FROM, _TO))
+
+
+def decode_text(content: Column, utf8: bool = False) -> Column:
+    """Decoded body; with ``utf8``, bodies that are valid UTF-8 are read as such."""
+    if not utf8:
+        return decode_cp1252(content)
+    text = content.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(decode_cp1252(content))

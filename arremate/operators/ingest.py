@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from arremate import schema as S
 from arremate.functions.clock import brasilia_wall_clock
-from arremate.functions.encoding import decode_cp1252
+from arremate.functions.encoding import decode_text
 from arremate.functions.headers import (
     CANONICAL_NAMES, HEADER_SEARCH_LINES, canonical_name, is_header_line)
 from arremate.functions.money import parse_money, parse_percent
@@ -154,15 +154,16 @@ def _key_value(fields: Column, key_pos: Column) -> Column:
     return strip_or_null(missing_to_null(F.get(fields, key_pos - 1)))
 
 
-def file_bodies(content: DataFrame) -> DataFrame:
+def file_bodies(content: DataFrame, utf8: bool = False) -> DataFrame:
     """Per accepted file: text, header line, header labels, canonical names and records.
 
     Adds ``body_text``, ``header_line``, ``found``, ``labels``, ``canonical``,
     ``n_fields``, ``rejected``, ``dup_names``, ``has_key``, one ``pos_<name>``
     per canonical column (0 when absent), ``uf_filled`` and ``records``
-    (array of (record_no, raw, fields) for the data records).
+    (array of (record_no, raw, fields) for the data records). Bodies are read as
+    Windows-1252, with ``utf8`` as UTF-8 where they are valid UTF-8.
     """
-    text = decode_cp1252(F.col("content"))
+    text = decode_text(F.col("content"), utf8)
     df = content.withColumn("body_text", text).drop("content")
     pieces = F.split(F.col("body_text"), _LINE_ENDS, HEADER_SEARCH_LINES + 1)
     head = F.slice(pieces, 1, HEADER_SEARCH_LINES)
@@ -270,16 +271,20 @@ def union_feeds(keyed: DataFrame) -> DataFrame:
                         *S.SNAPSHOT_COLUMNS)
 
 
-def first_per_asset(union: DataFrame) -> DataFrame:
+def first_per_asset(union: DataFrame, *prefer: Column) -> DataFrame:
     """One row per asset and run: the first by source order, chunk, record number.
 
+    Columns in ``prefer`` count before that order, smallest value first and nulls
+    last: ``-F.col("desconto")`` keeps the highest discount.
+
     A partial aggregate (``min`` of a struct led by the order) so each task
     keeps one candidate per asset before the shuffle; ``copies`` counts rows.
     """
     order = ("source_ord", "chunk", "record_no", "fetch_id")
     rest = [c for c in S.SNAPSHOT_COLUMNS if c not in (S.KEY, "observed_at")]
+    first = [F.struct(p.isNull(), p).alias(f"_prefer{i}") for i, p in enumerate(prefer)]
     agg = union.groupBy(S.KEY, "observed_at").agg(
-        F.min(F.struct(*order, *rest)).alias("_w"), F.count(F.lit(1)).alias("copies"))
+        F.min(F.struct(*first, *order, *rest)).alias("_w"), F.count(F.lit(1)).alias("copies"))
     return agg.select(S.KEY, "observed_at", "copies",
                       *[F.col(f"_w.{c}").alias(c) for c in (*order, *rest)])
 

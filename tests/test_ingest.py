@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arremate import schema as S
-from arremate.functions.encoding import decode_cp1252
+from arremate.functions.encoding import decode_cp1252, decode_text
 from arremate.functions.headers import canonical_name
 from arremate.functions.money import parse_money, parse_percent
 from arremate.operators import ingest as I
@@ -79,6 +79,8 @@ def test_decode_windows_1252_and_latin1_fallback(spark):
                                 (bytearray("ã".encode("utf-8")),)], "c binary")
     got = [r.t for r in df.select(decode_cp1252(F.col("c")).alias("t")).collect()]
     assert got == ["“é”", "\x93é\x94\x81", "Ã£"]
+    got = [r.t for r in df.select(decode_text(F.col("c"), utf8=True).alias("t")).collect()]
+    assert got == ["“é”", "\x93é\x94\x81", "ã"]
 
 
 @pytest.mark.parametrize("label, want", [

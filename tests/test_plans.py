@@ -62,6 +62,9 @@ def test_many_copies_of_one_asset_keep_the_first(spark):
     hot = first["HOT"]
     assert (hot.source_ord, hot.chunk, hot.record_no, hot.fetch_id) == want
     assert hot.copies == 3000 and first["COLD"].copies == 1
+    some = df.withColumn("desconto", F.when(F.col("desconto") != 2999, F.col("desconto")))
+    best = {r.numero_imovel: r for r in I.first_per_asset(some, -F.col("desconto")).collect()}
+    assert best["HOT"].desconto == 2998 and best["HOT"].copies == 3000
 
 
 def test_latest_run_filter_reaches_the_scan(spark):
