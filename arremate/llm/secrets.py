@@ -1,9 +1,10 @@
 """Secret scans with a random forest that removes false positives.
 
-A wide pattern proposes candidates: runs of 16 and more key characters that
-hold a digit. A random forest then judges each one on its length, character
-mix and transitions, how much of it ordinary words cover, the path it was found
-in and the words around it. Everything runs as DataFrame and ML operations
+Wide patterns propose candidates: runs of 16 and more key characters that hold
+a digit or mix cases, keys with a known prefix, and whatever is assigned to or
+quoted after a credential word. A random forest then judges each one on its
+length, character mix and transitions, how much of it ordinary words cover, the
+path it was found in and the words around it. Everything runs as DataFrame and ML operations
 inside the JVM; only texts that hold a candidate reach the second step.
 
 The forest learns from labelled findings. Where a caller has none,
@@ -13,6 +14,9 @@ look-alikes are set between words of a bounded sample of texts.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,10 +25,30 @@ from pyspark.sql import functions as F
 
 from arremate.llm.common import stage, table
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,60}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
-BEFORE, AFTER = 40, 20
+#: Keys that their first characters give away.
+PREFIXED = (r"(?:A(?:KIA|SIA|BIA|CCA|GPA|IDA|ROA)[A-Z0-9]{16}(?![A-Za-z0-9+/_-])"
+            r"|(?:gh[pousr]_|github_pat_|glpat-|xox[a-z]-|[sr]k[_-]|AIza|npm_|hf_|pypi-|SG\.|ya29\.|eyJ)"
+            r"[A-Za-z0-9+/_-]{12,}+(?:\.[A-Za-z0-9+/_-]++){0,4}+={0,2})")
+#: Those, and runs of key characters with a digit or a change from lower to upper case.
+KEY_RUN = (rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{{15}}|SG\.|ya29\.)(?:{PREFIXED}|(?=[A-Za-z+/_-]*+[0-9]|[A-Za-z+/_-]*?[a-z][A-Z])"
+           r"[A-Za-z0-9+/_-]{16,}+={0,2})")
 #: Words that announce a credential, and words that announce something else.
-KEY_WORDS = r"(?i)(pass(word|wd)?|pwd|secret|token|api.?key|access.?key|auth|credential|bearer)"
+KEY_WORDS = (r"(?=[pstacbPSTACB])(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:api|access|private).?key|auth(?!ors?\b)"
+             r"|credential|bearer)[\w-]{0,40}+")
+#: One of these is part of every credential word; texts without them are not searched for any.
+KEY_PARTS = ("pass", "pwd", "secret", "token", "key", "auth", "credential", "bearer")
+_QUOTE = "[\"'`]"
+_NAMED = KEY_WORDS + r"[\"'`\])]{0,2}+\s{0,9}+"  # the name, what closes it, white space
+_SIGN = r"(?:(?:[:=>(\[]{1,3}+|(?:is|was)(?=\s))\s{0,9}+(?:[bfruBFRU]{1,2}(?=[\"'`]))?+)?+"
+_SCHEME = r"(?:(?i:bearer|basic)\s{1,9}+)?+"
+# A bare value ends at white space, at the next assignment or tag, and before closing punctuation.
+_BARE = r"(?:(?![;&,]\w{1,40}+=|</|[\"'`,;.)\]}]{1,9}+(?:\s|\z))\S)++"
+#: A credential word and the value that is assigned to it or quoted after it, up to the value's end.
+ASSIGNED = (rf"{_NAMED}(?:{_SIGN}({_QUOTE}){_SCHEME}(?:(?!\1)[^\\\r\n]|\\.)++(?=\1)"
+            rf"|[:=>]{{1,3}}+\s{{0,9}}+{_QUOTE}?+{_SCHEME}(?!{_QUOTE}){_BARE}"
+            rf"|(?<=(?i:bearer)\s{{1,9}}){_BARE})")
+ASSIGNED_LEAD = rf"^{_NAMED}{_SIGN}{_QUOTE}?+{_SCHEME}"
+BEFORE, AFTER = 40, 20
 OTHER_WORDS = r"(?i)(commit|sha\d*|md5|checksum|hash|uuid|build|version|order|invoice|isbn|https?:|www\.|example|dummy|sample)"
 TEST_PATH = r"(?i)(test|example|sample|fixture|mock|docs?/)"
 TRAINING_TEXTS = 6000
@@ -32,20 +56,45 @@ DICTIONARY_WORDS = 400
 MASK = "<secret>"
 
 FEATURES = ["length", "digits", "upper", "lower", "symbols", "transitions", "variety", "hexadecimal",
-            "dictionary", "key_before", "other_before", "assigned", "quoted", "test_path"]
+            "dictionary", "prefixed", "named", "key_before", "other_before", "assigned", "equals", "quoted", "test_path"]
+
+
+def _places(pattern: str, matches: str) -> Column:
+    """Where the ``matches`` of a pattern stand in ``text``: an array of ``value`` and ``start``."""
+    def step(done: Column, piece: Column) -> Column:
+        start = done["next"] + F.length(piece["gap"])
+        place = F.struct(piece["match"].alias("value"), start.alias("start"))
+        return F.struct((start + F.coalesce(F.length(piece["match"]), F.lit(0))).alias("next"),
+                        F.when(piece["match"].isNull(), done["places"])
+                        .otherwise(F.array_append(done["places"], place)).alias("places"))
+
+    none = F.array().cast("array<struct<value:string,start:int>>")
+    pieces = F.zip_with(F.split("text", pattern, -1), matches, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
+    return F.when(F.size(matches) > 0, F.aggregate(
+        pieces, F.struct(F.lit(1).alias("next"), none.alias("places")), step, lambda done: done["places"])).otherwise(none)
 
 
 def candidates(docs: DataFrame, path: str) -> DataFrame:
-    """Distinct candidates of each text: ``text_key``, ``value``, ``start``, ``before``, ``after``, ``path``.
+    """Candidates of each text, once for every place: ``text_key``, ``value``, ``start``, ``before``, ``after``, ``path``.
 
     ``start`` counts characters from 1. A null or empty text has none.
     """
-    start = F.expr("instr(text, value)")
+    def value_only(place: Column) -> Column:
+        value = F.regexp_replace(place["value"], F.lit(ASSIGNED_LEAD), F.lit(""))
+        return F.struct(value.alias("value"),
+                        (place["start"] + F.length(place["value"]) - F.length(value)).alias("start"))
+
+    lower = F.lower("text")
+    announced = reduce(or_, [F.contains(lower, F.lit(part)) for part in KEY_PARTS])
     return (docs.select(F.xxhash64("text").alias("text_key"), "text", F.col(path).cast("string").alias("path"),
-                        F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"))
-            .where("size(values) > 0")
-            .withColumn("value", F.explode(F.array_distinct("values")))
-            .withColumn("start", start)
+                        F.regexp_extract_all("text", F.lit(KEY_RUN), F.lit(0)).alias("runs"),
+                        F.when(announced, F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(0)))
+                        .otherwise(F.array().cast("array<string>")).alias("assigned"))
+            .where("size(runs) > 0 or size(assigned) > 0")
+            .withColumn("place", F.explode(F.array_union(
+                _places(KEY_RUN, "runs"), F.transform(_places(ASSIGNED, "assigned"), value_only))))
+            .select("text_key", "text", "path", "place.value", "place.start")
+            .where("length(value) > 0")
             .select("text_key", "value", "start", "path",
                     F.expr(f"substring(text, greatest(1, start - {BEFORE}), least({BEFORE}, start - 1))").alias("before"),
                     F.expr(f"substring(text, start + length(value), {AFTER})").alias("after")))
@@ -80,9 +129,13 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "variety": F.size(F.array_distinct(F.split(value, ""))) / size,
         "hexadecimal": flag(F.rlike(value, F.lit("^([0-9a-f]+|[0-9A-F]+)$"))),
         "dictionary": F.least(covered / size, F.lit(1.0)),
-        "key_before": flag(F.rlike("before", F.lit(KEY_WORDS + r"\W*$"))),
+        "prefixed": flag(F.rlike(value, F.lit("^" + PREFIXED))),
+        # Words, and names and calls as in program text.
+        "named": flag(F.rlike(value, F.lit(r"^[$<{%]*[A-Za-z_]+([ ./:_-]+[A-Za-z_]+)*[(\[>}%]*.{0,2}$"))),
+        "key_before": flag(F.rlike("before", F.lit(KEY_WORDS + r"\W*(is|was)?\W*$"))),
         "other_before": flag(F.rlike("before", F.lit(OTHER_WORDS + r"\S*\W*$"))),
         "assigned": flag(F.rlike("before", F.lit(r"[=:]\s*[\"']?$"))),
+        "equals": flag(F.rlike("before", F.lit(r"=\s*[\"']?$"))),
         "quoted": flag(F.rlike("before", F.lit(r"[\"']$"))),
         "test_path": flag(F.rlike("path", F.lit(TEST_PATH))),
     })
@@ -93,11 +146,15 @@ def planted_findings(docs: DataFrame, path: str, texts: int = TRAINING_TEXTS) ->
 
     Between two words of a text stands either a made-up credential (label 1)
     or a made-up look-alike (label 0): a digest or build number, an order
-    number, a link, words joined by hyphens, a name with digits.
+    number, a link, words joined by hyphens, a name with digits, or an ordinary
+    word, phrase or call after a credential word.
     """
     hexes = F.sha2(F.concat_ws("/", F.lit("planted"), "text"), 256)
     mixed = F.regexp_replace(F.base64(F.unhex(hexes)), "[+/=]", "x")
     joined = F.lower(F.regexp_replace(F.substring("text", 1, 30), "[^A-Za-z]+", "-"))
+    letters = F.translate(mixed, "0123456789", "qWxZkJvBnM")
+    short = (F.pmod(F.xxhash64(F.lit("length"), "text"), F.lit(10)) + 6).cast("int")
+    word = F.regexp_extract(F.substring("text", 20, 60), r"\b[A-Za-z]{3,}\b", 0)
     number = F.conv(F.substring(hexes, 1, 15), 16, 10)
     kinds = [  # what stands before the value, the value, whether it is a secret
         ("", F.concat(F.lit("AKIA"), F.substring(F.upper(mixed), 1, 16)), 1),
@@ -106,6 +163,22 @@ def planted_findings(docs: DataFrame, path: str, texts: int = TRAINING_TEXTS) ->
         ("api_key: ", F.substring(mixed, 1, 32), 1),
         ("", F.concat(F.lit("ghp_"), F.substring(mixed, 1, 36)), 1),
         ("secret='", F.substring(mixed, 1, 24), 1),
+        ("", F.concat(F.lit("AKIA"), F.substring(F.upper(letters), 1, 16)), 1),
+        ("", F.substring(letters, 1, 24), 1),
+        ("password=", F.substring(mixed, F.lit(1), short), 1),
+        ('"password": "', F.substring(mixed, F.lit(1), short), 1),
+        ("passwd: ", F.substring(F.translate(mixed, "aeiouAEIOU357", "!#$%&*?@.-+^~"), F.lit(1), short), 1),
+        ("password = '", F.substring(F.translate(mixed, "aeiouAEIOU357", "!#$%&*?@.-+^~"), F.lit(1), short), 1),
+        ('secret = "', F.substring(F.lower(letters), F.lit(1), short), 1),
+        ("token=", F.substring(letters, F.lit(1), short), 1),
+        ("password: ", word, 0),
+        ("the secret: ", word, 0),
+        ("token = ", word, 0),
+        ("bearer ", word, 0),
+        ('the secret "', F.substring("text", 31, 20), 0),
+        ("password = ", F.concat(F.lit("get_"), F.lower(word), F.lit("(")), 0),
+        ("token=", F.concat(F.lit("self."), F.lower(word)), 0),
+        ("", F.concat(F.initcap(word), F.lit("For"), F.initcap(word), F.lit("Factory")), 0),
         ("commit ", F.substring(hexes, 1, 40), 0),
         ("sha256: ", hexes, 0),
         ("order ", F.lpad(number, 18, "0"), 0),
@@ -123,7 +196,7 @@ def planted_findings(docs: DataFrame, path: str, texts: int = TRAINING_TEXTS) ->
             .select("path", "case.value", "case.label",
                     F.concat(F.substring("text", 31, 25), F.lit(" "), F.col("case.lead")).alias("before"),
                     F.concat(F.lit(" "), F.substring("text", 56, AFTER)).alias("after"))
-            .where("length(value) >= 16"))
+            .where("length(value) > 0"))
 
 
 def train(findings: DataFrame, dictionary: list[str], seed: int = 7) -> RandomForestClassificationModel | None:
@@ -161,10 +234,17 @@ def scan(docs: DataFrame, path: str = "source", labelled: DataFrame | None = Non
 
 def mask_secrets(docs: DataFrame, path: str = "source") -> DataFrame:
     """``docs`` with every occurrence of a found secret replaced by ``<secret>``; no row is dropped."""
-    # Longer values first, so that a secret inside another one leaves no rest.
+    # Longer values first, so that a secret inside another one leaves no rest. Short ones may also be
+    # part of ordinary words, and count only where they stand alone.
     per_text = scan(docs, path).groupBy("text_key").agg(F.collect_set("value").alias("_values"))
     ordered = F.array_sort("_values", lambda a, b: F.length(b) - F.length(a))
-    masked = F.aggregate(ordered, F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
+
+    def exactly(value: Column) -> Column:
+        literal = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+        return F.when(F.length(value) >= 16, literal).otherwise(
+            F.concat(F.lit("(?<![A-Za-z0-9])"), literal, F.lit("(?![A-Za-z0-9])")))
+
+    masked = F.regexp_replace("text", F.array_join(F.transform(ordered, exactly), "|"), F.lit(MASK))
     key = F.xxhash64("text")
     return (docs.join(per_text, key == F.col("text_key"), "left")
             .withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(masked))
