@@ -20,7 +20,7 @@ from operator import or_
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arremate.llm.common import stage, table
@@ -131,8 +131,8 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "dictionary": F.least(covered / size, F.lit(1.0)),
         "prefixed": flag(F.rlike(value, F.lit("^" + PREFIXED))),
         # Words, and names and calls as in program text.
-        "named": flag(F.rlike(value, F.lit(r"^[$<{%]*[A-Za-z_]+([ ./:_-]+[A-Za-z_]+)*[(\[>}%]*.{0,2}$"))),
-        "key_before": flag(F.rlike("before", F.lit(KEY_WORDS + r"\W*(is|was)?\W*$"))),
+        "named": flag(F.rlike(value, F.lit(r"^[$<{%]*+[A-Za-z_]++(?:[ ./:-]++[A-Za-z_]++)*+[(\[>}%]*+.{0,2}$"))),
+        "key_before": flag(F.rlike("before", F.lit(KEY_WORDS + r"\W*+(?:(?:is|was)\W*+)?$"))),
         "other_before": flag(F.rlike("before", F.lit(OTHER_WORDS + r"\S*\W*$"))),
         "assigned": flag(F.rlike("before", F.lit(r"[=:]\s*[\"']?$"))),
         "equals": flag(F.rlike("before", F.lit(r"=\s*[\"']?$"))),
@@ -213,11 +213,12 @@ def scan(docs: DataFrame, path: str = "source", labelled: DataFrame | None = Non
     """Secrets in the texts of ``docs`` (``text`` and the ``path`` column).
 
     ``labelled`` has ``value``, ``before``, ``after``, ``path`` and ``label``;
-    by default it is planted in the corpus. Returns each distinct secret of each
-    distinct text once: ``text_key`` (``xxhash64`` of the text), ``value``,
-    ``start`` (of its first occurrence, from 1) and ``probability``. Null texts
-    hold nothing; equal texts give equal rows once; when the corpus is too
-    small to learn from, every candidate counts as a secret.
+    by default it is planted in the corpus. A value is a secret of a text if any
+    of its places there is judged one. Returns every place of every secret, once
+    for each distinct text: ``text_key`` (``xxhash64`` of the text), ``value``,
+    ``start`` (from 1) and ``probability`` (of this place, which can be below
+    ``threshold``). Null texts hold nothing; when the corpus is too small to
+    learn from, every candidate counts as a secret.
     """
     found = stage(candidates(docs, path), "secrets")
     dictionary = frequent_words(found)
@@ -227,9 +228,11 @@ def scan(docs: DataFrame, path: str = "source", labelled: DataFrame | None = Non
     else:
         featured = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(found, dictionary))
         judged = forest.transform(featured).withColumn("probability", vector_to_array("probability")[1])
-    return (judged.where(F.col("probability") >= threshold)
-            .groupBy("text_key", "value").agg(F.min("start").cast("long").alias("start"),
-                                              F.max("probability").alias("probability")))
+    # Equal texts are made one first, so that a group holds the places of a single text.
+    places = judged.groupBy("text_key", "value", "start").agg(F.max("probability").alias("probability"))
+    return (places.withColumn("highest", F.max("probability").over(Window.partitionBy("text_key", "value")))
+            .where(F.col("highest") >= threshold)
+            .select("text_key", "value", F.col("start").cast("long").alias("start"), "probability"))
 
 
 def mask_secrets(docs: DataFrame, path: str = "source") -> DataFrame:
