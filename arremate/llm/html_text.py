@@ -7,6 +7,10 @@ share of stop words are text. Short or unusual blocks stay open, and the second
 pass gives them the label of the nearest decided neighbour. An article or main
 element bounds that search: blocks outside it are boilerplate, and its own open
 blocks look at each other only.
+
+What marks a container as boilerplate by its class, id or role can be wrong about
+a wrapper. Long natural text well below such a container lifts the mark from all
+blocks that far down.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,11 +51,21 @@ HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 VOID = frozenset(("hr",))
 BOILERPLATE = frozenset("nav footer aside header form menu button dialog fieldset label legend option".split())
 #: Names in class, id or role that mark a part of the page as boilerplate.
-MARKED = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal
-    |nav\w*|menu|breadcrumbs?|pagination|pager|side-?bar|footer|masthead|header|toolbar|share|sharing|social|related|recommend\w*
-    |newsletter|subscribe|signup|login|comments?|commentlist|disqus|reply|respond|search|widget|alert|contentinfo|complementary)(?![a-z])
-    |\bhidden\b|display\s*:\s*none""".replace("\n    ", ""), re.I)
+MARKS = re.compile(
+    r"""ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|nav\w*|menu|breadcrumbs?|pagination
+    |pager|sidebar|footer|masthead|header|toolbar|share|sharing|social|related|recommend\w*|newsletter|subscribe|signup|login
+    |comments?|commentlist|disqus|reply|respond|search|widget|alert|contentinfo|complementary""".replace("\n    ", ""))
+#: What may stand beside them in a name. Others, as in has-sidebar, tell of the layout.
+BESIDE = frozenset("""
+site page main global top bottom left right primary secondary mobile desktop bar box area block section container wrapper
+inner content body list item items link links text title form button buttons icons posts articles slot unit
+""".split())
+#: Readers' comments are natural text too, so that their length says nothing against the mark.
+COMMENTS = frozenset(("comment", "comments", "commentlist", "disqus"))
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+UNMARKED, MARKED, CERTAIN = 0, 1, 2
+FAR = 2  # levels below a marked container from which long text can lift the mark
 
 LONG = 80  # characters from which a block is judged by its stop words
 STOP_SHARE = 0.12
@@ -58,11 +73,36 @@ LINK_SHARE = 0.5
 TEXT, OPEN, OTHER = 1, 0, -1
 
 
-def blocks_of(page: str) -> list[tuple[str, int, bool, bool, bool]]:
-    """(text, characters in links, inside boilerplate, inside an article, is a heading) in page order."""
+@lru_cache(10_000)
+def mark_of(attributes: str) -> int:
+    """Whether the attributes of an element mark it as boilerplate, and whether its text can lift the mark."""
+    mark = UNMARKED
+    for name, value in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'")
+        if name == "hidden" or name == "style" and NOT_SHOWN.search(value):
+            return CERTAIN
+        if name in ("class", "id", "role"):
+            for token in value.lower().replace("side-bar", "sidebar").split():
+                parts = [p for p in re.split("[-_]+", token) if p]
+                marks = [p for p in parts if MARKS.fullmatch(p)]
+                if marks and all(p in marks or p in BESIDE or p.isdigit() for p in parts):
+                    if not COMMENTS.isdisjoint(marks):
+                        return CERTAIN
+                    mark = MARKED
+    return mark
+
+
+def blocks_of(page: str) -> list[tuple[str, int, bool, bool, bool, tuple[int, int, bool] | None]]:
+    """(text, characters in links, inside boilerplate, inside an article, is a heading, mark) in page order.
+
+    The mark is that of the nearest container marked by its attributes, if these
+    alone make the block boilerplate: (place of the container, levels below it,
+    whether it stands in an article).
+    """
     out, parts, links = [], [], 0
-    stack: list[tuple[str, int]] = []  # open block elements and what they make of their text
-    state, in_link, heading, at = OPEN, False, False, 0
+    # Open block elements, what they make of their text, and the mark they are under.
+    stack: list[tuple[str, int, tuple[int, int, bool] | None]] = []
+    state, mark, in_link, heading, at = OPEN, None, False, False, 0
 
     def text_until(end: int) -> int:
         raw = page[at:end]
@@ -81,7 +121,7 @@ def blocks_of(page: str) -> list[tuple[str, int, bool, bool, bool]]:
         elif name in BLOCKS:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                out.append((text, links, state == OTHER, state == TEXT, heading))
+                out.append((text, links, state == OTHER, state == TEXT, heading, mark))
             parts, links = [], 0
             if m[2]:
                 for k in range(len(stack) - 1, -1, -1):
@@ -92,26 +132,29 @@ def blocks_of(page: str) -> list[tuple[str, int, bool, bool, bool]]:
                 if name in ("p", "li", "dd", "dt", "td", "th", "tr", "option") or name in HEADINGS:
                     if stack and stack[-1][0] == name:  # these close their own kind
                         stack.pop()
-                above = stack[-1][1] if stack else OPEN
+                above, over = stack[-1][1:] if stack else (OPEN, None)
+                under = over and (over[0], over[1] + 1, over[2])
+                in_article = over[2] if over else above == TEXT
+                found = mark_of(m[4]) if m[4].strip() and name not in ("html", "body") else UNMARKED
                 if name in ("article", "main"):
-                    kind = OTHER if above == OTHER and MARKED.search(m[4]) else TEXT
-                    if "comment" in m[4].lower():
-                        kind = OTHER
-                elif above == OTHER:
-                    kind = OTHER
-                elif (name in BOILERPLATE and not (name == "header" and above == TEXT)) or (
-                        name not in ("html", "body") and "=" in m[4] and MARKED.search(m[4])):
+                    kind = OTHER if above == OTHER and found or "comment" in m[4].lower() else TEXT
+                    under = None
+                elif above == OTHER and not over:
                     kind = OTHER
+                elif found == CERTAIN or name in BOILERPLATE and not (name == "header" and in_article):
+                    kind, under = OTHER, None
+                elif found:
+                    kind, under = OTHER, (m.start(), 0, in_article)
                 else:
                     kind = above
-                stack.append((name, kind))
-            state = stack[-1][1] if stack else OPEN
+                stack.append((name, kind, under))
+            state, mark = stack[-1][1:] if stack else (OPEN, None)
             heading = bool(stack) and stack[-1][0] in HEADINGS
     if at < len(page):
         links += text_until(len(page))
     text = " ".join(html.unescape("".join(parts)).split())
     if text:
-        out.append((text, links, state == OTHER, state == TEXT, heading))
+        out.append((text, links, state == OTHER, state == TEXT, heading, mark))
     return out
 
 
@@ -125,9 +168,17 @@ def first_pass(text: str, links: int, boilerplate: bool) -> int:
     return TEXT if sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words) else OPEN
 
 
+def without_wrong_marks(blocks: list[tuple]) -> list[tuple]:
+    """The blocks, with marks lifted from containers that hold long natural text far below."""
+    far = [b[5] is not None and b[5][1] >= FAR for b in blocks]
+    wrong = {b[5][0] for b, is_far in zip(blocks, far, strict=True) if is_far and first_pass(b[0], b[1], False) == TEXT}
+    return [(*b[:2], False, b[5][2], *b[4:]) if is_far and b[5][0] in wrong else b
+            for b, is_far in zip(blocks, far, strict=True)]
+
+
 def main_text(page: str | None) -> str:
     """Main text of one page; empty for a null or empty page or one without text."""
-    blocks = blocks_of(page or "")
+    blocks = without_wrong_marks(blocks_of(page or ""))
     inside = any(b[3] for b in blocks)
     labels = [first_pass(b[0], b[1], b[2] or inside and not b[3]) for b in blocks]
     final = list(labels)
