@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from arremate.llm.common import stage, table
 
 MOST_WORDS = 4
-SUFFIXES_PER_TASK = 2_000_000
+SUFFIXES_PER_TASK = 250_000
 #: Bits that tell frequent words or pairs: 16 MB.
 BITS = 1 << 27
 #: Bits of one value of Spark's bitmap aggregate.
