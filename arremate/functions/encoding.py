@@ -39,8 +39,9 @@ def decode_cp1252(content: Column) -> Column:
 
 
 def decode_text(content: Column, utf8: bool = False) -> Column:
-    """Decoded body; with ``utf8``, bodies that are valid UTF-8 are read as such."""
+    """Decoded body; with ``utf8``, bodies that are valid UTF-8 are read as such, without a byte-order mark."""
     if not utf8:
         return decode_cp1252(content)
     text = content.cast("string")
-    return F.when(F.is_valid_utf8(text), text).otherwise(decode_cp1252(content))
+    marked = F.when(text.startswith("\ufeff"), F.substring(text, 2, 1 << 30)).otherwise(text)
+    return F.when(F.is_valid_utf8(text), marked).otherwise(decode_cp1252(content))

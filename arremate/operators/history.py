@@ -156,6 +156,29 @@ def upsert_many(registry: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def registry_versions(registry: DataFrame, rows: DataFrame, run: Column, runs: Sequence[str]) -> DataFrame:
+    """The registry after each of several runs, in one pass: the registry columns and ``_run``.
+
+    ``run`` names the run of a row, ``runs`` all of them in time order. Each version equals
+    ``upsert_assets`` applied run by run: an asset's record stands from the run that lists it
+    until the next one that does.
+    """
+    names = F.array(*[F.lit(r) for r in runs])
+    stored = registry.select(*S.REGISTRY_COLUMNS, F.lit(0).alias("_at"))
+    listed = rows.select(S.KEY, *S.REGISTRY_ATTRS, F.col("observed_date").alias("first_seen"),
+                         F.col("observed_date").alias("last_seen"),
+                         F.array_position(names, run).cast("int").alias("_at"))
+    order = Window.partitionBy(S.KEY).orderBy("_at")
+    until = F.coalesce(F.lead("_at").over(order), F.lit(len(runs) + 1)) - 1
+    first = F.first("first_seen", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    since = F.greatest("_at", F.lit(1))
+    # Of rows stored twice, all but the last stand for no run.
+    return (stored.unionByName(listed).withColumns({"_until": until, "first_seen": first})
+            .where(F.col("_until") >= since)
+            .select(*S.REGISTRY_COLUMNS, F.explode(F.sequence(since, F.col("_until"))).alias("_at"))
+            .withColumn("_run", F.get(names, F.col("_at") - 1)).drop("_at"))
+
+
 def state_as_of(log: DataFrame, day) -> DataFrame:
     """Each asset's last logged values on or before ``day`` (a date or 'YYYY-MM-DD')."""
     return last_known_state(log.where(F.col("observed_date") <= F.lit(day).cast("date")))

@@ -21,6 +21,8 @@ money, percent, state, text, run clock) -> ``first_per_asset`` (dedup).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -280,13 +282,20 @@ def first_per_asset(union: DataFrame, *prefer: Column) -> DataFrame:
     A partial aggregate (``min`` of a struct led by the order) so each task
     keeps one candidate per asset before the shuffle; ``copies`` counts rows.
     """
-    order = ("source_ord", "chunk", "record_no", "fetch_id")
     rest = [c for c in S.SNAPSHOT_COLUMNS if c not in (S.KEY, "observed_at")]
-    first = [F.struct(p.isNull(), p).alias(f"_prefer{i}") for i, p in enumerate(prefer)]
     agg = union.groupBy(S.KEY, "observed_at").agg(
-        F.min(F.struct(*first, *order, *rest)).alias("_w"), F.count(F.lit(1)).alias("copies"))
+        F.min(_choice(prefer, rest)).alias("_w"), F.count(F.lit(1)).alias("copies"))
     return agg.select(S.KEY, "observed_at", "copies",
-                      *[F.col(f"_w.{c}").alias(c) for c in (*order, *rest)])
+                      *[F.col(f"_w.{c}").alias(c) for c in (*_ORDER, *rest)])
+
+
+_ORDER = ("source_ord", "chunk", "record_no", "fetch_id")
+
+
+def _choice(prefer: Sequence[Column], rest: Sequence[str] = ()) -> Column:
+    """What the smallest of an asset's records decides which one is kept: preferences, then the order of records."""
+    first = [F.struct(p.isNull(), p).alias(f"_prefer{i}") for i, p in enumerate(prefer)]
+    return F.struct(*first, *_ORDER, *rest)
 
 
 def snapshot_rows(first: DataFrame) -> DataFrame:
@@ -306,8 +315,11 @@ def cross_source_duplicates(union: DataFrame) -> DataFrame:
         F.col("_w.source").alias("winner_source"), "discount_spread")
 
 
-def quarantine(records: DataFrame, union: DataFrame) -> DataFrame:
-    """Data records of accepted files that give no snapshot row, with the reason."""
+def quarantine(records: DataFrame, union: DataFrame, *prefer: Column) -> DataFrame:
+    """Data records of accepted files that give no snapshot row, with the reason.
+
+    ``prefer`` must be what ``first_per_asset`` chose the snapshot rows by.
+    """
     key = _key_value(F.col("fields"), F.col("pos_numero_imovel"))
     reason = (F.when(F.col("rejected"), F.lit("file_rejected"))
               .when(F.col("too_many"), F.lit("too_many_fields"))
@@ -316,8 +328,7 @@ def quarantine(records: DataFrame, union: DataFrame) -> DataFrame:
     # Winners come from a partial aggregate; joining them back (adaptive
     # execution splits a hot asset's partition) never ranks all copies of one
     # asset inside a single task.
-    winners = union.groupBy(S.KEY, "observed_at").agg(
-        F.min(F.struct("source_ord", "chunk", "record_no", "fetch_id")).alias("_w"))
+    winners = union.groupBy(S.KEY, "observed_at").agg(F.min(_choice(prefer)).alias("_w"))
     dups = (union.select(S.KEY, "observed_at", "fetch_id", "record_no")
             .join(winners, [S.KEY, "observed_at"])
             .where((F.col("fetch_id") != F.col("_w.fetch_id"))
@@ -336,30 +347,59 @@ def stamp_runs(feed_files: DataFrame) -> DataFrame:
         .withColumn("observed_date", F.to_date("observed_at"))
 
 
-def ingest_report(feed_files: DataFrame, sources: DataFrame, files: DataFrame,
-                  keyed: DataFrame) -> DataFrame:
-    """Per run, source and chunk: failed, rejected or the number of keyed rows."""
+def ingest_report(feed_files: DataFrame, sources: DataFrame, files: DataFrame) -> DataFrame:
+    """Per run, source and chunk: failed, rejected or the number of keyed rows.
+
+    ``records`` counts the data records of the file, whatever became of them. Records are counted
+    inside each file's row, so every file is parsed once and nothing but counts is moved.
+    """
     man = manifest(feed_files)
     pairs = man.select("run_at", "chunk").distinct()
     listed = sources.select(F.array_sort(F.collect_list(F.struct("source_ord", "source"))))
     grid = pairs.select("run_at", "chunk", F.inline(listed.scalar()))
     attempts = man.groupBy("run_at", "source", "chunk").agg(
         F.countDistinct("attempt").alias("attempts"))
+    keyed = F.filter("records", lambda r: (F.size(r["fields"]) <= F.col("n_fields"))
+                     & _key_value(r["fields"], F.col("pos_numero_imovel")).isNotNull())
     status_of = files.select(
-        "run_at", "source", "chunk", "fetch_id",
+        "run_at", "source", "chunk", "fetch_id", F.size("records").alias("_records"), F.size(keyed).alias("_kept"),
         F.when(~F.col("has_key"), F.lit(STATUS_NO_KEY))
          .when(F.col("dup_names"), F.lit(STATUS_DUPLICATE))
          .otherwise(F.lit(STATUS_OK)).alias("status"))
-    kept = keyed.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("_kept"))
     out = (grid.join(attempts, ["run_at", "source", "chunk"], "left")
-           .join(status_of, ["run_at", "source", "chunk"], "left")
-           .join(kept, "fetch_id", "left"))
+           .join(status_of, ["run_at", "source", "chunk"], "left"))
     status = F.coalesce(F.col("status"), F.lit(STATUS_FAILED))
     return out.select(
         "run_at", "source", "chunk", status.alias("status"), "fetch_id",
         F.coalesce(F.col("attempts"), F.lit(0)).cast("int").alias("attempts"),
         F.when(status == STATUS_OK, F.coalesce(F.col("_kept"), F.lit(0)))
-         .otherwise(F.lit(0)).cast("bigint").alias("kept_rows"))
+         .otherwise(F.lit(0)).cast("bigint").alias("kept_rows"),
+        F.coalesce(F.col("_records"), F.lit(0)).cast("bigint").alias("records"))
+
+
+def money_values(keyed: DataFrame) -> DataFrame:
+    """Each money field that a keyed record's file has: its text and its value."""
+    fields = [F.when(F.col(f"pos_{c}") > 0, F.struct(F.lit(c).alias("field"), _field_of(c).alias("raw"), F.col(c).alias("value")))
+              for c in S.MONEY_COLUMNS]
+    return keyed.select("fetch_id", "record_no", F.inline(F.array_compact(F.array(*fields))))
+
+
+def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Assets whose row of a run differs between two ingests: ``added``, ``removed`` or ``changed``, and in what.
+
+    Values are those of ``new``, nulls where removed. Null equals null; numbers and text compare exactly.
+    """
+    key = [S.KEY, "observed_at"]
+    values = [c for c in S.SNAPSHOT_COLUMNS if c not in (*key, "observed_date")]
+    sides = [df.select(*key, F.struct(*values).alias(name)) for df, name in ((old, "_old"), (new, "_new"))]
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c)) for c in values]))
+    both = F.col("_old").isNotNull() & F.col("_new").isNotNull()
+    change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+              .when(F.size(differing) > 0, "changed"))
+    return (sides[0].join(sides[1], key, "full_outer").withColumn("change", change).where(F.col("change").isNotNull())
+            .select(*key, "change", F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("changed_fields"),
+                    *[F.col(f"_new.{c}").alias(c) for c in values]))
 
 
 def header_drift(files: DataFrame) -> DataFrame:

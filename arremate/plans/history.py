@@ -1,8 +1,8 @@
 """Change-log and registry jobs, as ``(spark, data_dir)`` queries and store jobs.
 
 The daily history job applies the newest snapshot to the change log and the
-registry (``update_history``); catching up on many archived runs applies them
-in one pass (``replay_history_daily``), which equals applying them one by one.
+registry (``update_history``); catching up on many archived runs works out their
+changes in one pass and commits them one by one (``replay_history_daily``).
 Jobs that write use a ``ListingStore`` below the session's shared folder
 (``spark.checkpoint.dir``) that starts from the stored log and registry of
 ``data_dir`` without modifying them.
@@ -18,7 +18,7 @@ from arremate.operators import history as H
 from arremate.operators import snapshots as snap
 from arremate.session import fresh_dir
 from arremate.sources import tables
-from arremate.sources.store import ListingStore
+from arremate.sources.store import RUNS_PER_PASS, ListingStore
 
 
 def open_store(spark: SparkSession, data_dir: str, root: str | None = None) -> ListingStore:
@@ -29,25 +29,13 @@ def open_store(spark: SparkSession, data_dir: str, root: str | None = None) -> L
         base_registry=tables.table_path(data_dir, "asset_meta"))
 
 
-def catch_up(store: ListingStore, snapshots: DataFrame, runs_per_batch: int | None = None
-             ) -> DataFrame:
+def catch_up(store: ListingStore, snapshots: DataFrame, runs_per_pass: int = RUNS_PER_PASS) -> DataFrame:
     """Apply every run of ``snapshots`` not yet in the store, oldest first.
 
-    With ``runs_per_batch`` unset all pending runs are applied in one pass
-    (one commit); with 1 they are applied and committed one at a time. A stop
-    part-way resumes at the first run not yet committed. Returns the log rows
-    appended by this call.
+    Each run gets its own log rows, registry version and commit, so a stop part-way
+    resumes at the first run not yet committed. Returns the log rows appended by this call.
     """
-    if runs_per_batch is None:
-        return store.apply_runs(snapshots)
-    labels = sorted(r[0] for r in snapshots.select(
-        F.date_format("observed_at", "yyyy-MM-dd HH:mm:ss.SSSSSS")).distinct().collect())
-    appended = None
-    for i in range(0, len(labels), runs_per_batch):
-        chunk = [F.lit(x).cast("timestamp_ntz") for x in labels[i:i + runs_per_batch]]
-        part = store.apply_runs(snapshots.where(F.col("observed_at").isin(*chunk)))
-        appended = part if appended is None else appended.unionByName(part)
-    return appended if appended is not None else store.spark.createDataFrame([], S.LOG_SCHEMA)
+    return store.apply_runs(snapshots, runs_per_pass=runs_per_pass)
 
 
 # ------------------------------------------------------------------ queries
@@ -108,15 +96,27 @@ def replay_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.changes_in_sequence(rows, state)
 
 
-def replay_history_daily(spark: SparkSession, data_dir: str, store_root: str | None = None,
-                         runs_per_batch: int | None = None) -> DataFrame:
+def replay_history_daily(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Bring a store up to date with every archived run; return the rows appended."""
+    return catch_up(open_store(spark, data_dir, store_root), tables.snapshots(spark, data_dir))
+
+
+def replay_registry(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write the registry as it stood after every archived run; return the newest version."""
+    store = open_store(spark, data_dir, store_root)
+    catch_up(store, tables.snapshots(spark, data_dir))
+    return store.registry()
+
+
+def registry_as_of(spark: SparkSession, data_dir: str, day: str = "2026-01-02", store_root: str | None = None) -> DataFrame:
+    """The registry as it stood on ``day``, read from the version kept for that day's newest run."""
     store = open_store(spark, data_dir, store_root)
-    return catch_up(store, tables.snapshots(spark, data_dir), runs_per_batch)
+    catch_up(store, tables.snapshots(spark, data_dir))
+    return store.registry(day)
 
 
-def replay_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry after every archived run is applied to the stored one."""
+def registry_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry after every archived run, worked out without writing anything."""
     rows = snap.distinct_rows(tables.snapshots(spark, data_dir), [
         S.KEY, "observed_at", "observed_date", *S.REGISTRY_ATTRS])
     return H.upsert_many(tables.asset_meta(spark, data_dir), rows)

@@ -3,24 +3,28 @@
 ``ingest_runs`` is the job: it parses every accepted file once, writes the
 parsed records to a staging folder below the store (cutting the lineage and
 surviving lost executors), then derives from that table the snapshot rows,
-the quarantined records and the ingest report, writes them, and commits the
-snapshots. The named queries expose each stage of the same plan.
+the quarantined records and the ingest report. The store keeps the last two
+with each run and publishes the snapshots. The named queries expose each stage of the same plan.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arremate import schema as S
+from arremate.functions.clock import brasilia_wall_clock
 from arremate.operators import ingest as I
 from arremate.operators import snapshots as snap
 from arremate.plans.history import catch_up, open_store
 from arremate.session import fresh_dir
 from arremate.sources import tables
-from arremate.sources.store import ListingStore
+from arremate.sources.store import ListingStore, run_folder, run_label
+
+# Chunks from this number on are lists that a source published after its main file.
+FIRST_SUPPLEMENT = 100
 
 
 @dataclass
@@ -41,7 +45,7 @@ class FeedStages:
         return I.snapshot_rows(self.first)
 
     def report(self) -> DataFrame:
-        return I.ingest_report(self.feed_files, self.sources, self.files, self.keyed)
+        return I.ingest_report(self.feed_files, self.sources, self.files)
 
     def quarantine(self) -> DataFrame:
         return I.quarantine(self.records, self.keyed)
@@ -56,36 +60,45 @@ class EmptyRunError(RuntimeError):
     """Every offered run yielded no snapshot row; nothing was published."""
 
 
+REPORT = ("run_at timestamp, source string, chunk int, status string, fetch_id bigint, attempts int, "
+          "kept_rows bigint, records bigint")
+QUARANTINE = "run_at timestamp, source string, chunk int, fetch_id bigint, record_no int, reason string, raw string"
+
+
 def ingest_runs(spark: SparkSession, feed_files: DataFrame, sources: DataFrame,
-                store: ListingStore, fail_on_empty: bool = True,
-                every_run: bool = False) -> DataFrame:
+                store: ListingStore, fail_on_empty: bool = True, every_run: bool = False,
+                utf8: bool = False, prefer: tuple[Column, ...] = ()) -> DataFrame:
     """Ingest every run of ``feed_files`` into ``store``; return the snapshot rows.
 
-    The store keeps the newest run of each date, or all with ``every_run``.
+    The store keeps the newest run of each date, or all with ``every_run``. It also keeps
+    the report and the quarantined records of each run (``ingest_output``) and whether the
+    run succeeded (``ingest_outcomes``): a run that yields no row has failed and is not
+    published, the others are. If no run yields a row the job fails, unless
+    ``fail_on_empty`` is off.
 
-    Runs that yield no row are not published (the report still lists their
-    files); if no run yields a row nothing is published and, with
-    ``fail_on_empty``, the job fails.
+    With ``utf8``, files in UTF-8 are read as such. ``prefer`` names what decides between
+    records of one asset before the order of sources does (see ``first_per_asset``).
     """
     staging = store._new_dir("staging")
-    parsed = FeedStages(feed_files, sources)
+    accepted = I.accepted_downloads(feed_files, sources)
     # Parse once: the per-file table (records nested, body dropped) is written
     # and every output reads it back.
-    parsed.files.drop("body_text").write.parquet(f"{staging}/files")
+    I.file_bodies(I.accepted_content(feed_files, accepted), utf8).drop("body_text").write.parquet(f"{staging}/files")
     files = spark.read.parquet(f"{staging}/files")
     records = I.feed_records(files)
     keyed = I.keyed_records(records)
-    rows = I.snapshot_rows(I.first_per_asset(keyed))
-    rows.write.parquet(f"{staging}/snapshots")
+    I.snapshot_rows(I.first_per_asset(keyed, *prefer)).write.parquet(f"{staging}/snapshots")
     written = spark.read.schema(S.SNAPSHOT_SCHEMA).parquet(f"{staging}/snapshots")
-    report = I.ingest_report(feed_files, sources, files.drop("records"), keyed)
-    report.write.parquet(f"{staging}/report")
-    I.quarantine(records, keyed).write.parquet(f"{staging}/quarantine")
-    if written.isEmpty():
-        if fail_on_empty:
-            raise EmptyRunError("no run yielded a snapshot row; nothing was published")
-        return written
-    store.write_snapshots(written, every_run=every_run)
+    run = run_folder(brasilia_wall_clock(F.col("run_at")))
+    filled = {r[0] for r in written.select(run_label("observed_at")).distinct().collect()}
+    offered = {r[0] for r in I.stamp_runs(feed_files).select(run_label("observed_at")).collect()}
+    store.record_ingest({r: r in filled for r in offered}, {
+        "report": I.ingest_report(feed_files, sources, files).withColumn("_run", run),
+        "quarantine": I.quarantine(records, keyed, *prefer).withColumn("_run", run)})
+    if filled:
+        store.write_snapshots(written, every_run=every_run)
+    elif fail_on_empty:
+        raise EmptyRunError("no run yielded a snapshot row; nothing was published")
     return written
 
 
@@ -130,15 +143,7 @@ def require_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and appraisal text of keyed records parsed into numbers."""
-    keyed = stages(spark, data_dir).keyed
-    parts = [
-        keyed.where(F.col(f"pos_{c}") > 0).select(
-            "fetch_id", F.col("record_no").cast("int"), F.lit(c).alias("field"),
-            F.get(F.col("fields"), F.col(f"pos_{c}") - 1).alias("raw"),
-            F.col(c).alias("value"))
-        for c in S.MONEY_COLUMNS
-    ]
-    return parts[0].unionByName(parts[1])
+    return I.money_values(stages(spark, data_dir).keyed).withColumn("record_no", F.col("record_no").cast("int"))
 
 
 def normalize_percent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,15 +196,51 @@ def cross_source_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.cross_source_duplicates(stages(spark, data_dir).keyed)
 
 
-def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data records that give no snapshot row, with the reason."""
-    return stages(spark, data_dir).quarantine() \
-        .withColumn("record_no", F.col("record_no").cast("int"))
+def quarantine_feed_rows(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Data records that give no snapshot row, with the reason, as kept beside the snapshots."""
+    store = ListingStore(spark, store_root or fresh_dir(spark, "store"))
+    ingest_runs(spark, tables.feed_files(spark, data_dir), tables.feed_sources(spark, data_dir), store, fail_on_empty=False)
+    return store.ingest_output("quarantine", QUARANTINE)
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, source and chunk: failed, rejected, or how many keyed rows."""
-    return stages(spark, data_dir).report()
+    return stages(spark, data_dir).report().drop("records")
+
+
+def run_outcomes(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """What became of every file and record of each run, later lists included, read from what the store kept."""
+    store = ListingStore(spark, store_root or fresh_dir(spark, "store"))
+    ingest_runs(spark, tables.feed_files(spark, data_dir, supplements=True), tables.feed_sources(spark, data_dir),
+                store, fail_on_empty=False)
+    return outcomes_of(store)
+
+
+def outcomes_of(store: ListingStore) -> DataFrame:
+    """Per run, source and chunk of a store's ingests: the download, and its records by what became of them."""
+    reasons = ("file_rejected", "too_many_fields", "no_key", "duplicate")
+    left_out = store.ingest_output("quarantine", QUARANTINE).groupBy("fetch_id").agg(
+        *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
+    ok = [r for r, outcome in store.ingest_outcomes().items() if outcome == "ok"]
+    counts = [F.coalesce(r, F.lit(0)).alias(r) for r in reasons]
+    return (store.ingest_output("report", REPORT)
+            .where((F.col("chunk") < FIRST_SUPPLEMENT) | (F.col("attempts") > 0))
+            .join(left_out, "fetch_id", "left")
+            .select("run_at", "source", "chunk", "status", "attempts", "fetch_id", "records", *counts,
+                    run_label(brasilia_wall_clock(F.col("run_at"))).isin(*ok).alias("run_ok"))
+            .withColumn("published", F.col("records") - sum((F.col(r) for r in reasons), F.lit(0)))
+            .select("run_at", "source", "chunk", "status", "attempts", "fetch_id", "records", "published", *reasons, "run_ok"))
+
+
+def reprocess_feeds(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Ingest all runs again with later lists, UTF-8 read as such and the highest discount winning; return what changes."""
+    root = store_root or fresh_dir(spark, "store")
+    sources = tables.feed_sources(spark, data_dir)
+    old = ingest_runs(spark, tables.feed_files(spark, data_dir), sources, ListingStore(spark, f"{root}/before"),
+                      fail_on_empty=False)
+    new = ingest_runs(spark, tables.feed_files(spark, data_dir, supplements=True), sources,
+                      ListingStore(spark, f"{root}/after"), fail_on_empty=False, utf8=True, prefer=(-F.col("desconto"),))
+    return I.compare_snapshots(old, new)
 
 
 def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,6 +276,13 @@ def daily_run(spark: SparkSession, data_dir: str, store_root: str | None = None)
     return store.apply_runs(landed)
 
 
+def published_snapshot(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Publish the newest archived run as a store's latest snapshot and read it back; no rows without a run."""
+    store = ListingStore(spark, store_root or fresh_dir(spark, "store"))
+    newest = snap.latest_snapshot(tables.snapshots(spark, data_dir))
+    return store.latest_snapshot() if store.write_snapshots(newest) else newest
+
+
 def latest_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest run among the landed feed files, as a snapshot."""
     return snap.latest_snapshot(stages(spark, data_dir).snapshot_rows())

@@ -10,9 +10,10 @@ writes new ones. Nothing is ever deleted or overwritten.
 Layout below ``root``::
 
     snapshots/<write id>/_part=<date or run>/part-*.parquet  one folder per date
-    log/<write id>/part-*.parquet                         log rows of applied runs
-    registry/<write id>/part-*.parquet                    one full registry version
+    log/<write id>/_run=<run>/part-*.parquet              log rows of one applied run
+    registry/<write id>/_run=<run>/part-*.parquet         the registry after that run
     state/<write id>/part-*.parquet                       last logged values per asset
+    ingest/<write id>/<report or quarantine>/_run=<run>/  what became of a run's files
     _commits/part-*.json                                  commit entries
 
 The store may start from an existing change log and registry (``base_log``,
@@ -27,7 +28,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +37,7 @@ from arremate import schema as S
 from arremate.operators import history as H
 
 _TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_FOLDER_FORMAT = "yyyyMMdd-HHmmss-SSSSSS"
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -47,8 +49,12 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("snapshot_path", T.StringType()),
     T.StructField("outputs", T.MapType(T.StringType(), T.StringType())),
     T.StructField("state_path", T.StringType()),
+    T.StructField("status", T.StringType()),
 ])
 
+# Runs whose changes are worked out together. Each is committed by itself.
+RUNS_PER_PASS = 64
+
 STATE_SCHEMA = T.StructType([f for f in S.LOG_SCHEMA.fields if f.name != "observed_date"])
 
 
@@ -61,6 +67,16 @@ def run_label(c) -> F.Column:
     return F.date_format(c, _TS_FORMAT)
 
 
+def run_folder(c) -> F.Column:
+    """Run time as the name of the folder that holds the run's rows."""
+    return F.date_format(c, _FOLDER_FORMAT)
+
+
+def _folder_of(label: str) -> str:
+    """The folder name for a run label: ``2026-01-02 08:00:00.000000`` is ``20260102-080000-000000``."""
+    return label.replace("-", "").replace(":", "").replace(" ", "-").replace(".", "-")
+
+
 def run_time(label: str) -> F.Column:
     return F.lit(label).cast("timestamp_ntz")
 
@@ -99,7 +115,8 @@ class ListingStore:
         full = [{f.name: r.get(f.name) for f in COMMIT_SCHEMA.fields} for r in rows]
         (self.spark.createDataFrame(full, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").json(self._commit_dir()))
-        self._commit_cache = None
+        if self._commit_cache is not None:
+            self._commit_cache += [Row(**r) for r in full]
 
     def _new_dir(self, kind: str) -> str:
         return f"{self.root}/{kind}/{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:12]}"
@@ -111,12 +128,13 @@ class ListingStore:
 
         With ``every_run`` each run gets its own folder instead (a landing area
         for streams, where no run may be dropped). Returns the dates written.
-        Rows are deduplicated per asset and run.
+        Rows are deduplicated per asset and run. Once everything is written, one commit makes the
+        runs visible and, if the newest stored run is among them, publishes it as the latest snapshot.
         """
         rows = rows.select(*S.SNAPSHOT_COLUMNS)
         if every_run:
             keep = rows.distinct()
-            part = F.date_format("observed_at", "yyyyMMdd-HHmmss-SSSSSS")
+            part = run_folder("observed_at")
         else:
             newest_per_date = rows.groupBy("observed_date").agg(
                 F.max("observed_at").alias("observed_at"))
@@ -139,7 +157,12 @@ class ListingStore:
         entries = [{"kind": "snapshot", "observed_date": r._d, "runs": list(r._runs),
                     "snapshot_path": f"{target}/_part={r._part}"}
                    for r in sorted(per_part, key=lambda r: r._runs[0])]
-        self._commit(entries)
+        if entries:
+            newest = max(entries, key=lambda e: e["runs"][-1])
+            published = self.commits("latest")
+            if not published or newest["runs"][-1] >= published[-1].runs[-1]:
+                entries.append(dict(newest, kind="latest"))
+            self._commit(entries)
         return sorted({e["observed_date"] for e in entries})
 
     def snapshot_paths(self, every_run: bool = False) -> list[str]:
@@ -159,41 +182,60 @@ class ListingStore:
         return self.spark.read.schema(S.SNAPSHOT_SCHEMA).parquet(*paths)
 
     def latest_snapshot(self) -> DataFrame:
-        """The newest committed run; raises when the store holds none."""
-        paths = self.snapshot_paths()
-        if not paths:
-            raise FileNotFoundError(f"no snapshot committed under {self.root}")
-        last = self.spark.read.schema(S.SNAPSHOT_SCHEMA).parquet(paths[-1])
-        newest = last.select(F.max("observed_at")).scalar()
-        return last.where(F.col("observed_at") == newest).distinct()
+        """The published snapshot; raises when the store holds none."""
+        published = self.commits("latest")
+        if not published:
+            raise FileNotFoundError(f"no snapshot published under {self.root}")
+        return self.spark.read.schema(S.SNAPSHOT_SCHEMA).parquet(published[-1].snapshot_path)
+
+    # ---------------------------------------------------------------- ingest
+
+    def record_ingest(self, outcomes: dict[str, bool], outputs: dict[str, DataFrame]) -> None:
+        """Keep what became of each run's files: ``outcomes`` tells for every run label whether it gave rows.
+
+        ``outputs`` are tables with a column ``_run`` naming the run's folder, such as the ingest report.
+        """
+        paths = {}
+        for name, df in outputs.items():
+            paths[name] = f"{self._new_dir('ingest')}/{name}"
+            df.write.partitionBy("_run").parquet(paths[name])
+        self._commit([{"kind": "ingest", "runs": [run], "status": "ok" if ok else "failed", "outputs": paths}
+                      for run, ok in sorted(outcomes.items())])
+
+    def ingest_outcomes(self) -> dict[str, str]:
+        """``ok`` or ``failed`` for every run label, as last ingested."""
+        return {c.runs[0]: c.status for c in self.commits("ingest")}
+
+    def ingest_output(self, name: str, schema: str) -> DataFrame:
+        """A table kept by :meth:`record_ingest`, with the rows of every run as last ingested."""
+        newest = {c.runs[0]: c.outputs[name] for c in self.commits("ingest") if name in c.outputs}
+        out = self.spark.createDataFrame([], schema)
+        for path in dict.fromkeys(newest.values()):
+            folders = [_folder_of(run) for run, p in newest.items() if p == path]
+            stored = self.spark.read.schema(f"{schema}, _run string").parquet(path)
+            out = out.unionByName(stored.where(F.col("_run").isin(*folders)).drop("_run"))
+        return out
 
     # ------------------------------------------------------- log and registry
 
     def log(self) -> DataFrame:
-        """The change log: the base log plus every committed batch of runs."""
-        parts = []
-        if self.base_log:
-            parts.append(missing_numbers_as_null(self.spark.read.parquet(self.base_log), S.LOG_COLUMNS))
-        paths = [c.log_path for c in self.commits("runs") if c.log_path]
-        if paths:
-            parts.append(self.spark.read.schema(S.LOG_SCHEMA).parquet(*paths))
-        if not parts:
-            return self.spark.createDataFrame([], S.LOG_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """The change log: the base log plus the rows of every applied run."""
+        appended = self.appended_log()
+        if not self.base_log:
+            return appended
+        return missing_numbers_as_null(self.spark.read.parquet(self.base_log), S.LOG_COLUMNS).unionByName(appended)
 
     def appended_log(self) -> DataFrame:
         """Log rows appended through this store (the base log excluded)."""
-        paths = [c.log_path for c in self.commits("runs") if c.log_path]
-        if not paths:
-            return self.spark.createDataFrame([], S.LOG_SCHEMA)
-        return self.spark.read.schema(S.LOG_SCHEMA).parquet(*paths)
+        return self._log_of(self.commits("runs"))
+
+    def registry(self, day: str | None = None) -> DataFrame:
+        """The newest registry version, or the one after the newest run on or before ``day`` ('YYYY-MM-DD').
 
-    def registry(self) -> DataFrame:
-        """The newest committed registry version (else the base registry)."""
-        versions = [c.registry_path for c in self.commits("runs") if c.registry_path]
+        Without such a run it is the base registry.
+        """
+        versions = [c.registry_path for c in self.commits("runs")
+                    if c.registry_path and (day is None or c.observed_date <= day)]
         if versions:
             return self.spark.read.schema(S.REGISTRY_SCHEMA).parquet(versions[-1])
         if self.base_registry:
@@ -203,14 +245,27 @@ class ListingStore:
     def last_state(self) -> DataFrame:
         """Each asset's last logged values.
 
-        Every commit stores this small table (one row per asset) beside the
-        registry, so a daily run reads it instead of scanning the whole log;
-        before the first commit it is derived from the base log.
+        The last run of every pass stores this small table (one row per asset), so a
+        daily run reads it instead of scanning the whole log. Log rows committed after
+        it, by a pass that was stopped, are added; before the first commit it is
+        derived from the base log.
         """
-        states = [c.state_path for c in self.commits("runs") if c.state_path]
-        if states:
-            return self.spark.read.schema(STATE_SCHEMA).parquet(states[-1])
-        return H.last_known_state(self.log())
+        runs = self.commits("runs")
+        stored = [i for i, c in enumerate(runs) if c.state_path]
+        if not stored:
+            return H.last_known_state(self.log())
+        state = self.spark.read.schema(STATE_SCHEMA).parquet(runs[stored[-1]].state_path)
+        later = [c for c in runs[stored[-1] + 1:] if c.log_path]
+        if not later:
+            return state
+        return H.last_known_state(state.unionByName(self._log_of(later).drop("observed_date")))
+
+    def _log_of(self, entries: list) -> DataFrame:
+        """Log rows that the given commits made visible."""
+        paths = [c.log_path for c in entries if c.log_path]
+        if not paths:
+            return self.spark.createDataFrame([], S.LOG_SCHEMA)
+        return self.spark.read.schema(S.LOG_SCHEMA).parquet(*paths)
 
     def applied_runs(self) -> set[str]:
         """Labels of runs present in the log or committed to the store."""
@@ -237,26 +292,27 @@ class ListingStore:
         return sorted({r for c in self.commits("rejected") for r in c.runs})
 
     def apply_runs(self, rows: DataFrame, side_outputs: dict | None = None,
-                   set_stale_aside: bool = False) -> DataFrame:
-        """Apply snapshot runs in time order: append their changes, upsert the registry.
+                   set_stale_aside: bool = False, runs_per_pass: int = RUNS_PER_PASS) -> DataFrame:
+        """Apply snapshot runs in time order: append their changes, write the registry after each.
 
         ``rows`` may hold one or many runs. Runs already applied are skipped, so
         a rerun changes nothing; a run older than the newest applied one is
         rejected: with ``set_stale_aside`` it is recorded (``rejected_runs``) and the
-        others are applied, else nothing is and the call fails. All pending runs are compared in one pass, their log rows go
-        to one new folder (none when nothing changed), the registry gets one
-        new version, and one commit entry makes both visible. Returns the log
-        rows appended by this call, read back from the store.
-
-        ``side_outputs`` maps a name to a function of (pending snapshot rows,
-        prior log state); each result is written and committed with the runs,
-        so a rerun after a stop neither loses nor repeats it.
+        others are applied, else nothing is and the call fails. The changes of
+        ``runs_per_pass`` runs are worked out together and written in a folder per run;
+        then each run is committed by itself, oldest first, so that after a stop the
+        rerun goes on with the first run that is missing. Returns the log rows
+        appended by this call, read back from the store.
+
+        ``side_outputs`` maps a name to a function of (snapshot rows of the runs,
+        prior log state); the rows it returns for each run, told by their ``observed_at``,
+        are committed with that run, so a rerun after a stop neither loses nor repeats them.
         """
-        offered = sorted(r[0] for r in rows.select(run_label(F.col("observed_at")))
-                         .distinct().collect())
+        dates = {r.run: r.day for r in rows.groupBy(run_label(F.col("observed_at")).alias("run")).agg(
+            F.max(F.col("observed_date").cast("string")).alias("day")).collect()}
         applied = self.applied_runs()
         newest = max(applied) if applied else None
-        pending = [r for r in offered if r not in applied]
+        pending = [r for r in sorted(dates) if r not in applied]
         stale = [r for r in pending if newest is not None and r < newest]
         if stale and set_stale_aside:
             if new := sorted(set(stale) - set(self.rejected_runs())):
@@ -264,28 +320,36 @@ class ListingStore:
             pending = [r for r in pending if r not in stale]
         elif stale:
             raise StaleRunError(f"runs older than the newest applied run {newest}: {stale}")
-        if not pending:
-            return self.spark.createDataFrame([], S.LOG_SCHEMA)
-        batch = rows.where(F.col("observed_at").isin(*[run_time(r) for r in pending]))
-        batch = batch.select(*S.SNAPSHOT_COLUMNS).distinct()
+        for i in range(0, len(pending), runs_per_pass):
+            self._apply(rows, {r: dates[r] for r in pending[i:i + runs_per_pass]}, side_outputs or {})
+        return self._log_of([c for c in self.commits("runs") if c.runs[0] in pending])
+
+    def _apply(self, rows: DataFrame, runs: dict[str, str], side_outputs: dict) -> None:
+        """Write the log rows and registry versions of ``runs`` (label to date) in one pass, then commit each."""
+        batch = rows.where(F.col("observed_at").isin(*[run_time(r) for r in runs]))
         state = self.last_state()
-        changes = H.changes_in_sequence(batch.select(*S.LOG_COLUMNS), state)
-        log_dir = self._new_dir("log")
-        changes.write.parquet(log_dir)
+        log_dir, registry_dir, state_dir = (self._new_dir(kind) for kind in ("log", "registry", "state"))
+        logged = self._write_by_run(H.changes_in_sequence(batch.select(*S.LOG_COLUMNS).distinct(), state), log_dir)
         written = self.spark.read.schema(S.LOG_SCHEMA).parquet(log_dir)
-        has_rows = not written.isEmpty()
-        registry_dir = self._new_dir("registry")
-        H.upsert_many(self.registry(), batch).write.parquet(registry_dir)
-        state_dir = self._new_dir("state")
-        H.last_known_state(state.unionByName(written.drop("observed_date"))) \
-            .write.parquet(state_dir)
-        written_outputs = {}
-        for name, build in (side_outputs or {}).items():
-            out_dir = self._new_dir(name)
-            build(batch, state).write.parquet(out_dir)
-            written_outputs[name] = out_dir
-        self._commit([{"kind": "runs", "runs": pending,
-                       "log_path": log_dir if has_rows else None,
-                       "registry_path": registry_dir, "state_path": state_dir,
-                       "outputs": written_outputs}])
-        return written
+        if len(runs) == 1:
+            versions = H.upsert_many(self.registry(), batch).withColumn("_run", F.lit(_folder_of(*runs)))
+        else:
+            versions = H.registry_versions(self.registry(), batch, run_folder("observed_at"), [_folder_of(r) for r in runs])
+        versions.write.partitionBy("_run").parquet(registry_dir)
+        H.last_known_state(state.unionByName(written.select(*STATE_SCHEMA.names))).write.parquet(state_dir)
+        outputs = {}
+        for name, build in side_outputs.items():
+            path = self._new_dir(name)
+            for folder in self._write_by_run(build(batch.select(*S.SNAPSHOT_COLUMNS).distinct(), state), path):
+                outputs.setdefault(folder, {})[name] = f"{path}/_run={folder}"
+        for run, day in runs.items():
+            folder = _folder_of(run)
+            self._commit([{"kind": "runs", "runs": [run], "observed_date": day,
+                           "log_path": f"{log_dir}/_run={folder}" if folder in logged else None,
+                           "registry_path": f"{registry_dir}/_run={folder}",
+                           "state_path": state_dir if run == max(runs) else None, "outputs": outputs.get(folder)}])
+
+    def _write_by_run(self, df: DataFrame, path: str) -> set[str]:
+        """Write a folder for each ``observed_at``; return the names of those that hold rows."""
+        df.withColumn("_run", run_folder("observed_at")).write.partitionBy("_run").parquet(path)
+        return {r[0] for r in self.spark.read.schema("_run string").parquet(path).distinct().collect()}

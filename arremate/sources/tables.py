@@ -61,6 +61,7 @@ def search_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_specs")
 
 
-def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The download manifest with file bodies."""
-    return read_table(spark, data_dir, "feed_files")
+def feed_files(spark: SparkSession, data_dir: str, supplements: bool = False) -> DataFrame:
+    """The download manifest with file bodies; with ``supplements``, also the lists that followed later."""
+    names = ["feed_files", *["feed_supplements"] * supplements]
+    return spark.read.parquet(*[table_path(data_dir, name) for name in names])

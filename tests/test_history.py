@@ -136,11 +136,11 @@ def test_catch_up_run_by_run_equals_one_pass_on_real_tables(spark):
     d = sf_dir("sf0.001")
     one_pass = PH.replay_rows(spark, d)
     store = PH.open_store(spark, d)
-    appended = PH.catch_up(store, tables.snapshots(spark, d), runs_per_batch=7)
+    appended = PH.catch_up(store, tables.snapshots(spark, d), runs_per_pass=7)
     got, cols = spark_rows(appended)
     want, _ = spark_rows(one_pass.select(*cols))
     assert_same_rows(got, want)
-    assert sorted(store.registry().collect()) == sorted(PH.replay_registry(spark, d).collect())
+    assert sorted(store.registry().collect()) == sorted(PH.registry_rows(spark, d).collect())
 
 
 def test_stream_survives_a_restart(spark):
@@ -211,3 +211,46 @@ def test_runs_of_one_date_are_all_kept_when_asked_for(spark):
     assert store.snapshots().count() == 1
     assert sorted((r.numero_imovel, r.preco) for r in store.snapshots(every_run=True).collect()) == [
         ("a", 1.0), ("a", 5.0), ("b", 2.0)]
+
+
+def test_a_stopped_catch_up_goes_on_with_the_first_missing_run(spark, monkeypatch):
+    rows = snapshot_rows(spark, CASES)
+    store = fresh_store(spark)
+    commit, done = ListingStore._commit, []
+
+    def stop_after_two(self, entries):
+        if len(done) == 2:
+            raise RuntimeError("stopped between two commits")
+        done.append(entries)
+        commit(self, entries)
+
+    monkeypatch.setattr(ListingStore, "_commit", stop_after_two)
+    with pytest.raises(RuntimeError):
+        store.apply_runs(rows)
+    monkeypatch.setattr(ListingStore, "_commit", commit)
+    again = ListingStore(spark, store.root)
+    assert [c.runs[0][:10] for c in again.commits("runs")] == ["2024-01-01", "2024-01-02"]
+    assert all(r.observed_at.day == 3 for r in again.apply_runs(rows).collect())
+    assert [len(c.runs) for c in again.commits("runs")] == [1, 1, 1]
+    assert logged_days(again.log()) == LOGGED
+    reg = {r.numero_imovel: r for r in again.registry().collect()}
+    assert {k: (r.first_seen.day, r.last_seen.day) for k, r in reg.items()} == SEEN
+
+
+def test_every_stored_registry_version_equals_applying_the_runs_up_to_it(spark):
+    rows = snapshot_rows(spark, CASES)
+    store, daily = fresh_store(spark), fresh_store(spark)
+    store.apply_runs(rows.unionByName(rows))
+    for d in (1, 2, 3):
+        daily.apply_runs(rows.where(F.col("observed_at") == F.lit(day(d))))
+        assert sorted(store.registry(f"2024-01-0{d}").collect()) == sorted(daily.registry().collect())
+    assert sorted(store.registry("2024-12-31").collect()) == sorted(store.registry().collect())
+    assert store.registry("2023-12-31").count() == 0
+
+
+def test_registry_as_of_a_day_ignores_later_runs(spark):
+    for folder in ("sf0.001", "odd"):
+        d = sf_dir(folder)
+        kept = tables.snapshots(spark, d).where("observed_date <= date'2026-01-02'")
+        want = H.upsert_many(tables.asset_meta(spark, d), kept)
+        assert sorted(PH.registry_as_of(spark, d).collect(), key=repr) == sorted(want.collect(), key=repr)
