@@ -18,10 +18,11 @@ from arremate import schema as S
 from arremate.functions.clock import brasilia_wall_clock
 from arremate.operators import ingest as I
 from arremate.operators import snapshots as snap
+from arremate.operators.large_files import large_file_snapshots
 from arremate.plans.history import catch_up, open_store
 from arremate.session import fresh_dir
 from arremate.sources import tables
-from arremate.sources.store import ListingStore, run_folder, run_label
+from arremate.sources.store import FOLDER_FORMAT, ListingStore, run_folder, run_label
 
 # Chunks from this number on are lists that a source published after its main file.
 FIRST_SUPPLEMENT = 100
@@ -102,6 +103,16 @@ def ingest_runs(spark: SparkSession, feed_files: DataFrame, sources: DataFrame,
     return written
 
 
+def ingest_large_lists(spark: SparkSession, folder: str, store_root: str) -> DataFrame:
+    """Ingest list files that hold all states at once, one per run in a folder ``run=<yyyyMMdd-HHmmss-SSSSSS>``.
+
+    Each file is read in as many parts as its size asks for. Returns the stored snapshots.
+    """
+    store = ListingStore(spark, store_root)
+    store.write_snapshots(large_file_snapshots(spark, folder, FOLDER_FORMAT), every_run=True)
+    return store.snapshots(every_run=True)
+
+
 # ------------------------------------------------------------------ queries
 
 def scan_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ from arremate import schema as S
 from arremate.operators import history as H
 
 _TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-_FOLDER_FORMAT = "yyyyMMdd-HHmmss-SSSSSS"
+FOLDER_FORMAT = "yyyyMMdd-HHmmss-SSSSSS"
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -69,7 +69,7 @@ def run_label(c) -> F.Column:
 
 def run_folder(c) -> F.Column:
     """Run time as the name of the folder that holds the run's rows."""
-    return F.date_format(c, _FOLDER_FORMAT)
+    return F.date_format(c, FOLDER_FORMAT)
 
 
 def _folder_of(label: str) -> str:
