@@ -1,293 +1,320 @@
 """Text probabilities by context-tree weighting over byte contexts.
 
-Each byte of a word is coded as eight binary decisions. For every decision there is a
-node for the bytes before it at each depth from zero to ``DEPTH``; its
-Krichevsky-Trofimov estimate is mixed with that of the deeper nodes by how well
-either explains the training text. Contexts begin at the start of a word, so a
-word's code length depends on the word alone. Two deeper contexts end the tree:
-the whole word, and the whole word in texts of one language, told by frequent
-short words. Each adds its counts to what the shallower contexts expect, and a
-text weighs the languages by how well they predict it.
-
-Counts run over all training texts. Texts are first turned into dictionaries of
-distinct words, one per file split, and counts travel to the texts by way of
-these, not with every occurrence. The tree keeps at most ``MAX_GRAMS`` byte
-sequences, the most frequent ones, which bounds what is sent to the tasks.
+Each byte is coded as eight binary decisions. For every decision there is a node for the
+bytes before it at each depth up to ``DEPTH``, across the borders of words; the
+Krichevsky-Trofimov estimate of each node is mixed with those of its deeper nodes by how
+well either explains the training texts.
+
+What is counted grows with the corpus and is never held in one place. Texts are put
+together in blocks of bounded size. Each block sends its distinct byte sequences, sorted
+and compressed, to the tasks that own their last two context bytes, and with them all
+nodes from there on. These add up the counts of all blocks, weigh their part of the tree
+and send every block the code lengths of its sequences. Token counts travel the same way.
+Only the nodes of the two lowest depths, a table of fixed size, are known to all tasks.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arremate.llm.common import WORD, ascii_lower, stage, table
-
-DEPTH = 4  # at most 7, as a sequence with its byte must fit in 64 bits
-MAX_GRAMS = 400_000
-SPACE, END = 0x20, 0x0A
-START = int.from_bytes(bytes([SPACE] * DEPTH), "big")
-WORDS = re.compile(WORD)
-#: Frequent short words by language; those of two languages tell nothing. Other texts form a kind of their own.
-FREQUENT = (
-    "the and of to in is that it for as was with be by on not he his but at are this have from or had an they which one",
-    "der die und das von den zu mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass sie",
-    "le et les des en un du une que est pour qui dans par plus pas au sur ne se ce il sont avec ou aux leur mais elle nous",
-    "el los las y del que una por con para su al lo como más pero sus le ya este si porque esta entre cuando muy sin sobre",
-)
-KINDS = len(FREQUENT) + 1
-_times = Counter(w for words in FREQUENT for w in words.split())
-KIND_OF = {w: k for k, words in enumerate(FREQUENT) for w in words.split() if _times[w] == 1}
-FREQUENT_ONCE = frozenset(KIND_OF)
-TEXT_END = chr(END)  # stands for the end of a text among the words, none of which holds it
-COUNTS = [f"n{k}" for k in range(KINDS)]
-
-
-def words_of(text: str | None) -> list[str]:
-    return WORDS.findall(ascii_lower(text or ""))
-
-
-def kind_of(words: list[str]) -> int:
-    """The language of which a text uses most frequent words, or the last kind if it uses none."""
-    found = Counter(KIND_OF[w] for w in FREQUENT_ONCE.intersection(words))
-    return min(found, key=lambda k: (-found[k], k)) if found else KINDS - 1
-
-
-def byte_sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(context and byte as one integer, number of the word) for all bytes of all words and the space after each."""
-    raw = [w.encode("utf-8", "surrogatepass") for w in words]
-    size = np.fromiter(map(len, raw), np.int64, len(raw)) + 1
-    text = np.frombuffer(b" ".join(raw) + b" ", np.uint8).astype(np.uint64)
-    at = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)  # place within the word
-    out = text.copy()
-    for back in range(1, DEPTH + 1):
-        before = np.full(len(text), SPACE, np.uint64)
-        before[back:] = text[:-back]
-        out |= np.where(at >= back, before, np.uint64(SPACE)) << (8 * back)
-    return out, np.repeat(np.arange(len(raw)), size)
-
-
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """Stirling's series, after moving the argument up by eight."""
-    shift = sum(np.log(x + i) for i in range(8))
-    y = x + 8
-    return (y - .5) * np.log(y) - y + .5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - shift
-
-
-class ContextTree:
-    """A weighted context tree, built from counted byte sequences and then fixed."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        inner_keys, inner_log = np.empty(0, np.uint64), np.empty(0)
-        byte, context = grams & 0xFF, grams >> 8
-        for depth in range(DEPTH, -1, -1):
-            short = context & ((1 << 8 * depth) - 1)
-            # Equal contexts and bytes first, so that the eight decisions work on fewer rows.
-            short, where = np.unique(short << 8 | byte, return_inverse=True)
-            weight = np.bincount(where, counts)
-            keys, ones, total = [], [], []
-            for bit in range(8):
-                symbol, above = short & 0xFF, short >> 8
-                node = above << 8 | (1 << bit | symbol >> (8 - bit))  # the decisions so far, led by a 1
-                k, where = np.unique(node, return_inverse=True)
-                keys.append(k)
-                total.append(np.bincount(where, weight))
-                ones.append(np.bincount(where, weight * (symbol >> (7 - bit) & 1)))
-            keys, ones, total = map(np.concatenate, (keys, ones, total))
-            order = np.argsort(keys)
-            keys, ones, total = keys[order], ones[order], total[order]
-            estimate = _log_gamma(ones + .5) + _log_gamma(total - ones + .5) - np.log(np.pi) - _log_gamma(total + 1)
-            if depth == DEPTH:
-                weighted, own = estimate, np.ones(len(keys))
-            else:  # half the node's own estimate, half the product of the nodes one byte deeper
-                parent = (inner_keys >> 8 & ((1 << 8 * depth) - 1)) << 8 | inner_keys & 0xFF
-                deeper = np.bincount(np.searchsorted(keys, parent), inner_log, len(keys))
-                weighted = np.logaddexp(estimate, deeper) - np.log(2)
-                own = np.exp(estimate - np.log(2) - weighted)
-            self.levels.append((keys, (ones + .5) / (total + 1), own))
-            inner_keys, inner_log = keys, weighted
-        self._known, self._value = np.empty(0, np.uint64), np.empty(0)
-
-    def _measure(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of each byte in its context."""
-        out = np.zeros(len(grams))
-        byte, context = grams & 0xFF, grams >> 8
-        for bit in range(8):
-            prefix = 1 << bit | byte >> (8 - bit)
-            one = np.full(len(grams), np.nan)
-            for depth, (keys, estimate, own) in zip(range(DEPTH, -1, -1), self.levels, strict=True):
-                node = (context & ((1 << 8 * depth) - 1)) << 8 | prefix
-                k = np.minimum(np.searchsorted(keys, node), max(0, len(keys) - 1))
-                seen = keys[k] == node if len(keys) else np.zeros(len(node), bool)
-                # A context that training never met leaves the decision to the shorter ones.
-                mixed = np.where(np.isnan(one), estimate[k], own[k] * estimate[k] + (1 - own[k]) * one) if len(keys) else one
-                one = np.where(seen, mixed, one)
-            one = np.where(np.isnan(one), .5, one)
-            out += np.log10(np.where(byte >> (7 - bit) & 1, one, 1 - one))
-        return out
+from arremate.llm.common import stage, table
 
-    def bytes_log10(self, grams: np.ndarray) -> np.ndarray:
-        """As :meth:`_measure`, remembering sequences met before."""
-        k = np.minimum(np.searchsorted(self._known, grams), max(0, len(self._known) - 1))
-        new = np.unique(grams[self._known[k] != grams] if len(self._known) else grams)
-        if len(new):
-            if len(self._known) > 4 * MAX_GRAMS:
-                self._known, self._value = self._known[:0], self._value[:0]
-                new = np.unique(grams)
-            keys = np.concatenate([self._known, new])
-            order = np.argsort(keys, kind="stable")
-            self._value = np.concatenate([self._value, self._measure(new)])[order]
-            self._known = keys[order]
-            k = np.searchsorted(self._known, grams)
-        return self._value[k]
-
-    def words_log10(self, words: list[str]) -> np.ndarray:
-        """log10 probability of each word and the space after it."""
-        if not words:
-            return np.empty(0)
-        grams, owner = byte_sequences(words)
-        return np.bincount(owner, self.bytes_log10(grams), len(words))
-
-    def end_log10(self) -> float:
-        """log10 probability that a text ends instead of going on with a word."""
-        return float(self.bytes_log10(np.array([START << 8 | END], np.uint64))[0])
-
-
-def _dictionaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Distinct words of each file split with their training counts by kind of text."""
-    held, trained, every = None, [Counter() for _ in range(KINDS)], set()
-
-    def out() -> Iterator[pd.DataFrame]:
-        words = list(every.union(*trained))
-        for a in range(0, len(words), 100_000):
-            some = words[a:a + 100_000]
-            yield pd.DataFrame({"split": held, "word": some} | {
-                name: [counts.get(w, 0) for w in some] for name, counts in zip(COUNTS, trained, strict=True)})
+DEPTH = 7  # at most 7, as a sequence with its byte must fit in 64 bits
+END = 0xFF  # ends a text; no byte of UTF-8
+BLOCK_BYTES = 8_000_000
+#: Fewest parts that sequences are dealt into, by their last two context bytes.
+PARTS = 64
+WORD_PARTS = 16
 
-    for rows in batches:
-        for split, part in rows.groupby("split", sort=False):
-            if split != held:
-                yield from out()
-                held, trained, every = split, [Counter() for _ in range(KINDS)], set()
-            for text, learn in zip(part["text"], part["training"], strict=True):
-                words = words_of(text)
-                if learn:
-                    kind = trained[kind_of(words)]
-                    kind.update(words)
-                    kind[TEXT_END] += 1
-                else:
-                    every.update(words)
-    yield from out()
-
-
-def _sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        grams, owner = byte_sequences(rows["word"].tolist())
-        grams, where = np.unique(grams, return_inverse=True)
-        yield pd.DataFrame({"gram": grams.view(np.int64), "n": np.bincount(where, rows["n"].to_numpy(float)[owner]).astype(np.int64)})
+BYTE = np.uint64(255)
+
+
+# ------------------------------------------------------------- packed arrays
+
+def pack(values: np.ndarray) -> bytes:
+    """An array as compressed bytes; its first bytes hold the item count. Bytes of equal weight stand together."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, dtype: type) -> np.ndarray:
+    n, width = int.from_bytes(packed[:8], "little"), np.dtype(dtype).itemsize
+    planes = np.frombuffer(pa.decompress(packed[8:], n * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(dtype).ravel()
+
+
+def pack_sorted(keys: np.ndarray) -> bytes:
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, np.uint64), dtype=np.uint64)
 
 
-def train(vocabulary: DataFrame, texts: int) -> ContextTree:
-    """Build the tree from training words (``word``, ``n``) of ``texts`` texts.
+# ------------------------------------------------------------------- the tree
 
-    Where there are more than ``MAX_GRAMS`` byte sequences, those below a
-    count are left to the shorter contexts.
+def sequences(text: bytes) -> np.ndarray:
+    """For each byte: the bytes before it, the nearest in the highest place, and itself in the lowest.
+
+    Before the beginning of a text all bytes are ``END``.
+    """
+    now = np.frombuffer(text, np.uint8)
+    keys, back, over = now.astype(np.uint64), now, np.zeros(len(now), bool)
+    for place in range(7, 7 - DEPTH, -1):
+        back = np.concatenate([np.full(min(1, len(back)), END, np.uint8), back[:-1]])
+        back[over] = END
+        over = back == END
+        keys |= back.astype(np.uint64) << np.uint64(8 * place)
+    return keys
+
+
+def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the Krichevsky-Trofimov probability of so many zeros and ones."""
+    def log_gamma(x: np.ndarray) -> np.ndarray:
+        small, x = np.log(x * (x + 1) * (x + 2) * (x + 3)), x + 4
+        return (x - 0.5) * np.log(x) - x + np.log(2 * np.pi) / 2 + 1 / (12 * x) - small
+
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+
+
+def low_nodes(pairs: np.ndarray) -> np.ndarray:
+    """Probability of a one at every decision (column) after every byte (row), from contexts of no byte and one byte.
+
+    ``pairs`` counts each byte after each other one, 256 by 256.
+    """
+    ones, all_ = np.zeros((256, 256)), np.zeros((256, 256))
+    following = np.arange(256)
+    for k in range(8):
+        node = (256 | following) >> (8 - k)
+        for counts, used in ((all_, following >= 0), (ones, following >> (7 - k) & 1 == 1)):
+            np.add.at(counts.T, node[used], pairs.T[used])
+    own = _log_estimate((all_ - ones).sum(0), ones.sum(0))
+    deeper = _log_estimate(all_ - ones, ones).sum(0)
+    weight = np.exp(own - np.logaddexp(own, deeper))
+    return weight * (ones.sum(0) + 0.5) / (all_.sum(0) + 1) + (1 - weight) * (ones + 0.5) / (all_ + 1)
+
+
+def code_lengths(keys: np.ndarray, counts: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """log10 probability of the last byte of each sequence after the bytes before it.
+
+    ``keys`` are distinct, sorted and hold all sequences that share their last two context bytes with any
+    of them; ``counts`` tell how often each occurs in training.
     """
-    grams = stage(vocabulary.mapInPandas(_sequences, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "text-model")
-    levels = {r[0]: r[1] for r in grams.groupBy(F.floor(F.log2("n")).alias("level")).count().collect()}
-    least, kept = 64, 0
-    while least > 0 and kept + levels.get(least - 1, 0) <= MAX_GRAMS:
-        least -= 1
-        kept += levels.get(least, 0)
-    rows = grams.where(F.col("n") >= F.lit(float(2 ** least))).toPandas().sort_values("gram")
-    # The end of a text stands where a word could begin.
-    return ContextTree(np.append(rows["gram"].to_numpy(np.int64).view(np.uint64), np.uint64(START << 8 | END)),
-                       np.append(rows["n"].to_numpy(float), texts))
-
-
-class TextModel:
-    """Word probabilities: the context tree, then counts of whole words, then counts by kind of text."""
-
-    def __init__(self, tree: ContextTree, words: np.ndarray, once: np.ndarray, distinct: int, ends: np.ndarray):
-        # ``words``: training words by kind; ``once``: how many words were met once, per kind and over all.
-        self.tree, self.ends = tree, ends.astype(float)
-        self.size = words + ends
-        self.vocabulary = distinct + int(ends.sum() > 0)
-        # Words met once tell how often the next one will be new.
-        self.fresh, self.fresh_all = once[:-1] + 1.0, 3.0 * once[-1] + 1.0
-        self.prior = np.log10((ends + 1) / (ends + 1).sum())
-
-    def mixed(self, counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
-        """log10 probability of tokens by kind, from their counts by kind and what the tree expects (log10)."""
-        total = self.size.sum()
-        whole = (counts.sum(1) + self.fresh_all * 10 ** expected) / (total + self.fresh_all)
-        return np.log10((counts + self.fresh * whole[:, None]) / (self.size + self.fresh))
-
-    def score(self, texts: pd.Series, words: list[str], counts: np.ndarray) -> pd.DataFrame:
-        """Scores of texts whose distinct words are ``words``, met ``counts`` times in training."""
-        place = dict(zip(words, range(len(words)), strict=True))
-        by_kind, total = self.mixed(counts, self.tree.words_log10(words)), counts.sum(1)
-        end = self.mixed(self.ends[None, :], np.array([self.tree.end_log10()]))[0]
-        base, base_end = np.log10(total + 1), np.log10(self.ends.sum() + 1)
-        room, out = np.log10(self.size.sum() + self.vocabulary), []
-        for text in texts:
-            found = words_of(text)
-            at = np.fromiter(map(place.__getitem__, found), np.int64, len(found))
-            joint = self.prior + by_kind[at].sum(0) + end
-            log10 = joint.max() + np.log10((10 ** (joint - joint.max())).sum())
-            size = len((text or "").encode("utf-8", "surrogatepass"))
-            out.append((len(found) + 1, int((total[at] > 0).sum() + (self.ends.sum() > 0)),
-                        base[at].sum() + base_end - (len(found) + 1) * room, log10, -log10 / np.log10(2) / max(1, size)))
-        return pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score", "bits_per_byte"])
+    following, total = (keys & BYTE).astype(np.int64), np.zeros(len(keys))
+    for k in range(8):
+        # In the order of decision node, then context, every node of every depth is one run of rows.
+        node = (256 | following) >> (8 - k)
+        order = np.argsort(node.astype(np.uint8), kind="stable")
+        node, one, count, context = node[order], (following >> (7 - k) & 1)[order], counts[order], keys[order]
+        apart, new = context[1:] ^ context[:-1], node[1:] != node[:-1]
+        depths, deeper = [], None
+        for depth in range(DEPTH, 1, -1):
+            begins = np.flatnonzero(np.r_[True, new | (apart >> np.uint64(8 * (8 - depth)) != 0)])
+            n, ones = np.add.reduceat(count, begins), np.add.reduceat(count * one, begins)
+            own = _log_estimate(n - ones, ones)
+            if deeper is None:
+                weight, mixed = np.ones(len(begins)), own
+            else:
+                below = np.add.reduceat(deeper[1], np.searchsorted(deeper[0], begins))
+                both = np.logaddexp(own, below)
+                weight, mixed = np.exp(own - both), both - np.log(2)
+            deeper = begins, mixed
+            rows = np.diff(np.r_[begins, len(keys)])
+            depths.append((rows, weight, (ones + 0.5) / (n + 1)))
+        rest, chance = np.ones(len(keys)), np.zeros(len(keys))
+        for rows, weight, estimate in reversed(depths):
+            share = rest * np.repeat(weight, rows)
+            chance += share * np.repeat(estimate, rows)
+            rest -= share
+        # Where training never came to a decision after these two bytes, the lower nodes tell.
+        chance = np.where(np.repeat(n > 0, depths[-1][0]), chance, low[(context >> np.uint64(56)).astype(np.int64), node])
+        total[order] += np.log10(np.where(one == 1, chance, 1 - chance))
+    return total
+
+
+# --------------------------------------------------------------------- blocks
+
+BLOCK = "block long, doc_ids array<long>, training array<boolean>, text binary, length long, tokens long, pairs array<struct<pair: int, n: long>>"
+
+
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts of one task in blocks: lower-cased, words parted by one space, each text followed by ``END``."""
+    def block(number: int, docs: list, training: list, texts: list[bytes]) -> pd.DataFrame:
+        text = b"".join(texts)
+        used = np.frombuffer(b"".join([t for t, use in zip(texts, training, strict=True) if use]), np.uint8).astype(np.int64)
+        before = np.r_[END, used[:-1]] if len(used) else used
+        pairs = np.bincount(before << 8 | used, minlength=1)
+        found = np.flatnonzero(pairs)
+        # Words and ends: one more than there are spaces, and another one in texts that are not empty.
+        tokens = int(((used == 32) | (used == END)).sum() + ((used == END) & (before != END)).sum())
+        return pd.DataFrame({"block": [number], "doc_ids": [docs], "training": [training],
+                             "text": [pa.compress(text, "zstd", asbytes=True)], "length": [len(text)], "tokens": [tokens],
+                             "pairs": [[{"pair": p, "n": n} for p, n in zip(found.tolist(), pairs[found].tolist(), strict=True)]]})
+
+    docs, training, texts, size = [], [], [], 0
+    for rows in batches:
+        for number, doc, use, text in rows.itertuples(index=False):
+            if not texts:
+                first = number
+            texts.append(b" ".join((text or b"").replace(b"\xff", b"?").lower().split()) + b"\xff")
+            docs.append(None if pd.isna(doc) else int(doc))
+            training.append(bool(use))
+            size += len(texts[-1])
+            if size >= BLOCK_BYTES:
+                yield block(first, docs, training, texts)
+                docs, training, texts, size = [], [], [], 0
+    if texts:
+        yield block(first, docs, training, texts)
+
+
+class _Tokens:
+    """The tokens of a block: distinct ones, and which one stands at each place. The end of a text is ``END``."""
+
+    def __init__(self, text: bytes):
+        found = text.replace(b"\xff", b" \xff ").split()
+        number = {word: i for i, word in enumerate(dict.fromkeys(found))}
+        self.at = np.fromiter(map(number.__getitem__, found), np.int64, len(found))
+        self.ends = self.at == number[b"\xff"]
+        keys = np.fromiter(map(xxhash.xxh64_intdigest, number), np.uint64, len(number))
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    def texts(self) -> np.ndarray:
+        """The number of the text that each token belongs to."""
+        return np.cumsum(self.ends) - self.ends
+
+
+def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Sequences go by their last two context bytes."""
+    return ((keys >> np.uint64(48)) * np.uint64(40503) % np.uint64(65537) % np.uint64(parts)).astype(np.int64)
+
+
+REQUEST = "part int, block long, keys binary, counts binary"
+
+
+def _requests(parts: int):
+    """The distinct sequences and tokens of each block with their training counts, by the part that owns them."""
+    def dealt(block: int, keys: np.ndarray, counts: np.ndarray, part: np.ndarray) -> Iterator[tuple]:
+        order = np.argsort(part, kind="stable")
+        cuts = np.flatnonzero(np.r_[True, np.diff(part[order]) != 0, True])
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            own = order[a:b]
+            yield int(part[own[0]]), block, pack_sorted(keys[own]), pack(counts[own].astype(np.uint32))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for block, training, packed, length in rows.itertuples(index=False):
+                text, use = pa.decompress(packed, length, "zstd", asbytes=True), np.asarray(training, bool)
+                ends = np.flatnonzero(np.frombuffer(text, np.uint8) == END) + 1
+                at = sequences(text)
+                used, times = np.unique(at[np.repeat(use, np.diff(ends, prepend=0))], return_counts=True)
+                at.sort()
+                keys = at[np.r_[True, at[1:] != at[:-1]]]
+                counts = np.zeros(len(keys), np.int64)
+                counts[np.searchsorted(keys, used)] = times
+                del at
+                out = list(dealt(block, keys, counts, _part_of(keys, parts)))
+                tokens = _Tokens(text)
+                counts = np.bincount(tokens.at, use[tokens.texts()], len(tokens.keys))[tokens.order]
+                out += dealt(block, tokens.keys, counts, -1 - (tokens.keys % np.uint64(WORD_PARTS)).astype(np.int64))
+                yield pd.DataFrame(out, columns=["part", "block", "keys", "counts"])
+
+    return run
+
+
+ANSWER = "part int, block long, known binary, distinct long"
+
+
+def _answers(low: np.ndarray):
+    """Add up the counts of one part and tell every block what it asked for: code lengths, or the counts of tokens."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        asked = [unpack_sorted(k) for k in rows["keys"]]
+        keys = np.unique(np.concatenate(asked))
+        counts = np.zeros(len(keys))
+        places = [np.searchsorted(keys, k) for k in asked]
+        for place, packed in zip(places, rows["counts"], strict=True):
+            counts[place] += unpack(packed, np.uint32)
+        part = int(rows["part"].iloc[0])
+        known = counts if part < 0 else code_lengths(keys, counts, low).astype(np.float32)
+        return pd.DataFrame({"part": part, "block": rows["block"], "known": [pack(known[p]) for p in places],
+                             "distinct": [int((counts > 0).sum()) if part < 0 else 0, *[0] * (len(rows) - 1)]})
+
+    return run
+
+
+SCORED = ("doc_id long, training boolean, n_tokens long, n_known long, base_sum double, score double, "
+          "bits_per_byte double, distinct long")
+
+
+def _scores(parts: int):
+    """Sum up what the answers say about the texts of one block."""
+    def gathered(answers: pd.DataFrame, part: np.ndarray, dtype: type) -> np.ndarray:
+        out = np.zeros(len(part))
+        order = np.argsort(part, kind="stable")
+        known = {int(p): k for p, k in zip(answers["part"], answers["known"], strict=True)}
+        present = part[order][np.flatnonzero(np.r_[True, np.diff(part[order]) != 0])]
+        out[order] = np.concatenate([unpack(known[int(p)], dtype) for p in present])
+        return out
+
+    def run(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        (block,) = blocks.itertuples(index=False)
+        text = pa.decompress(block.text, block.length, "zstd", asbytes=True)
+        ends = np.flatnonzero(np.frombuffer(text, np.uint8) == END) + 1
+        sizes = np.diff(ends, prepend=0)
+        at = sequences(text)
+        order = np.argsort(at)
+        at = at[order]
+        begins = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+        lengths = gathered(answers, _part_of(at[begins], parts), np.float32)
+        score = np.bincount(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order],
+                            np.repeat(lengths, np.diff(np.r_[begins, len(at)])), len(sizes))
+        del at, order
+        tokens = _Tokens(text)
+        counts = np.zeros(len(tokens.keys))
+        counts[tokens.order] = gathered(answers, -1 - (tokens.keys % np.uint64(WORD_PARTS)).astype(np.int64), np.float64)
+        owner, times = tokens.texts(), counts[tokens.at]
+        return pd.DataFrame({
+            "doc_id": pd.array(block.doc_ids, "Int64"), "training": block.training, "n_tokens": np.bincount(owner),
+            "n_known": np.bincount(owner, times > 0).astype(np.int64), "base_sum": np.bincount(owner, np.log10(times + 1)),
+            "score": score, "bits_per_byte": -score / np.log10(2) / sizes,
+            "distinct": [int(answers["distinct"].sum()), *[0] * (len(sizes) - 1)]})
+
+    return run
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Score every text with a model of those for which ``training`` holds or is null.
 
-    ``docs`` has ``doc_id`` and ``text`` and is read from files; further columns
-    are ignored. Tokens are words of lower-cased (A-Z) text and one end; a null
-    text is empty. Returns one row per input row: ``doc_id``, ``training``,
-    ``n_tokens``, ``n_known`` (tokens met in training), ``train_tokens``,
-    ``base_score`` (log10 probability by add-one token counts), ``score`` (by
-    the context tree) and ``bits_per_byte``.
+    ``docs`` has ``doc_id`` and ``text``; further columns are ignored. Tokens are words of
+    lower-cased (A-Z) text and one end; a null text is empty, and white space between words counts as
+    one space. Returns one row per input row: ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens met
+    in training), ``train_tokens``, ``base_score`` (log10 probability by add-one token counts), ``score`` (by
+    the context tree) and ``bits_per_byte``. An empty table gives no rows.
     """
-    # Both passes see the same splits, so each finds the dictionary made from its own texts.
-    split = F.xxhash64(F.input_file_name(), F.input_file_block_start())
-    texts = docs.select(split.alias("split"), F.col("doc_id").cast("long"), "text",
-                        F.coalesce(training, F.lit(True)).alias("training"))
-    same = Window.partitionBy("word")  # as many rows as there are splits, at most
-    words = stage(texts.select("split", "text", "training")
-                  .mapInPandas(_dictionaries, "split long, word string, " + ", ".join(f"{c} long" for c in COUNTS))
-                  .select("split", "word", *[F.sum(c).over(same).alias(c) for c in COUNTS],
-                          (F.row_number().over(same.orderBy("split")) == 1).alias("first")), "text-model")
-    n = sum((F.col(c) for c in COUNTS), F.lit(0))
-    met = words.where(F.col("first") & (n > 0)).withColumn("n", n)
-    vocabulary = met.where(F.col("word") != TEXT_END)
-    sums = vocabulary.agg(*[F.sum(c) for c in COUNTS], *[F.count_if(F.col(c) == 1) for c in COUNTS],
-                          F.count_if(F.col("n") == 1), F.count(F.lit(1))).first()
-    sums = np.array([x or 0 for x in sums], np.int64)
-
-    end = met.where(F.col("word") == TEXT_END).select(*COUNTS).first()
-    ends = np.array(end or [0] * KINDS, np.int64)
-    tree = train(vocabulary.select("word", "n"), int(ends.sum()))
-    model = TextModel(tree, sums[:KINDS], sums[KINDS:2 * KINDS + 1], int(sums[-1]), ends)
-    sent = docs.sparkSession.sparkContext.broadcast(model)  # MAX_GRAMS bounds it
-
-    def score(part: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        known = known.drop_duplicates("word")
-        scores = sent.value.score(part["text"], known["word"].tolist(), known[COUNTS].to_numpy(float))
-        return pd.concat([part[["doc_id", "training"]].reset_index(drop=True), scores], axis=1).assign(
-            train_tokens=int(sent.value.size.sum()))
-
-    return (texts.groupBy("split").cogroup(words.select("split", "word", *COUNTS).groupBy("split"))
-            .applyInPandas(score, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, "
-                                  "base_score double, score double, bits_per_byte double"))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
+                        F.coalesce(training, F.lit(True)).alias("training"), F.col("text").cast("binary"))
+    blocks = stage(texts.mapInPandas(_blocks, BLOCK), "text-blocks")
+    size = blocks.agg(F.count(F.lit(1)), F.sum("tokens")).first()
+    parts, tokens = min(1 << 16, max(PARTS, size[0])), size[1] or 0
+    pairs = np.zeros(1 << 16)
+    for pair, n in blocks.select(F.inline("pairs")).groupBy("pair").agg(F.sum("n")).collect():  # 65,536 rows at most
+        pairs[pair] = n
+    low = docs.sparkSession.sparkContext.broadcast(low_nodes(pairs.reshape(256, 256)))
+    requests = blocks.select("block", "training", "text", "length").mapInPandas(_requests(parts), REQUEST)
+    answers = requests.groupBy("part").applyInPandas(lambda rows: _answers(low.value)(rows), ANSWER)
+    scored = stage(blocks.select("block", "doc_ids", "training", "text", "length").groupBy("block")
+                   .cogroup(answers.groupBy("block")).applyInPandas(_scores(parts), SCORED), "text-scores")
+    distinct = scored.agg(F.sum("distinct")).first()[0] or 0
+    room = F.log10(F.lit(float(tokens + distinct + 1)))
+    return scored.select("doc_id", "training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+                         (F.col("base_sum") - F.col("n_tokens") * room).alias("base_score"), "score", "bits_per_byte")
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
