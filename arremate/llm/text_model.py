@@ -38,12 +38,24 @@ BYTE = np.uint64(255)
 
 # ------------------------------------------------------------- packed arrays
 
+#: Texts are written once and moved once, so they are worth a little more time.
+TEXT_CODEC = pa.Codec("zstd", compression_level=6)
+#: Bits of a code length that are dropped: 16 remain for its digits, about five decimal ones.
+DROPPED = np.uint32(8)
+
+
 def pack(values: np.ndarray) -> bytes:
     """An array as compressed bytes; its first bytes hold the item count. Bytes of equal weight stand together."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
     return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
+def rounded(lengths: np.ndarray) -> np.ndarray:
+    """Code lengths as 32-bit numbers, rounded to the digits that are kept."""
+    bits = lengths.astype(np.float32).view(np.uint32) + (np.uint32(1) << (DROPPED - np.uint32(1)))
+    return (bits >> DROPPED << DROPPED).view(np.float32)
+
+
 def unpack(packed: bytes, dtype: type) -> np.ndarray:
     n, width = int.from_bytes(packed[:8], "little"), np.dtype(dtype).itemsize
     planes = np.frombuffer(pa.decompress(packed[8:], n * width, "zstd", asbytes=True), np.uint8)
@@ -155,7 +167,7 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Words and ends: one more than there are spaces, and another one in texts that are not empty.
         tokens = int(((used == 32) | (used == END)).sum() + ((used == END) & (before != END)).sum())
         return pd.DataFrame({"block": [number], "doc_ids": [docs], "training": [training],
-                             "text": [pa.compress(text, "zstd", asbytes=True)], "length": [len(text)], "tokens": [tokens],
+                             "text": [TEXT_CODEC.compress(text, asbytes=True)], "length": [len(text)], "tokens": [tokens],
                              "pairs": [[{"pair": p, "n": n} for p, n in zip(found.tolist(), pairs[found].tolist(), strict=True)]]})
 
     docs, training, texts, size = [], [], [], 0
@@ -242,7 +254,7 @@ def _answers(low: np.ndarray):
         for place, packed in zip(places, rows["counts"], strict=True):
             counts[place] += unpack(packed, np.uint32)
         part = int(rows["part"].iloc[0])
-        known = counts if part < 0 else code_lengths(keys, counts, low).astype(np.float32)
+        known = counts if part < 0 else rounded(code_lengths(keys, counts, low))
         return pd.DataFrame({"part": part, "block": rows["block"], "known": [pack(known[p]) for p in places],
                              "distinct": [int((counts > 0).sum()) if part < 0 else 0, *[0] * (len(rows) - 1)]})
 
