@@ -115,3 +115,47 @@ def price_drop_digests(alerts: DataFrame, subscriptions: DataFrame, latest: Data
             .agg(F.sort_array(F.collect_set("spec_id")).alias("spec_ids"), *[F.max(c).alias(c) for c in facts]))
     return told.join(latest.select(S.KEY, "uf", "cidade", "link"), S.KEY).select(
         "channel", "address", S.KEY, "spec_ids", *facts, "uf", "cidade", "link")
+
+
+def similar_listings(listings: DataFrame, count: int = 5) -> DataFrame:
+    """For every priced listing the ``count`` closest in price among those of its city and kind.
+
+    The kind is the first word of the description. Listings of one price level stand together, and only
+    the first few of a level can be among the closest; so a listing is compared with a few neighbouring
+    levels, however many listings its city has. Equal gaps are ordered by asset number.
+    """
+    kind = F.nullif(F.lower(F.regexp_extract("descricao", r"(\p{L}+)", 1)), F.lit(""))
+    group = ["uf", "cidade", "kind"]
+    priced = (listings.where(F.abs("preco") < float("inf"))
+              .select(S.KEY, "uf", "cidade", kind.alias("kind"), "preco", "link"))
+    same_price = Window.partitionBy(*group, "preco").orderBy(S.KEY)
+    first = priced.withColumn("_n", F.row_number().over(same_price)).where(F.col("_n") <= count + 1)
+    levels = first.groupBy(*group, "preco").agg(F.collect_list(F.struct(
+        F.col(S.KEY).alias("similar"), F.col("preco").alias("similar_preco"), F.col("link").alias("similar_link"))).alias("_level"))
+    around = Window.partitionBy(*group).orderBy("preco").rowsBetween(-count, count)
+    levels = levels.withColumn("_near", F.flatten(F.collect_list("_level").over(around)))
+    own, near = priced.alias("own"), levels.alias("near")
+    same = [F.col(f"own.{c}").eqNullSafe(F.col(f"near.{c}")) for c in (*group, "preco")]
+    others = F.filter("near._near", lambda x: x["similar"] != F.col(f"own.{S.KEY}"))
+    ranked = F.slice(F.array_sort(F.transform(others, lambda x: F.struct(
+        F.abs(x["similar_preco"] - F.col("own.preco")).alias("price_gap"), x["similar"].alias("similar"),
+        x["similar_preco"].alias("similar_preco"), x["similar_link"].alias("similar_link")))), 1, count)
+    return (own.join(near, same).select(f"own.{S.KEY}", "own.kind", "own.preco", F.posexplode(ranked).alias("_at", "_s"))
+            .select(S.KEY, (F.col("_at") + 1).cast("int").alias("position"), "kind", "preco", "_s.similar",
+                    "_s.similar_preco", "_s.price_gap", "_s.similar_link"))
+
+
+def listing_facts(latest: DataFrame, registry: DataFrame, full_log: DataFrame, drops: DataFrame, stints: DataFrame,
+                  sources: DataFrame) -> DataFrame:
+    """The latest listings, each with its region, time on offer, price path and current stage's start."""
+    first_price = full_log.where(F.col("preco").isNotNull()).groupBy(S.KEY).agg(F.min_by("preco", "observed_at").alias("first_price"))
+    cuts = drops.groupBy(S.KEY).agg(F.count(F.lit(1)).alias("price_cuts"))
+    since = stints.groupBy(S.KEY).agg(F.max("started_at").alias("stage_since"))
+    facts = latest.withColumn("source", strip_space(F.col("uf"))).join(sources.select("source", "region"), "source", "left")
+    for known in (registry.select(S.KEY, "first_seen"), first_price, cuts, since):
+        facts = facts.join(known, S.KEY, "left")
+    change = F.when(F.col("first_price") != 0, 100 * (F.col("preco") - F.col("first_price")) / F.col("first_price"))
+    return facts.select(
+        S.KEY, "uf", "region", "cidade", "bairro", "preco", "valor_avaliacao", "desconto", "modalidade", "link", "first_seen",
+        F.date_diff("observed_date", "first_seen").alias("days_listed"), "first_price", change.alias("price_change_pct"),
+        F.coalesce("price_cuts", F.lit(0)).alias("price_cuts"), "stage_since")

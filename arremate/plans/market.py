@@ -10,7 +10,7 @@ from arremate.operators import browse as B
 from arremate.operators import market as M
 from arremate.operators.snapshots import latest_snapshot
 from arremate.operators.stats import exact_median
-from arremate.plans import ingest, lifecycle
+from arremate.plans import history, ingest, lifecycle
 from arremate.session import fresh_dir
 from arremate.sources import tables
 
@@ -24,7 +24,7 @@ def asset_lookup(spark: SparkSession, data_dir: str, asset: str | None = None) -
     if asset is None:
         prices = log.groupBy(S.KEY).agg(F.countDistinct("preco").alias("_n"))
         top = (latest_snapshot(snapshots, []).join(prices, S.KEY, "left")
-               .orderBy(F.desc_nulls_last("_n"), S.KEY).select(S.KEY).first())
+               .orderBy(F.coalesce("_n", F.lit(0)).desc(), S.KEY).select(S.KEY).first())
         asset = top[0] if top else None
     record = B.asset_record(latest_snapshot(snapshots), asset).withColumn("seq", F.lit(0))
     rows = record.unionByName(B.asset_log(log, asset), allowMissingColumns=True)
@@ -70,10 +70,28 @@ def wait_or_buy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_drop_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Today's price falls per recipient, written with each recipient's rows together and read back."""
+    """Today's price falls per recipient, written as one file for each and read back."""
     digests = M.price_drop_digests(
         lifecycle.price_drop_alerts(spark, data_dir), tables.read_table(spark, data_dir, "alert_subscriptions"),
         latest_snapshot(tables.snapshots(spark, data_dir), ["uf", "cidade", "link"]))
     target = fresh_dir(spark, "digests")
-    digests.repartition("channel", "address").sortWithinPartitions("channel", "address", S.KEY).write.parquet(target)
-    return spark.read.schema(digests.schema).parquet(target)
+    recipient = F.sha1(F.concat_ws(":", "channel", "address"))  # a name without special characters
+    (digests.withColumn("recipient", recipient).repartition("recipient").sortWithinPartitions("recipient", S.KEY)
+     .write.partitionBy("recipient").parquet(target))
+    return spark.read.schema(digests.schema).parquet(target).select(*digests.columns)
+
+
+def similar_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alternatives for a buyer: the five listings of the same kind and city closest in price."""
+    return M.similar_listings(latest_snapshot(tables.snapshots(spark, data_dir), ["uf", "cidade", "preco", "descricao", "link"]))
+
+
+def listing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per latest listing, written as Parquet files for reporting tools and read back."""
+    facts = M.listing_facts(
+        latest_snapshot(tables.snapshots(spark, data_dir), [c for c in S.SNAPSHOT_COLUMNS if c not in ("endereco", "descricao")]),
+        history.registry_rows(spark, data_dir), history.full_log(spark, data_dir), lifecycle.price_drops(spark, data_dir),
+        lifecycle.stage_durations(spark, data_dir), tables.feed_sources(spark, data_dir))
+    target = fresh_dir(spark, "listing-facts")
+    facts.write.parquet(target)
+    return spark.read.schema(facts.schema).parquet(target)

@@ -105,3 +105,45 @@ def test_display_text_rounds_half_to_even(spark):
     got = [tuple(r) for r in B.kpi_text(kpis).orderBy("spec_id").collect()]
     assert got == [(1, "12,345", "R$ 1,234,568", "R$ -1,234", "-0%"), (2, "0", None, None, None),
                    (3, "1", "R$ 2", "R$ 4", "1234%")]
+
+
+def test_facts_tell_how_a_listing_got_where_it_is(spark):
+    from arremate.operators import history as H
+    from arremate.operators import lifecycle as L
+    from arremate import schema as S
+    rows = snapshot_rows(spark, [
+        ("a", 1, 200.0, {"modalidade": "1º Leilão"}), ("a", 2, 150.0, {"modalidade": "2º Leilão"}),
+        ("a", 4, 100.0, {"modalidade": "2º Leilão", "uf": "SP "}), ("b", 4, None, {"uf": None}), ("gone", 1, 5.0, {})])
+    log = H.changes_in_sequence(rows.select(*S.LOG_COLUMNS))
+    latest = rows.where("observed_date = date'2024-01-04'")
+    registry = H.upsert_many(spark.createDataFrame([], "numero_imovel string, uf string, cidade string, bairro string, "
+                                                   "endereco string, descricao string, link string, first_seen date, last_seen date"), rows)
+    got = by(M.listing_facts(latest, registry, log, L.price_drops(log), L.stage_durations(log, rows.select("observed_at")),
+                             sources(spark)), "numero_imovel")
+    assert set(got) == {"a", "b"}
+    a, b = got["a"], got["b"]
+    assert (a.region, a.days_listed, a.first_price, a.price_change_pct, a.price_cuts, a.stage_since) == (
+        "Sudeste", 3, 200.0, -50.0, 2, day(2))
+    assert (b.region, b.days_listed, b.first_price, b.price_change_pct, b.price_cuts, b.stage_since) == (None, 0, None, None, 0, day(4))
+
+
+def test_alternatives_with_many_equal_prices(spark):
+    rows = snapshot_rows(spark, [(f"{i:03}", 1, 100.0, {"descricao": "Casa, 2 dorm."}) for i in range(40)]
+                         + [("x", 1, 90.0, {"descricao": '"CASA"'}), ("y", 1, 110.0, {"descricao": "casa"}), ("z", 1, 100.0, {"descricao": "Loja"}),
+                            ("n", 1, float("nan"), {"descricao": "Casa"})])
+    got = {}
+    for r in M.similar_listings(rows).orderBy("numero_imovel", "position").collect():
+        got.setdefault(r.numero_imovel, []).append(r.similar)
+    assert set(got) == {f"{i:03}" for i in range(40)} | {"x", "y"}
+    assert got["000"] == ["001", "002", "003", "004", "005"] and got["030"] == got["x"] == ["000", "001", "002", "003", "004"]
+
+
+def test_run_health_adds_up_the_report(spark):
+    from arremate.plans import ingest, market
+    from conftest import sf_dir
+    report = {}
+    for r in ingest.ingest_report(spark, sf_dir("odd")).collect():
+        sums = report.setdefault(r.run_at, [0, 0, 0, 0])
+        for i, n in enumerate((r.attempts, r.status == "failed", r.status in ("no_key", "duplicate_column"), r.kept_rows)):
+            sums[i] += n
+    assert {r.run_at: list(r)[1:] for r in market.run_health(spark, sf_dir("odd")).collect()} == report

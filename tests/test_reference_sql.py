@@ -3,14 +3,14 @@
 import duckdb
 import pytest
 
-from arremate.plans import browse, history, ingest, lifecycle, streams
+from arremate.plans import browse, history, ingest, lifecycle, market, streams
 from arremate.plans.reference_sql import all_reference_sql
 
 from compare import assert_same_rows, duck_rows, spark_rows
 from conftest import sf_dir
 
 QUERIES = {
-    "latest_snapshot": browse.latest_snapshot,
+    "latest_snapshot": ingest.published_snapshot,
     "snapshot_summary": browse.snapshot_summary,
     "facet_values": browse.facet_values,
     "dependent_facet": browse.dependent_facet,
@@ -57,6 +57,8 @@ QUERIES = {
     "scan_feeds": ingest.scan_feeds,
     "stamp_observation": ingest.stamp_observation,
     "export_csv": browse.export_csv,
+    "similar_listings": market.similar_listings,
+    "registry_as_of": history.registry_as_of,
 }
 
 TABLES = ("snapshots", "price_history", "asset_meta", "feed_sources", "search_specs",
