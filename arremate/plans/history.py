@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from arremate import schema as S
 from arremate.operators import history as H
 from arremate.operators import snapshots as snap
+from arremate.operators.periods import add_run, listing_periods
 from arremate.session import fresh_dir
 from arremate.sources import tables
 from arremate.sources.store import RUNS_PER_PASS, ListingStore
@@ -136,3 +137,14 @@ def full_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored log rows (each once) plus those the archived runs append."""
     stored = H.distinct_log(tables.price_history(spark, data_dir))
     return stored.unionByName(replay_rows(spark, data_dir))
+
+
+def archive_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archive as periods of unchanged listings, add its newest run to them, and return them."""
+    snapshots = tables.read_table(spark, data_dir, "snapshots")
+    newest, root = snap.newest_run_time(snapshots), fresh_dir(spark, "periods")
+    earlier = listing_periods(snapshots.where(F.col("observed_at") < newest))
+    earlier.write.parquet(f"{root}/before")
+    stored = spark.read.schema(earlier.schema).parquet(f"{root}/before")
+    add_run(stored, snapshots.where(F.col("observed_at") == newest)).write.parquet(f"{root}/after")
+    return spark.read.schema(earlier.schema).parquet(f"{root}/after")
