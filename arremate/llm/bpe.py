@@ -203,7 +203,8 @@ def with_tokens(docs: DataFrame, path: str | None = None, decoded: bool = False)
 
     ``token_ids`` is binary, 4 bytes an id, little-endian; null and empty texts
     have none. With ``decoded``, a column of that name holds the text decoded
-    from them. All rows and columns are kept; columns of these names are replaced.
+    from them. All rows, repeated ones too, and all columns are kept; columns of
+    these names are replaced. An empty table gives an empty one.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(path))  # a file of fixed size
     docs = docs.drop("token_ids", "n_tokens", *["decoded"] * decoded)

@@ -41,6 +41,12 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def apart(docs: DataFrame, used: Iterable[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``change`` makes of ``docs``, while all columns but ``used`` carry names that clash with no working column."""
+    names = {c: f"column {i}" for i, c in enumerate(docs.columns) if c not in set(used)}
+    return change(docs.withColumnsRenamed(names)).withColumnsRenamed({new: old for old, new in names.items()})
+
+
 def by_size(texts: Iterable[str | None], characters: int = 3_000_000) -> Iterator[list[str]]:
     """Texts in lists of about so many characters, to bound what is split into words at once; null is empty."""
     held, size = [], 0

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arremate.llm.common import WORD, stage, table
+from arremate.llm.common import WORD, apart, stage, table
 
 KEY_RANGES = 4096
 
@@ -151,10 +151,11 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budge
                      .select("source", "_size", "_key"), "mixing")
     chosen = selection(measured, weights, budget, max_epochs)
     times = (F.col("_s_epochs") + F.coalesce(F.col("_key") <= F.col("_s_cut"), F.lit(False)).cast("int"))
-    return (_with_selection(_measured(docs, seed), chosen)
-            .where("_size > 0")
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times.cast("int"))))
-            .select(*docs.columns))
+    return apart(docs, ["doc_id", "text", "source"], lambda d: (
+        _with_selection(_measured(d, seed), chosen)
+        .where("_size > 0")
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times.cast("int"))))
+        .select(*[F.col(f"`{c}`") for c in d.columns])))
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:

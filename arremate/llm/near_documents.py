@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arremate.llm.common import WORD, ascii_lower, components, each_group, spread, stage, table
+from arremate.llm.common import WORD, apart, ascii_lower, components, each_group, spread, stage, table
 
 WORDS = re.compile(WORD)
 REMEMBERED = 600_000
@@ -257,7 +257,7 @@ def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     gone = (link_documents(docs, n, percent).where("component_id <> doc_id")
             .select(F.col("doc_id").alias("_gone")).distinct())
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    return apart(docs, ["doc_id"], lambda d: d.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti"))
 
 
 def near_documents(spark: SparkSession, folder: str) -> DataFrame:

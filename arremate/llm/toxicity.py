@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arremate.llm.common import table
+from arremate.llm.common import apart, table
 
 #: Interchangeable names of groups, by kind.
 IDENTITY_TERMS = (
@@ -164,7 +164,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with a column ``toxicity`` from 0 to 1; a null text scores as an empty one.
 
-    An existing column of that name is replaced. Rows keep their order and number.
+    An existing column of that name is replaced. Rows keep their order and number,
+    repeated ones score alike, and an empty table stays empty.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)  # at most MAX_FEATURES weights
 
@@ -178,9 +179,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
     """The rows of ``docs`` that score below ``toxic_from``, with their own columns."""
-    held = docs.withColumnRenamed("toxicity", "_toxicity") if "toxicity" in docs.columns else docs
-    kept = score(held, model).where(F.col("toxicity") < toxic_from).drop("toxicity")
-    return kept.withColumnRenamed("_toxicity", "toxicity") if "_toxicity" in kept.columns else kept
+    return apart(docs, ["text"], lambda d: score(d, model).where(F.col("toxicity") < toxic_from).drop("toxicity"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
