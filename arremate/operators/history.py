@@ -105,6 +105,17 @@ def changes_in_sequence(rows: DataFrame, prior_state: DataFrame | None = None,
     return seq.where(keep).select(*S.LOG_COLUMNS, *extra)
 
 
+def log_corrections(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What turns the log rows ``old`` into ``new``: rows to insert, update (new values) or delete (old values)."""
+    values = ["observed_date", *S.TRACKED]
+    key = [S.KEY, "observed_at"]
+    both = (old.select(*key, F.struct(*values).alias("_old"))
+            .join(new.select(*key, F.struct(*values).alias("_new")), key, "full"))
+    change = (F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), "delete").otherwise("update"))
+    return (both.where(~F.col("_old").eqNullSafe(F.col("_new")))
+            .select(*key, change.alias("change"), F.coalesce("_new", "_old").alias("_v")).select(*key, "change", "_v.*"))
+
+
 def compact_history(log: DataFrame) -> DataFrame:
     """Drop stored copies and rows repeating the asset's previous logged values."""
     return changes_in_sequence(distinct_log(log))

@@ -73,6 +73,13 @@ def manifest(feed_files: DataFrame) -> DataFrame:
     ).dropDuplicates(["fetch_id"])
 
 
+def in_time(feed_files: DataFrame) -> DataFrame:
+    """The downloads of each run that were there before the next run started."""
+    runs = feed_files.select(F.col("run_at").alias("_run")).distinct()  # one row per run
+    following = runs.withColumn("_next", F.lead("_run").over(Window.orderBy("_run")))
+    return feed_files.join(following, (F.col("run_at") == F.col("_run")) & (F.col("fetched_at") >= F.col("_next")), "left_anti")
+
+
 def accepted_downloads(feed_files: DataFrame, sources: DataFrame) -> DataFrame:
     """Per run, source and chunk: the accepted download with the smallest attempt.
 

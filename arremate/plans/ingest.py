@@ -287,6 +287,33 @@ def daily_run(spark: SparkSession, data_dir: str, store_root: str | None = None)
     return store.apply_runs(landed)
 
 
+def late_file_corrections(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Log the runs with the files that were there in time, then correct the log for files and lists that came later.
+
+    Only runs with late files are parsed again. Returns the corrections made to the
+    stored log; a rerun on the same store makes and returns none.
+    """
+    store = open_store(spark, data_dir, store_root)
+    sources, files = tables.feed_sources(spark, data_dir), tables.feed_files(spark, data_dir)
+    punctual = I.in_time(files)
+    catch_up(store, tables.snapshots(spark, data_dir))
+    if not store.ingest_outcomes():
+        ingest_runs(spark, punctual, sources, store, fail_on_empty=False, every_run=True)
+        store.apply_runs(store.snapshots(every_run=True))
+    return correct_late_files(store, tables.feed_files(spark, data_dir, supplements=True), punctual, sources)
+
+
+def correct_late_files(store: ListingStore, files: DataFrame, known: DataFrame, sources: DataFrame) -> DataFrame:
+    """Ingest the runs again that ``files`` holds more downloads of than ``known``, and correct the log from the first on."""
+    late_runs = files.join(known.select("fetch_id"), "fetch_id", "left_anti").select(F.col("run_at").alias("_run")).distinct()
+    first = late_runs.agg(F.min(run_label(brasilia_wall_clock(F.col("_run"))))).first()[0]
+    if first is None:
+        return store.correct_runs(store.snapshots().limit(0), "9999")
+    ingest_runs(store.spark, files.join(late_runs, F.col("run_at") == F.col("_run"), "left_semi"), sources, store, fail_on_empty=False, every_run=True)
+    failed = [r for r, outcome in store.ingest_outcomes().items() if outcome == "failed"]
+    return store.correct_runs(store.snapshots(every_run=True).where(~run_label(F.col("observed_at")).isin(*failed)), first)
+
+
 def published_snapshot(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Publish the newest archived run as a store's latest snapshot and read it back; no rows without a run."""
     store = ListingStore(spark, store_root or fresh_dir(spark, "store"))

@@ -220,21 +220,28 @@ class ListingStore:
 
     def log(self) -> DataFrame:
         """The change log: the base log plus the rows of every applied run."""
-        appended = self.appended_log()
+        return self._with_base(self.appended_log())
+
+    def _with_base(self, appended: DataFrame) -> DataFrame:
         if not self.base_log:
             return appended
         return missing_numbers_as_null(self.spark.read.parquet(self.base_log), S.LOG_COLUMNS).unionByName(appended)
 
     def appended_log(self) -> DataFrame:
         """Log rows appended through this store (the base log excluded)."""
-        return self._log_of(self.commits("runs"))
+        return self._log_of(self._applied())
+
+    def _applied(self, before: str | None = None) -> list:
+        """The newest commit of every applied run, or of those earlier than ``before``, in run order."""
+        newest = {c.runs[0]: c for c in self.commits("runs")}
+        return [newest[r] for r in sorted(newest) if before is None or r < before]
 
-    def registry(self, day: str | None = None) -> DataFrame:
+    def registry(self, day: str | None = None, before: str | None = None) -> DataFrame:
         """The newest registry version, or the one after the newest run on or before ``day`` ('YYYY-MM-DD').
 
-        Without such a run it is the base registry.
+        With ``before``, only runs earlier than that run label count. Without any run it is the base registry.
         """
-        versions = [c.registry_path for c in self.commits("runs")
+        versions = [c.registry_path for c in self._applied(before)
                     if c.registry_path and (day is None or c.observed_date <= day)]
         if versions:
             return self.spark.read.schema(S.REGISTRY_SCHEMA).parquet(versions[-1])
@@ -242,18 +249,18 @@ class ListingStore:
             return self.spark.read.parquet(self.base_registry).select(*S.REGISTRY_COLUMNS)
         return self.spark.createDataFrame([], S.REGISTRY_SCHEMA)
 
-    def last_state(self) -> DataFrame:
-        """Each asset's last logged values.
+    def last_state(self, before: str | None = None) -> DataFrame:
+        """Each asset's last logged values, or those before the run labelled ``before``.
 
         The last run of every pass stores this small table (one row per asset), so a
         daily run reads it instead of scanning the whole log. Log rows committed after
         it, by a pass that was stopped, are added; before the first commit it is
         derived from the base log.
         """
-        runs = self.commits("runs")
+        runs = self._applied(before)
         stored = [i for i, c in enumerate(runs) if c.state_path]
         if not stored:
-            return H.last_known_state(self.log())
+            return H.last_known_state(self._with_base(self._log_of(runs)))
         state = self.spark.read.schema(STATE_SCHEMA).parquet(runs[stored[-1]].state_path)
         later = [c for c in runs[stored[-1] + 1:] if c.log_path]
         if not later:
@@ -324,17 +331,42 @@ class ListingStore:
             self._apply(rows, {r: dates[r] for r in pending[i:i + runs_per_pass]}, side_outputs or {})
         return self._log_of([c for c in self.commits("runs") if c.runs[0] in pending])
 
+    def correct_runs(self, rows: DataFrame, since: str) -> DataFrame:
+        """Work out again what the runs from the label ``since`` on changed, from ``rows``, all their snapshot rows.
+
+        Log rows, registry versions and last values of these runs are replaced by one
+        commit, so readers see all corrections or none. Returns the log rows that were
+        inserted, updated or deleted; if there are none, nothing is committed.
+        """
+        rows = rows.where(F.col("observed_at") >= run_time(since))
+        dates = {c.runs[0]: c.observed_date for c in self._applied() if c.runs[0] >= since}
+        old = self._log_of([c for c in self._applied() if c.runs[0] >= since])
+        dates |= {r.run: r.day for r in rows.groupBy(run_label(F.col("observed_at")).alias("run")).agg(
+            F.max(F.col("observed_date").cast("string")).alias("day")).collect()}
+        if not dates:
+            return H.log_corrections(old, old)
+        entries = self._write_runs(rows, dict(sorted(dates.items())), {}, before=since)
+        corrections = H.log_corrections(old, self._log_of([Row(**e) for e in entries]))
+        if corrections.take(1):
+            self._commit(entries)
+        return corrections
+
     def _apply(self, rows: DataFrame, runs: dict[str, str], side_outputs: dict) -> None:
         """Write the log rows and registry versions of ``runs`` (label to date) in one pass, then commit each."""
+        for entry in self._write_runs(rows, runs, side_outputs):
+            self._commit([entry])
+
+    def _write_runs(self, rows: DataFrame, runs: dict[str, str], side_outputs: dict, before: str | None = None) -> list[dict]:
+        """Write what ``runs`` change after all applied runs, or after those before ``before``; return the commit entries."""
         batch = rows.where(F.col("observed_at").isin(*[run_time(r) for r in runs]))
-        state = self.last_state()
+        state, registry = self.last_state(before), self.registry(before=before)
         log_dir, registry_dir, state_dir = (self._new_dir(kind) for kind in ("log", "registry", "state"))
         logged = self._write_by_run(H.changes_in_sequence(batch.select(*S.LOG_COLUMNS).distinct(), state), log_dir)
         written = self.spark.read.schema(S.LOG_SCHEMA).parquet(log_dir)
         if len(runs) == 1:
-            versions = H.upsert_many(self.registry(), batch).withColumn("_run", F.lit(_folder_of(*runs)))
+            versions = H.upsert_many(registry, batch).withColumn("_run", F.lit(_folder_of(*runs)))
         else:
-            versions = H.registry_versions(self.registry(), batch, run_folder("observed_at"), [_folder_of(r) for r in runs])
+            versions = H.registry_versions(registry, batch, run_folder("observed_at"), [_folder_of(r) for r in runs])
         versions.write.partitionBy("_run").parquet(registry_dir)
         H.last_known_state(state.unionByName(written.select(*STATE_SCHEMA.names))).write.parquet(state_dir)
         outputs = {}
@@ -342,12 +374,11 @@ class ListingStore:
             path = self._new_dir(name)
             for folder in self._write_by_run(build(batch.select(*S.SNAPSHOT_COLUMNS).distinct(), state), path):
                 outputs.setdefault(folder, {})[name] = f"{path}/_run={folder}"
-        for run, day in runs.items():
-            folder = _folder_of(run)
-            self._commit([{"kind": "runs", "runs": [run], "observed_date": day,
-                           "log_path": f"{log_dir}/_run={folder}" if folder in logged else None,
-                           "registry_path": f"{registry_dir}/_run={folder}",
-                           "state_path": state_dir if run == max(runs) else None, "outputs": outputs.get(folder)}])
+        return [{"kind": "runs", "runs": [run], "observed_date": day,
+                 "log_path": f"{log_dir}/_run={folder}" if folder in logged else None,
+                 "registry_path": f"{registry_dir}/_run={folder}",
+                 "state_path": state_dir if run == max(runs) else None, "outputs": outputs.get(folder)}
+                for run, day in runs.items() for folder in [_folder_of(run)]]
 
     def _write_by_run(self, df: DataFrame, path: str) -> set[str]:
         """Write a folder for each ``observed_at``; return the names of those that hold rows."""

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from arremate.operators.ingest import in_time
 from arremate.plans import ingest as PI
 from arremate.sources import tables
 from arremate.sources.store import ListingStore
@@ -13,6 +14,7 @@ from test_ingest import FEED_SCHEMA
 from conftest import sf_dir
 
 DAYS = [dt.datetime(2024, 1, d, 11, tzinfo=dt.timezone.utc) for d in (2, 3, 4)]
+VALUES = ("observed_date", "preco", "valor_avaliacao", "desconto", "modalidade")
 HEAD = "Lista de imoveis de teste" + " " * 200 + "\r\nNumero do imovel;UF;Cidade;Preco;Desconto\r\n"
 
 
@@ -107,3 +109,37 @@ def test_a_stopped_write_leaves_the_published_snapshot(spark, folder, tmp_path,
     store.write_snapshots(second)
     store.write_snapshots(first)  # an older run written again is not published
     assert {str(r.observed_date)[:7] for r in ListingStore(spark, store.root).latest_snapshot().collect()} == {"2026-01"}
+
+
+def test_late_files_correct_the_log(spark, folder, tmp_path):
+    # The second file of the first run arrives a day late, and a list of the last run after everything else.
+    late = F.when(F.col("fetch_id") == 2, F.lit(DAYS[1])).otherwise(F.col("fetched_at"))
+    tables.feed_files(spark, folder).withColumn("fetched_at", late).write.parquet(f"{tmp_path}/feed_files.parquet")
+    spark.read.parquet(f"{folder}/feed_supplements.parquet").write.parquet(f"{tmp_path}/feed_supplements.parquet")
+    sources = tables.feed_sources(spark, folder)
+    known, files = in_time(tables.feed_files(spark, str(tmp_path))), tables.feed_files(spark, str(tmp_path), supplements=True)
+    assert {r.fetch_id for r in known.select("fetch_id").collect()} == {1, 3, 4, 5, 6}
+
+    def logged(store):
+        return {tuple(r)[:2]: tuple(r) for r in store.log().select("numero_imovel", "observed_at", *VALUES).collect()}
+
+    store, whole = ListingStore(spark, f"{tmp_path}/store"), ListingStore(spark, f"{tmp_path}/whole")
+    store.apply_runs(PI.ingest_runs(spark, known, sources, store, every_run=True))
+    before = logged(store)
+    corrections = PI.correct_late_files(store, files, known, sources)
+    changes = [(r.change, tuple(r[c] for c in ("numero_imovel", "observed_at", *VALUES))) for r in corrections.collect()]
+    whole.apply_runs(PI.ingest_runs(spark, files, sources, whole, every_run=True))
+    reopened = ListingStore(spark, f"{tmp_path}/store")
+    assert logged(reopened) == logged(whole) != before
+    assert sorted(reopened.registry().collect()) == sorted(whole.registry().collect())
+    assert sorted(reopened.last_state().collect()) == sorted(whole.last_state().collect())
+    for change, row in changes:
+        assert (row[:2] in before) == (change != "insert")
+        if change == "delete":
+            assert before.pop(row[:2]) == row
+        else:
+            before[row[:2]] = row
+    assert before == logged(whole)
+    commits = len(reopened.commits("runs"))
+    assert PI.correct_late_files(reopened, files, known, sources).count() == 0
+    assert len(reopened.commits("runs")) == commits
