@@ -24,8 +24,8 @@ from arremate.streaming.history import start_history_stream
 
 # Runs landed per commit when replaying an archive through a stream.
 RUNS_PER_LANDING = 16
-# Landed fetch days handed to one micro-batch when replaying feed files.
-FEED_DAYS_PER_BATCH = 3
+# Fetch days that land together when replaying feed files.
+FEED_DAYS_PER_LANDING = 3
 
 
 def land_snapshots(spark: SparkSession, snapshots: DataFrame,
@@ -69,26 +69,31 @@ def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.select(*ALERT_COLUMNS)
 
 
-def land_feed_files(spark: SparkSession, feed_files: DataFrame) -> str:
-    """A landing folder receiving ``feed_files`` one fetch day at a time, in fetch order."""
-    landing = fresh_dir(spark, "feed-landing")
-    day = F.to_date("fetched_at")
-    days = sorted(r[0] for r in feed_files.select(day.cast("string")).distinct().collect())
-    for d in days:
-        feed_files.where(day == F.lit(d).cast("date")).write.mode("append").parquet(landing)
-    return landing
+def landings(feed_files: DataFrame, days: int = FEED_DAYS_PER_LANDING) -> list[DataFrame]:
+    """``feed_files`` in the order of arrival, a few fetch days at a time."""
+    fetched = F.unix_micros("fetched_at")
+    spans = sorted(tuple(r) for r in feed_files.groupBy(F.to_date("fetched_at").alias("_day")).agg(
+        F.min(fetched).alias("_from"), F.max(fetched).alias("_to")).select("_from", "_to").collect())
+    groups = [spans[i:i + days] for i in range(0, len(spans), days)]
+    # Times as literals let the scan skip the bodies of other days.
+    return [feed_files.where(F.col("fetched_at").between(*[F.timestamp_micros(F.lit(t)) for t in (g[0][0], g[-1][1])]))
+            for g in groups]
 
 
 def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshots kept current by streaming the feed files in arrival order."""
+    """Snapshots kept current by streaming the feed files in arrival order.
+
+    The stream is taken up again from its saved progress after each landing and gets that
+    landing as one batch. So a run is ingested once for each landing that holds files of
+    it, however many data files the landing was written in.
+    """
     feed_files = tables.feed_files(spark, data_dir)
-    landing = land_feed_files(spark, feed_files)
     store = ListingStore(spark, fresh_dir(spark, "store"))
-    query = start_feed_stream(
-        spark, landing, feed_files.schema, tables.feed_sources(spark, data_dir), store,
-        fresh_dir(spark, "checkpoint"),
-        ingest=lambda ff, src, st: ingest_runs(
-            spark, ff, src, st, fail_on_empty=False, every_run=True),
-        max_files_per_trigger=FEED_DAYS_PER_BATCH)
-    query.awaitTermination()
+    landing, checkpoint = fresh_dir(spark, "feed-landing"), fresh_dir(spark, "checkpoint")
+    for landed in landings(feed_files):
+        landed.write.mode("append").parquet(landing)
+        start_feed_stream(
+            spark, landing, feed_files.schema, tables.feed_sources(spark, data_dir), store, checkpoint,
+            ingest=lambda ff, src, st: ingest_runs(
+                spark, ff, src, st, fail_on_empty=False, every_run=True)).awaitTermination()
     return store.snapshots(every_run=True).select(*S.SNAPSHOT_COLUMNS)

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from arremate import schema as S
 from arremate.operators.ingest import in_time
 from arremate.plans import ingest as PI
 from arremate.sources import tables
@@ -143,3 +144,14 @@ def test_late_files_correct_the_log(spark, folder, tmp_path):
     commits = len(reopened.commits("runs"))
     assert PI.correct_late_files(reopened, files, known, sources).count() == 0
     assert len(reopened.commits("runs")) == commits
+
+
+def test_a_landing_is_ingested_once_however_many_files_it_has(spark, folder, tmp_path, monkeypatch):
+    from arremate.plans import streams
+    calls = []
+    monkeypatch.setattr(streams, "ingest_runs", lambda *a, **k: calls.append(1) or PI.ingest_runs(*a, **k))
+    tables.feed_files(spark, folder).repartition(6, "fetch_id").write.parquet(f"{tmp_path}/feed_files.parquet")
+    tables.feed_sources(spark, folder).write.parquet(f"{tmp_path}/feed_sources.parquet")
+    got = streams.stream_ingest_feeds(spark, str(tmp_path)).collect()
+    assert sorted(got, key=repr) == sorted(PI.stages(spark, folder).snapshot_rows().collect(), key=repr)
+    assert len(calls) == 1  # three fetch days land together
