@@ -155,3 +155,13 @@ def test_a_landing_is_ingested_once_however_many_files_it_has(spark, folder, tmp
     got = streams.stream_ingest_feeds(spark, str(tmp_path)).collect()
     assert sorted(got, key=repr) == sorted(PI.stages(spark, folder).snapshot_rows().collect(), key=repr)
     assert len(calls) == 1  # three fetch days land together
+
+
+def test_stored_snapshots_are_moved_once_and_copies_dropped(spark, tmp_path):
+    row = ("1", "SP", "Santos", None, None, 1.0, 2.0, 3.0, None, None, None, DAYS[0].replace(tzinfo=None), DAYS[0].date())
+    rows = spark.createDataFrame([row, row, ("2", *row[1:])], S.SNAPSHOT_SCHEMA).repartition(3)
+    store = ListingStore(spark, f"{tmp_path}/store")
+    plan = store._by_folder(rows, every_run=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+    store.write_snapshots(rows)
+    assert sorted(r[0] for r in store.snapshots().select(S.KEY).collect()) == ["1", "2"]
