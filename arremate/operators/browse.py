@@ -369,15 +369,15 @@ def run_price_alerts(rows: DataFrame, prior_state: DataFrame | None,
     element before it (the asset's last logged state or its previous appended
     row) are both known and the new one is lower. It is reported for every
     saved search that keeps the asset in that run, the run's own rows serving
-    as the browsed snapshot.
+    as the browsed snapshot. What the searches look at goes along with each row while
+    prices are compared, so the rows are moved once. Copies of a row alert once.
     """
     from arremate.operators.history import changes_in_sequence
-    changes = changes_in_sequence(rows.select(*S.LOG_COLUMNS), prior_state,
-                                  with_previous_price=True)
+    changes = changes_in_sequence(rows, prior_state, with_previous_price=True,
+                                  carry=("uf", "cidade", "bairro", "endereco"))
     falls = changes.where(F.col("prev_preco").isNotNull() & F.col("preco").isNotNull()
                           & (F.col("preco") < F.col("prev_preco")))
-    fallen = rows.join(falls.select(S.KEY, "observed_at", "prev_preco"), [S.KEY, "observed_at"])
-    pairs = match_specs(fallen.join(run_price_bounds(rows), "observed_at"), specs,
+    pairs = match_specs(falls.join(F.broadcast(run_price_bounds(rows)), "observed_at"), specs,
                         carry=("observed_at", "prev_preco", "preco"), bound_hi=F.col("_run_hi"))
     return pairs.select(
         "spec_id", S.KEY, "observed_at", F.col("prev_preco").alias("old_price"),

@@ -254,3 +254,13 @@ def test_registry_as_of_a_day_ignores_later_runs(spark):
         kept = tables.snapshots(spark, d).where("observed_date <= date'2026-01-02'")
         want = H.upsert_many(tables.asset_meta(spark, d), kept)
         assert sorted(PH.registry_as_of(spark, d).collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_a_row_stored_twice_alerts_once(spark):
+    from arremate.operators.browse import run_price_alerts
+    rows = snapshot_rows(spark, [("a", 1, 200.0, {}), ("a", 2, 100.0, {}), ("a", 2, 100.0, {})])
+    specs = tables.search_specs(spark, sf_dir()).limit(1).withColumns({
+        "ufs": F.array().cast("array<string>"), "cidades": F.array().cast("array<string>"),
+        "modalidades": F.array().cast("array<string>"), "preco_min": F.lit(0.0), "preco_max": F.lit(None).cast("double"),
+        "desconto_min": F.lit(0), "busca": F.lit(None).cast("string")})
+    assert [(r.observed_at, r.old_price, r.new_price) for r in run_price_alerts(rows, None, specs).collect()] == [(day(2), 200.0, 100.0)]
