@@ -264,3 +264,11 @@ def test_a_row_stored_twice_alerts_once(spark):
         "modalidades": F.array().cast("array<string>"), "preco_min": F.lit(0.0), "preco_max": F.lit(None).cast("double"),
         "desconto_min": F.lit(0), "busca": F.lit(None).cast("string")})
     assert [(r.observed_at, r.old_price, r.new_price) for r in run_price_alerts(rows, None, specs).collect()] == [(day(2), 200.0, 100.0)]
+
+
+def test_registry_versions_are_stored_densely(spark, tmp_path):
+    store = ListingStore(spark, f"{tmp_path}/store")
+    store.apply_runs(snapshot_rows(spark, [("a", 1, 200.0, {}), ("a", 2, 100.0, {}), ("b", 2, 1.0, {})]))
+    files = list(tmp_path.glob("store/registry/*/*/*.parquet"))
+    assert files and all(".zstd." in f.name for f in files)
+    assert store.registry().count() == 2 and store.registry("2024-01-01").count() == 1
