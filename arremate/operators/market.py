@@ -53,7 +53,8 @@ def fill_outages(snapshots: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``carried_from`` is the run that a carried row comes from, null for a run's own rows.
     """
-    own = distinct_rows(snapshots, S.SNAPSHOT_COLUMNS)
+    # Dealt out by key first, so that no task keeps a whole input split to look for copies in it.
+    own = snapshots.select(*S.SNAPSHOT_COLUMNS).repartition(S.KEY, "observed_at").distinct()
     last_good = F.last(F.when(~F.col("missing"), F.col("observed_at")), ignorenulls=True).over(
         Window.partitionBy("source").orderBy("observed_at"))
     gaps = (source_coverage(snapshots, sources).withColumn("carried_from", last_good)
@@ -61,12 +62,14 @@ def fill_outages(snapshots: DataFrame, sources: DataFrame) -> DataFrame:
             .select("source", "carried_from", F.col("observed_at").alias("_run")))
     dates = snapshots.select(F.col("observed_at").alias("_run"), F.col("observed_date").alias("_date")).distinct()
     copied = [c for c in S.SNAPSHOT_COLUMNS if c not in (S.KEY, "observed_at", "observed_date")]
-    carried = (own.join(gaps.join(dates, "_run"), (strip_space(F.col("uf")) == F.col("source"))
-                        & (F.col("observed_at") == F.col("carried_from")))
+    # There is one gap at most for each run and source. Copies of a carried row are one in the aggregate, and
+    # the anti join asks only for keys, so all columns of all rows are moved just once, for ``own``.
+    carried = (snapshots.join(F.broadcast(gaps.join(dates, "_run")), (strip_space(F.col("uf")) == F.col("source"))
+                              & (F.col("observed_at") == F.col("carried_from")))
                .groupBy(S.KEY, "_run", "_date")
                .agg(F.max_by(F.struct("carried_from", *copied), "carried_from").alias("_r"))
                .select(S.KEY, "_r.*", F.col("_run").alias("observed_at"), F.col("_date").alias("observed_date"))
-               .join(own.select(S.KEY, "observed_at"), [S.KEY, "observed_at"], "left_anti"))
+               .join(snapshots.select(S.KEY, "observed_at"), [S.KEY, "observed_at"], "left_anti"))
     columns = [*S.SNAPSHOT_COLUMNS, "carried_from"]
     return (own.withColumn("carried_from", F.lit(None).cast("timestamp_ntz")).select(*columns)
             .unionByName(carried.select(*columns)))

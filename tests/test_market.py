@@ -1,6 +1,7 @@
 """Market questions on small made-up listings."""
 
 import math
+import re
 
 import pytest
 
@@ -147,3 +148,11 @@ def test_run_health_adds_up_the_report(spark):
         for i, n in enumerate((r.attempts, r.status == "failed", r.status in ("no_key", "duplicate_column"), r.kept_rows)):
             sums[i] += n
     assert {r.run_at: list(r)[1:] for r in market.run_health(spark, sf_dir("odd")).collect()} == report
+
+
+def test_outages_are_filled_without_moving_all_columns_again(spark):
+    def grouped_texts(*columns):
+        filled = M.fill_outages(snapshot_rows(spark, CELLS), sources(spark), *columns)
+        return len(re.findall(r"Aggregate \[[^\]]*descricao", filled._jdf.queryExecution().optimizedPlan().toString()))
+
+    assert grouped_texts() == 1
