@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,20 +50,22 @@ def asking_price_index(snapshots: DataFrame) -> DataFrame:
                        (100 * F.exp(since_first)).alias("price_index"))
 
 
-def fill_outages(snapshots: DataFrame, sources: DataFrame) -> DataFrame:
+def fill_outages(snapshots: DataFrame, sources: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Every run, completed with the last good listings of states whose file is missing.
 
     ``carried_from`` is the run that a carried row comes from, null for a run's own rows.
+    ``columns`` names what is needed besides asset, run and state (default: every column).
     """
+    columns = [c for c in S.SNAPSHOT_COLUMNS if not columns or c in (S.KEY, "observed_at", "observed_date", "uf", *columns)]
     # Dealt out by key first, so that no task keeps a whole input split to look for copies in it.
-    own = snapshots.select(*S.SNAPSHOT_COLUMNS).repartition(S.KEY, "observed_at").distinct()
+    own = snapshots.select(*columns).repartition(S.KEY, "observed_at").distinct()
     last_good = F.last(F.when(~F.col("missing"), F.col("observed_at")), ignorenulls=True).over(
         Window.partitionBy("source").orderBy("observed_at"))
     gaps = (source_coverage(snapshots, sources).withColumn("carried_from", last_good)
             .where("missing and carried_from is not null")
             .select("source", "carried_from", F.col("observed_at").alias("_run")))
     dates = snapshots.select(F.col("observed_at").alias("_run"), F.col("observed_date").alias("_date")).distinct()
-    copied = [c for c in S.SNAPSHOT_COLUMNS if c not in (S.KEY, "observed_at", "observed_date")]
+    copied = [c for c in columns if c not in (S.KEY, "observed_at", "observed_date")]
     # There is one gap at most for each run and source. Copies of a carried row are one in the aggregate, and
     # the anti join asks only for keys, so all columns of all rows are moved just once, for ``own``.
     carried = (snapshots.join(F.broadcast(gaps.join(dates, "_run")), (strip_space(F.col("uf")) == F.col("source"))
@@ -70,7 +74,7 @@ def fill_outages(snapshots: DataFrame, sources: DataFrame) -> DataFrame:
                .agg(F.max_by(F.struct("carried_from", *copied), "carried_from").alias("_r"))
                .select(S.KEY, "_r.*", F.col("_run").alias("observed_at"), F.col("_date").alias("observed_date"))
                .join(snapshots.select(S.KEY, "observed_at"), [S.KEY, "observed_at"], "left_anti"))
-    columns = [*S.SNAPSHOT_COLUMNS, "carried_from"]
+    columns = [*columns, "carried_from"]
     return (own.withColumn("carried_from", F.lit(None).cast("timestamp_ntz")).select(*columns)
             .unionByName(carried.select(*columns)))
 

@@ -64,7 +64,8 @@ def fill_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def wait_or_buy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often waiting paid in each sale stage."""
     target = fresh_dir(spark, "filled")  # read several times, so worked out once
-    filled = fill_outages(spark, data_dir).select(S.KEY, "observed_at", "modalidade", "preco")
+    filled = M.fill_outages(tables.snapshots(spark, data_dir), tables.feed_sources(spark, data_dir),
+                            ["modalidade", "preco"]).select(S.KEY, "observed_at", "modalidade", "preco")
     filled.write.parquet(target)
     return M.wait_or_buy(spark.read.schema(filled.schema).parquet(target))
 

@@ -156,3 +156,4 @@ def test_outages_are_filled_without_moving_all_columns_again(spark):
         return len(re.findall(r"Aggregate \[[^\]]*descricao", filled._jdf.queryExecution().optimizedPlan().toString()))
 
     assert grouped_texts() == 1
+    assert grouped_texts(["modalidade", "preco"]) == 0
