@@ -78,15 +78,29 @@ def sequences(text: bytes) -> np.ndarray:
     Before the beginning of a text all bytes are ``END``.
     """
     now = np.frombuffer(text, np.uint8)
-    keys, back, over = now.astype(np.uint64), now, np.zeros(len(now), bool)
-    for place in range(7, 7 - DEPTH, -1):
-        back = np.concatenate([np.full(min(1, len(back)), END, np.uint8), back[:-1]])
-        back[over] = END
-        over = back == END
-        keys |= back.astype(np.uint64) << np.uint64(8 * place)
+    # The eight bytes before each one, read as one number: the nearest is its highest byte.
+    keys = np.ndarray(len(now), "<u8", bytes([END]) * 8 + text, strides=(1,)) >> np.uint64(8 * (8 - DEPTH))
+    keys <<= np.uint64(8 * (8 - DEPTH))
+    keys |= now
+    ends = np.flatnonzero(now == END)
+    for since in range(1, DEPTH):  # what stands before the end of an earlier text is no context
+        ends = ends[ends + since < len(now)]
+        keys[ends + since] |= np.uint64((1 << 8 * (8 - since)) - (1 << 8 * (8 - DEPTH)))
     return keys
 
 
+def distinct_values(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]]
+
+
+def encoded(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """For each value its place among the distinct ones, and those."""
+    found = values.dictionary_encode()
+    return found.indices.to_numpy(), found.dictionary
+
+
 def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural logarithm of the Krichevsky-Trofimov probability of so many zeros and ones."""
     def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -190,11 +204,15 @@ class _Tokens:
     """The tokens of a block: distinct ones, and which one stands at each place. The end of a text is ``END``."""
 
     def __init__(self, text: bytes):
-        found = text.replace(b"\xff", b" \xff ").split()
-        number = {word: i for i, word in enumerate(dict.fromkeys(found))}
-        self.at = np.fromiter(map(number.__getitem__, found), np.int64, len(found))
-        self.ends = self.at == number[b"\xff"]
-        keys = np.fromiter(map(xxhash.xxh64_intdigest, number), np.uint64, len(number))
+        text = text.replace(b"\xff", b" \xff ")
+        borders = np.r_[0, np.flatnonzero(np.frombuffer(text, np.uint8) == 32) + 1]
+        # Each token with the space after it; between an end and an empty text there is only a space.
+        found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(borders) - 1,
+                                                 [None, pa.py_buffer(borders), pa.py_buffer(text)])
+        self.at, words = encoded(found.filter(pa.array(np.diff(borders) > 1)))
+        words = words.to_pylist()
+        self.ends = self.at == words.index(b"\xff ")
+        keys = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
 
@@ -227,8 +245,7 @@ def _requests(parts: int):
                 ends = np.flatnonzero(np.frombuffer(text, np.uint8) == END) + 1
                 at = sequences(text)
                 used, times = np.unique(at[np.repeat(use, np.diff(ends, prepend=0))], return_counts=True)
-                at.sort()
-                keys = at[np.r_[True, at[1:] != at[:-1]]]
+                keys = distinct_values(at)
                 counts = np.zeros(len(keys), np.int64)
                 counts[np.searchsorted(keys, used)] = times
                 del at
@@ -248,7 +265,7 @@ def _answers(low: np.ndarray):
     """Add up the counts of one part and tell every block what it asked for: code lengths, or the counts of tokens."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         asked = [unpack_sorted(k) for k in rows["keys"]]
-        keys = np.unique(np.concatenate(asked))
+        keys = distinct_values(np.concatenate(asked))
         counts = np.zeros(len(keys))
         places = [np.searchsorted(keys, k) for k in asked]
         for place, packed in zip(places, rows["counts"], strict=True):
@@ -280,14 +297,13 @@ def _scores(parts: int):
         text = pa.decompress(block.text, block.length, "zstd", asbytes=True)
         ends = np.flatnonzero(np.frombuffer(text, np.uint8) == END) + 1
         sizes = np.diff(ends, prepend=0)
-        at = sequences(text)
-        order = np.argsort(at)
-        at = at[order]
-        begins = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-        lengths = gathered(answers, _part_of(at[begins], parts), np.float32)
-        score = np.bincount(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order],
-                            np.repeat(lengths, np.diff(np.r_[begins, len(at)])), len(sizes))
-        del at, order
+        at, keys = encoded(pa.array(sequences(text)))
+        keys = keys.to_numpy()
+        order = np.argsort(keys)
+        lengths = np.zeros(len(keys))
+        lengths[order] = gathered(answers, _part_of(keys[order], parts), np.float32)
+        score = np.add.reduceat(lengths[at], ends - sizes)
+        del at, keys, order
         tokens = _Tokens(text)
         counts = np.zeros(len(tokens.keys))
         counts[tokens.order] = gathered(answers, -1 - (tokens.keys % np.uint64(WORD_PARTS)).astype(np.int64), np.float64)

@@ -62,6 +62,20 @@ def test_sequences_do_not_reach_into_the_text_before():
     assert hex(int(second[3])) == "0x77656effffffff20"
 
 
+def test_sequences_and_tokens_equal_a_plain_walk():
+    texts = ["", "a", "", "", "ab cd ab", "é abcdefgh", "abcdefghij" * 3, "cd", ""]
+    text = b"".join(t.encode() + b"\xff" for t in texts)
+    walked = []
+    for t in texts:
+        padded = b"\xff" * 7 + t.encode() + b"\xff"
+        walked += [int.from_bytes(padded[i - 7:i][::-1] + padded[i:i + 1], "big") for i in range(7, len(padded))]
+    assert text_model.sequences(text).tolist() == walked
+    found, words = text_model._Tokens(text), [w for t in texts for w in tokens(t)]
+    assert found.ends.tolist() == [w == b"\xff" for w in words]
+    assert found.at.tolist() == [list(dict.fromkeys(words)).index(w) for w in words]
+    assert found.texts().tolist() == [i for i, t in enumerate(texts) for _ in tokens(t)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01"])
 def test_held_out_texts_beat_the_base(spark, scale):
     rows = text_model.text_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale)).where("held_out").collect()
