@@ -69,6 +69,15 @@ def test_a_run_ingested_again_replaces_what_was_kept(spark, folder, tmp_path):
     assert {r.reason: r["count"] for r in reasons} == {"duplicate": 2, "no_key": 1, "too_many_fields": 1}
 
 
+def test_quarantine_moves_the_records_once(spark, folder):
+    def joins(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+
+    feeds = PI.stages(spark, folder)
+    # The records, the records that are kept, and one join of the two.
+    assert joins(feeds.quarantine()) == joins(feeds.records) + joins(feeds.keyed) + 1
+
+
 def test_outcomes_of_files_and_records(spark, folder):
     got = {(r.run_at.day, r.source, r.chunk): tuple(r)[3:] for r in PI.run_outcomes(spark, folder).collect()}
     assert got == {
